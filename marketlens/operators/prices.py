@@ -25,7 +25,7 @@ def canonical_pairs(df: DataFrame, col: str = "pair") -> DataFrame:
 
 def percent_change(current: Column, previous: Column) -> Column:
     """(current - previous) / previous * 100; NULL when previous is NULL or 0."""
-    return F.try_divide((current - previous) * F.lit(100.0), previous)
+    return F.try_divide(current - previous, previous) * F.lit(100.0)
 
 
 def round_half_up(c: Column, places: int) -> Column:

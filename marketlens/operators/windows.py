@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import base_symbol
-from marketlens.functions.text import sentiment_label
+from marketlens.functions.text import exact_mean, sentiment_label
 
 SENTIMENT_WINDOW = "3 minutes"
 PRICE_WINDOW = "3 minutes"
@@ -38,8 +38,8 @@ def sentiment_windows(mentions: DataFrame, size: str = SENTIMENT_WINDOW) -> Data
     """
     scored = mentions.where(F.col("sentiment_score").isNotNull())
     agg = (scored.groupBy(F.window("timestamp", size).alias("w"), "crypto_symbol")
-           .agg(F.avg("sentiment_score").alias("sentiment_score"),
-                F.avg("confidence").alias("confidence")))
+           .agg(exact_mean("sentiment_score").alias("sentiment_score"),
+                exact_mean("confidence").alias("confidence")))
     return agg.select(
         F.col("w.end").alias("timestamp"), "crypto_symbol", "sentiment_score",
         sentiment_label(F.col("sentiment_score")).alias("sentiment_label"),

@@ -176,3 +176,25 @@ def price_sliding_windows(spark: SparkSession, base_dir: str, size: str = W.PRIC
 
     ticks = distinct_canonical(read_table(spark, base_dir, "ticks"), ["seq", "timestamp", "pair", "last"])
     return W.price_windows(ticks, size, slide)
+
+
+KEYWORD_TAGGING_SQL = """
+SELECT seq, list_sort(list_filter(['altcoin', 'binance', 'bitcoin', 'blockchain', 'btc', 'cardano',
+  'chainlink', 'coinbase', 'crypto', 'cryptocurrency', 'defi', 'eth', 'ethereum', 'exchange', 'kraken',
+  'matic', 'mining', 'nft', 'polkadot', 'polygon', 'solana', 'trading', 'wallet'],
+  lambda k: contains(lower(coalesce(title, '') || ' ' || coalesce(summary, '')), k)))[1:10] AS tags
+FROM articles
+"""
+
+PRICE_SLIDING_WINDOWS_SQL = """
+WITH t AS (SELECT DISTINCT ON (seq) seq, timestamp,
+             array_to_string(list_transform(string_split(upper(trim(pair)), '/'),
+               lambda x: CASE WHEN x = 'BTC' THEN 'XBT' ELSE x END), '/') AS pair, last FROM ticks),
+w AS (SELECT make_timestamp((floor(epoch_us(timestamp) / 30000000) * 30000000 + 30000000 * (k + 1))::BIGINT)
+             AS window_end, pair, last FROM t, range(6) r(k))
+SELECT window_end::TIMESTAMPTZ AS window_end, pair,
+       CASE split_part(pair, '/', 1) WHEN 'XBT' THEN 'BTC' ELSE split_part(pair, '/', 1) END AS crypto_symbol,
+       count(*) AS ticks, avg(last) AS avg_price, stddev_samp(last) AS price_stddev,
+       min(last) AS min_price, max(last) AS max_price
+FROM w GROUP BY 1, 2
+"""
