@@ -33,36 +33,43 @@ def round_half_up(c: Column, places: int) -> Column:
     return F.round(c, places)
 
 
+def previous_value(df: DataFrame, key: str, order: list[str], slice_col: Column,
+                   value: str = "last") -> DataFrame:
+    """Add ``previous``: ``value`` of the row before in ``order`` within ``key``.
+
+    Repeated rows are counted once. A window over a whole key would put the busiest
+    key (a third of all rows, say) in one task. Rows are instead cut into
+    (key, slice) partitions; the first row of a slice takes the last value
+    of the key's previous non-empty slice from a small per-slice summary
+    (one row per key and slice). One shuffle on (key, slice) serves the
+    de-duplication, the seed join and the window.
+    """
+    if len(order) == 1:
+        rank_key = F.col(order[0])
+    else:
+        rank_key = order_key(order[0], order[1])
+    t = df.withColumn("_slice", slice_col).withColumn("_rk", rank_key)
+    tails = t.groupBy(key, "_slice").agg(F.max_by(value, "_rk").alias("_tail"))
+    seeds = tails.select(
+        key, "_slice",
+        F.lag("_tail").over(Window.partitionBy(key).orderBy("_slice")).alias("_seed"))
+    w = Window.partitionBy(key, "_slice").orderBy(*order)
+    prev = F.when(F.row_number().over(w) == 1, F.col("_seed")).otherwise(F.lag(value).over(w))
+    return (t.repartition(key, "_slice").distinct().join(seeds, [key, "_slice"], "left")
+            .withColumn("previous", prev).drop("_slice", "_rk", "_seed"))
+
+
 def price_change(ticks: DataFrame, slice_width: str = "1 hour") -> DataFrame:
     """Each tick's percent change against its pair's previous tick.
 
     Input: ``seq, pair, timestamp, last`` (pairs already canonical, rows may
-    repeat). Ticks are ordered by ``(timestamp, seq)`` within a pair.
-
-    A window over a whole pair would put the busiest pair in one task. The
-    ticks are instead cut into (pair, time slice) partitions; the first tick
-    of a slice takes its previous price from the last tick of the pair's
-    previous non-empty slice, found on a small per-slice summary. One shuffle
-    on (pair, slice) serves de-duplication, the seed join and the window.
+    repeat). Ticks are ordered by ``(timestamp, seq)`` within a pair and cut
+    into slices of ``slice_width`` for the window (see :func:`previous_value`).
     """
-    t = ticks.select("seq", "pair", "timestamp", "last") \
-        .withColumn("_slice", bucket_start("timestamp", slice_width))
-
-    # Last price of every (pair, slice); repeated rows do not change a max.
-    tails = (t.groupBy("pair", "_slice")
-             .agg(F.max_by("last", order_key("timestamp", "seq")).alias("_tail")))
-    seeds = tails.select(
-        "pair", "_slice",
-        F.lag("_tail").over(Window.partitionBy("pair").orderBy("_slice")).alias("_seed"))
-
-    body = (t.repartition("pair", "_slice")
-            .dropDuplicates(["pair", "_slice", "seq"])
-            .join(seeds, ["pair", "_slice"], "left"))
-    w = Window.partitionBy("pair", "_slice").orderBy("timestamp", "seq")
-    previous = F.when(F.row_number().over(w) == 1, F.col("_seed")) \
-        .otherwise(F.lag("last").over(w))
-    change = percent_change(F.col("last"), previous)
-    return (body.select("seq", "pair", "timestamp", "last", change.alias("change"))
+    t = ticks.select("seq", "pair", "timestamp", "last")
+    t = previous_value(t, "pair", ["timestamp", "seq"], bucket_start("timestamp", slice_width))
+    change = percent_change(F.col("last"), F.col("previous"))
+    return (t.select("seq", "pair", "timestamp", "last", change.alias("change"))
             .withColumn("pct_change", round_half_up(F.col("change"), 2)))
 
 
