@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources import schemas
+from marketlens.sources.tables import stream_source_path
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -41,7 +42,7 @@ def read_topic(spark: SparkSession, topic: str, *, source: str = "files", path:
         reader = spark.readStream.schema(schemas.TOPIC_RECORD)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        raw = reader.parquet(path)
+        raw = reader.parquet(stream_source_path(path))
     else:
         raw = spark.read.parquet(path)
     return raw.where(F.col("topic") == topic).select(

@@ -40,3 +40,16 @@ def read_distinct(spark: SparkSession, base_dir: str, name: str,
                   cols: list[str] | None = None) -> DataFrame:
     """Scan a stored table, keep ``cols`` and count redelivered rows once."""
     return distinct_rows(read_table(spark, base_dir, name), cols)
+
+
+def stream_source_path(path: str) -> str:
+    """A path the streaming file source accepts.
+
+    The streaming file source lists a folder or a glob; a single file is
+    turned into a glob that matches just that file.
+    """
+    import os
+
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
