@@ -128,7 +128,8 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
 
 def encode_messages(df: DataFrame, fields: list[str], key: str = "pair",
-                    epoch_fields: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+                    epoch_fields: tuple[str, ...] = ("timestamp",),
+                    carry: list[str] | None = None) -> DataFrame:
     """Rows as keyed JSON messages ``(key, value)``, NULL fields written as null.
 
     Timestamps become epoch seconds with the microseconds as the fraction.
@@ -141,4 +142,4 @@ def encode_messages(df: DataFrame, fields: list[str], key: str = "pair",
         else:
             cols.append(F.col(f))
     value = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    return df.select(F.col(key).alias("key"), value.alias("value"))
+    return df.select(*(carry or []), F.col(key).alias("key"), value.alias("value"))
