@@ -42,7 +42,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _plain(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -89,7 +89,7 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame,
 
 
 def _isnull(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
+    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT or v is pd.NA
 
 
 def _eq(u, v) -> bool:
