@@ -8,11 +8,21 @@ folder, and returns the table the job wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.operators.news import ENTRY_COLUMNS
 from marketlens.session import run_dir
-from marketlens.sources.tables import table_path
+from marketlens.sources import schemas
+from marketlens.sources.feeds import feed_entries
+from marketlens.sources.messages import encode_messages
+from marketlens.sources.tables import stream_source_path, table_path
+from marketlens.streaming import windows as SW
 from marketlens.streaming.ingest import INGESTS, run_ingest
-from marketlens.streaming.sinks import read_batches
+from marketlens.streaming.sinks import read_batches, write_batch
+from marketlens.streaming.state import alert_rows, first_entries_stream, tick_changes
+
+# Fields of an alert message on the alert topic.
+ALERT_FIELDS = ["pair", "last_price", "change_percent", "threshold", "alert_type", "timestamp"]
 
 
 def _ingest(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -39,3 +49,128 @@ def article_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def alert_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert topic streamed; both message shapes accepted, complete alerts appended."""
     return _ingest(spark, base_dir, "rawalert")
+
+
+def _stream_of(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_source_path(path))
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def tick_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live tick changes against each pair's previously arrived tick, alerts sent to the alert topic.
+
+    The last price per pair lives in the checkpointed state; a restart
+    continues from it.
+    """
+    work = run_dir(spark, "tick-changes")
+    ticks = _stream_of(spark, table_path(base_dir, "ticks"), schemas.TICKS)
+    changes = tick_changes(ticks)
+    table, alerts = f"{work}/tick_changes", f"{work}/rawalert"
+
+    def write(df, batch_id):
+        df = df.persist()
+        try:
+            write_batch(df, table, batch_id)
+            encoded = encode_messages(alert_rows(df), ALERT_FIELDS, carry=["seq"])
+            write_batch(encoded, alerts, batch_id)
+        finally:
+            df.unpersist()
+
+    _run(changes.writeStream.queryName("tick_changes").option("checkpointLocation", f"{work}/_checkpoint")
+         .foreachBatch(write).trigger(availableNow=True).start())
+    return read_batches(spark, table).select("seq", "pair", "timestamp", "last", "change", "is_alert")
+
+
+def article_dedup_stream(spark: SparkSession, base_dir: str, horizon: str = "7 days") -> DataFrame:
+    """Feed entries of a stream of fetches, each kept only at its first sighting.
+
+    Seen identities stay in checkpointed state for ``horizon``.
+    """
+    work = run_dir(spark, "entry-dedup")
+    fetches = _stream_of(spark, table_path(base_dir, "feed_fetches"), schemas.FEED_FETCHES)
+    firsts = first_entries_stream(feed_entries(fetches), horizon)
+    table = f"{work}/first_entries"
+    _run(firsts.writeStream.queryName("entry_dedup").option("checkpointLocation", f"{work}/_checkpoint")
+         .foreachBatch(lambda df, b: write_batch(df, table, b)).trigger(availableNow=True).start())
+    return read_batches(spark, table).select(*ENTRY_COLUMNS)
+
+
+def sentiment_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored articles from the article topic streamed into 3-minute sentiment means per symbol."""
+    work = run_dir(spark, "sentiment-windows")
+    articles_dir = run_ingest(spark, table_path(base_dir, "topic_records"), "rawarticle", work)
+    return _sentiment_windows(spark, articles_dir, work)
+
+
+def _sentiment_windows(spark: SparkSession, articles_dir: str, work: str) -> DataFrame:
+    table = f"{work}/sentiment_data"
+
+    def build(control):
+        arts = (spark.readStream.schema(SW.ARTICLE_ROWS).parquet(articles_dir)
+                .select(*[c.split()[0] for c in SW.ARTICLE_ROWS.split(", ")]))
+        return SW.sentiment_stream(arts.unionByName(control))
+
+    SW.run_closed(spark, build, SW.article_marker(spark), SW.ARTICLE_ROWS, work, table, "sentiment_windows")
+    return read_batches(spark, table).where(F.col("crypto_symbol") != SW.END_KEY).select(
+        "timestamp", "crypto_symbol", "sentiment_score", "sentiment_label", "source", "confidence")
+
+
+def forecast_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks streamed into 3-minute windows sliding every 30 seconds as moving-average forecasts."""
+    work = run_dir(spark, "forecast-windows")
+    return _forecast_windows(spark, table_path(base_dir, "ticks"), work)
+
+
+def _forecast_windows(spark: SparkSession, ticks_path: str, work: str) -> DataFrame:
+    table = f"{work}/prediction_data"
+
+    def build(control):
+        ticks = _stream_of(spark, ticks_path, schemas.TICKS).select("seq", "timestamp", "pair", "last")
+        return SW.forecast_stream(ticks.unionByName(control))
+
+    SW.run_closed(spark, build, SW.tick_marker(spark), SW.TICK_ROWS, work, table, "forecast_windows")
+    return read_batches(spark, table).where(F.col("pair") != SW.END_KEY).select(
+        "timestamp", "crypto_symbol", "pair", "predicted_price", "actual_price", "model_name",
+        "confidence_interval_low", "confidence_interval_high")
+
+
+def stream_app_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The streaming application run over all available input; final row count per output table."""
+    from marketlens.streaming.app import run_app, table_counts
+
+    work = run_dir(spark, "stream-app")
+    tables = run_app(spark, table_path(base_dir, "topic_records"), table_path(base_dir, "ticks"), work)
+    return table_counts(spark, tables)
+
+
+def late_row_drops(spark: SparkSession, base_dir: str, chunks: int = 6) -> DataFrame:
+    """Rows the 2-minute watermark drops from the forecast and sentiment streams.
+
+    Ticks and stored articles are replayed in arrival order in ``chunks``
+    micro-batches. Each reported row carries its batch, the watermark in
+    force, Spark's own count of rows it dropped in that batch, and the
+    state rows left after the input was closed.
+    """
+    from marketlens.streaming.late import late_rows
+
+    work = run_dir(spark, "late-rows")
+    ticks = spark.read.parquet(table_path(base_dir, "ticks")).select("seq", "timestamp", "pair", "last")
+    tick_report = late_rows(spark, "forecast", ticks, SW.forecast_stream, SW.TICK_ROWS_SEQ,
+                            SW.tick_marker(spark), work, chunks)
+    arts = spark.read.parquet(table_path(base_dir, "articles")).select(
+        "seq", "timestamp", "cryptocurrencies_mentioned", "sentiment_score", "sentiment_label", "website")
+
+    def sentiment(stream):
+        return SW.sentiment_stream(stream.drop("seq"))
+
+    art_report = late_rows(spark, "sentiment", arts, sentiment, SW.ARTICLE_ROWS_SEQ,
+                           SW.article_marker(spark, with_seq=True), work, chunks)
+    return tick_report.unionByName(art_report)
