@@ -205,3 +205,35 @@ g AS (SELECT time_bucket(INTERVAL 5 MINUTE, timestamp::TIMESTAMP)::TIMESTAMPTZ A
       FROM c GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY bucket DESC, pair) AS INTEGER) AS rank, * FROM g
 """
+
+
+def active_pairs(spark: SparkSession, tracked: DataFrame) -> DataFrame:
+    """Pairs the app follows: active tracked symbols in exchange spelling, else the default set."""
+    from marketlens.functions.symbols import DEFAULT_PAIRS
+
+    active = tracked.where(F.col("is_active")).select(exchange_pair("symbol").alias("pair")).distinct()
+    if active.limit(1).count() == 0:
+        return spark.createDataFrame([(p,) for p in DEFAULT_PAIRS], "pair STRING")
+    return active
+
+
+def active_pair_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades of the pairs the app tracks as active, rows unchanged.
+
+    The active set comes from the tracked-symbol dimension (tens of rows),
+    so it is broadcast into a semi join and the trades are never shuffled.
+    """
+    active = active_pairs(spark, read_table(spark, base_dir, "tracked_symbols"))
+    trades = read_table(spark, base_dir, "trades")
+    keyed = trades.withColumn("_pair", exchange_pair("pair"))
+    return (keyed.join(F.broadcast(active.withColumnRenamed("pair", "_pair")), "_pair", "left_semi")
+            .select("seq", "timestamp", "pair", "price", "volume", "side"))
+
+
+ACTIVE_PAIR_FILTER_SQL = f"""
+WITH a AS (SELECT DISTINCT array_to_string(list_transform(string_split(upper(trim(symbol)), '/'),
+             lambda t: CASE WHEN t = 'BTC' THEN 'XBT' ELSE t END), '/') AS p FROM tracked_symbols WHERE is_active),
+d AS (SELECT * FROM a UNION ALL SELECT unnest(['XBT/USD', 'ETH/USD', 'USDT/USD', 'SOL/USD', 'ADA/USD',
+             'DOT/USD', 'LINK/USD']) WHERE NOT EXISTS (SELECT 1 FROM a))
+SELECT seq, timestamp, pair, price, volume, side FROM trades WHERE {EXCHANGE_PAIR_SQL} IN (SELECT p FROM d)
+"""

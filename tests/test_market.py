@@ -13,6 +13,7 @@ CASES = [
     (M.latest_prices, M.LATEST_PRICES_SQL),
     (M.tick_rate_minutely, M.TICK_RATE_MINUTELY_SQL),
     (M.flexible_candles, M.FLEXIBLE_CANDLES_SQL),
+    (M.active_pair_filter, M.ACTIVE_PAIR_FILTER_SQL),
 ]
 
 
