@@ -110,15 +110,17 @@ def decode_articles(records: DataFrame) -> DataFrame:
 def decode_alerts(records: DataFrame) -> DataFrame:
     """Alert messages of both shapes as ``alert_data`` columns.
 
-    With ``change`` present the time is epoch milliseconds, otherwise epoch
-    seconds and the move is read from ``value``. ``PRICE_UP`` for a positive
+    With a ``change`` field (even a null one) the time is epoch milliseconds
+    and the move is ``change``; otherwise the time is epoch seconds and the
+    move is read from ``value``. ``PRICE_UP`` for a positive
     move, ``PRICE_DOWN`` otherwise.
     """
-    d = decode(records, schemas.ALERT_MESSAGE)
+    d = decode(records, schemas.ALERT_MESSAGE).withColumn(
+        "_has_change", F.coalesce(F.array_contains(F.json_object_keys("value"), "change"), F.lit(False)))
     m = F.col("msg")
-    has_change = m["change"].isNotNull()
+    has_change = F.col("_has_change")
     seconds = F.when(has_change, m["timestamp"] / F.lit(1000)).otherwise(m["timestamp"])
-    change = F.coalesce(m["change"], m["value"])
+    change = F.when(has_change, m["change"]).otherwise(m["value"])
     return d.select(
         "partition", "offset", "is_object",
         epoch_to_timestamp(seconds).alias("timestamp"),

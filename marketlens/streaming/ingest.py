@@ -3,9 +3,14 @@
 One streaming query per topic. Each record is decoded with the topic's
 schema; records that are not JSON objects or break the table's required
 fields and length limits go to a quarantine table with their reasons, the
-others are appended to the table. Redelivered records (same topic,
-partition and offset) are dropped with bounded state: the de-duplication key
-includes the broker time, and a watermark on it evicts old keys.
+others are appended to the table.
+
+Redelivered records (same topic, partition and offset) are written once
+without keyed state: each micro-batch is de-duplicated on its own, then
+anti-joined with the keys already written by earlier batches, read only for
+the offset range of each broker partition the batch touches (Parquet
+statistics skip the rest). A watermark would instead drop records that lag
+behind other partitions, losing them.
 """
 
 from __future__ import annotations
@@ -16,10 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.validation import ALERT_RULES, ARTICLE_RULES, TICKER_RULES, TRADE_RULES, reasons
 from marketlens.sources import messages as M
-from marketlens.streaming.sinks import split_writer
-
-# How long a redelivered record may lag its first delivery and still be dropped.
-REDELIVERY_HORIZON = "1 day"
+from marketlens.streaming.sinks import read_batches, split_writer
 
 INGESTS = {
     "rawticker": (M.decode_tickers, TICKER_RULES,
@@ -39,18 +41,18 @@ TABLES = {"rawticker": "ticker_data", "rawtrade": "trade_data", "rawarticle": "a
           "rawalert": "alert_data"}
 
 
-def drop_redeliveries(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Count a redelivered record once; on a stream the state lasts ``horizon``."""
-    keys = ["topic", "partition", "offset", "kafka_ts"]
-    if records.isStreaming:
-        return records.withWatermark("kafka_ts", horizon).dropDuplicates(keys)
-    return records.dropDuplicates(keys)
+def drop_redeliveries(records: DataFrame) -> DataFrame:
+    """Count a redelivered record once (batch form; streams do it per micro-batch)."""
+    return records.dropDuplicates(["topic", "partition", "offset"])
 
 
 def checked_records(records: DataFrame, topic: str) -> DataFrame:
     """Decoded rows of one topic with a ``reasons`` array (empty when valid)."""
     decoder, rules, cols = INGESTS[topic]
-    decoded = decoder(drop_redeliveries(records.where(F.col("topic") == topic)))
+    rows = records.where(F.col("topic") == topic)
+    if not rows.isStreaming:
+        rows = drop_redeliveries(rows)
+    decoded = decoder(rows)
     not_object = F.when(~F.coalesce(F.col("is_object"), F.lit(False)), F.lit("not a json object"))
     field_reasons = F.when(F.coalesce(F.col("is_object"), F.lit(False)), reasons(rules)) \
         .otherwise(F.array().cast("array<string>"))
@@ -71,7 +73,7 @@ def start_ingest(records: DataFrame, topic: str, table_dir: str, reject_dir: str
     checked = checked_records(records, topic)
     writer = (checked.writeStream.queryName(f"ingest_{topic}")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(split_writer(table_dir, reject_dir)))
+              .foreachBatch(once_writer(table_dir, reject_dir)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -91,3 +93,43 @@ def run_ingest(spark: SparkSession, records_path: str, topic: str, work_dir: str
     if q.exception() is not None:
         raise q.exception()
     return table_dir
+
+
+def _written_keys(spark: SparkSession, dirs: list[str], batch_id: int, ranges: list) -> DataFrame | None:
+    """(partition, offset) keys earlier batches wrote, within the given offset ranges."""
+    from pyspark.errors import AnalysisException
+
+    if not ranges:
+        return None
+    in_range = None
+    for r in ranges:
+        cond = (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
+        in_range = cond if in_range is None else in_range | cond
+    keys = None
+    for d in dirs:
+        try:
+            done = read_batches(spark, d, keep_batch=True)
+        except AnalysisException:
+            continue
+        part = done.where((F.col("batch") < batch_id) & in_range).select("partition", "offset")
+        keys = part if keys is None else keys.unionByName(part)
+    return keys
+
+
+def once_writer(table_dir: str, reject_dir: str):
+    """A ``foreachBatch`` function that writes each (partition, offset) once across batches."""
+    split = split_writer(table_dir, reject_dir)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        batch = df.dropDuplicates(["partition", "offset"]).persist()
+        try:
+            ranges = (batch.groupBy("partition")
+                      .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+            seen = _written_keys(spark, [table_dir, reject_dir], batch_id, ranges)
+            fresh = batch if seen is None else batch.join(seen.distinct(), ["partition", "offset"], "left_anti")
+            split(fresh, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write

@@ -40,13 +40,14 @@ def split_writer(table_dir: str, reject_dir: str,
     return write
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
-    """Read a table written by these sinks, without the ``batch`` folder column."""
+def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None,
+                 keep_batch: bool = False) -> DataFrame:
+    """Read a table written by these sinks, without the ``batch`` folder column unless asked."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
     df = reader.option("basePath", table_dir).parquet(table_dir)
-    return df.drop("batch")
+    return df if keep_batch else df.drop("batch")
 
 
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
