@@ -131,7 +131,11 @@ def sustained_alerts(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     The rule table is small and broadcast; runs are numbered with a running
     count of breaking samples per series.
     """
-    s = series(metrics).join(F.broadcast(rules.withColumnRenamed("metric", "name")), "name")
+    from marketlens.operators.joins import broadcast_if_small
+
+    s = series(metrics.join(broadcast_if_small(rules.select(F.col("metric").alias("name")).distinct()),
+                            "name", "left_semi"))
+    s = s.join(broadcast_if_small(rules.withColumnRenamed("metric", "name")), "name")
     v, th = F.col("value"), F.col("threshold")
     cond = (F.when(F.col("op") == "==", v == th).when(F.col("op") == ">", v > th)
             .when(F.col("op") == "<", v < th).when(F.col("op") == ">=", v >= th)

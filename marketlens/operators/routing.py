@@ -75,10 +75,12 @@ def route_all(records: DataFrame) -> DataFrame:
 def subscribe(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Routed rows delivered to each subscriber of their channel (case ignored).
 
-    The subscription table is joined by broadcast; it holds one row per
-    subscriber and channel, which the caller keeps small.
+    The subscription table (one row per subscriber and channel) is broadcast
+    when its size check passes, otherwise joined with a shuffle.
     """
+    from marketlens.operators.joins import broadcast_if_small
+
     subs = subscriptions.select("subscriber", F.lower("channel").alias("_ch"))
     return (routed.withColumn("_ch", F.lower("channel"))
-            .join(F.broadcast(subs), "_ch")
+            .join(broadcast_if_small(subs), "_ch")
             .drop("_ch"))

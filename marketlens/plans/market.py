@@ -220,13 +220,16 @@ def active_pairs(spark: SparkSession, tracked: DataFrame) -> DataFrame:
 def active_pair_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trades of the pairs the app tracks as active, rows unchanged.
 
-    The active set comes from the tracked-symbol dimension (tens of rows),
-    so it is broadcast into a semi join and the trades are never shuffled.
+    The active set comes from the tracked-symbol dimension (tens of rows); once
+    its size is checked it is broadcast into a semi join, so the trades are
+    never shuffled.
     """
+    from marketlens.operators.joins import broadcast_if_small
+
     active = active_pairs(spark, read_table(spark, base_dir, "tracked_symbols"))
     trades = read_table(spark, base_dir, "trades")
     keyed = trades.withColumn("_pair", exchange_pair("pair"))
-    return (keyed.join(F.broadcast(active.withColumnRenamed("pair", "_pair")), "_pair", "left_semi")
+    return (keyed.join(broadcast_if_small(active.withColumnRenamed("pair", "_pair")), "_pair", "left_semi")
             .select("seq", "timestamp", "pair", "price", "volume", "side"))
 
 

@@ -73,6 +73,7 @@ def late_rows(spark: SparkSession, name: str, rows: DataFrame, build, schema: st
         [(i, b, wm, d) for i, (b, wm, d) in enumerate(batches)],
         "_chunk INT, batch_id BIGINT, watermark STRING, dropped_by_spark BIGINT") \
         .withColumn("watermark", F.to_timestamp("watermark"))
+    # One row per replayed batch: bounded by the ``chunks`` parameter.
     tagged = rows.withColumn("_chunk", chunk_of).join(F.broadcast(info), "_chunk")
     late = tagged.where(F.col("timestamp") < F.col("watermark"))
     return late.select(F.lit(name).alias("stream"), "seq", "timestamp", "batch_id", "watermark",
