@@ -37,11 +37,17 @@ def labels_key(labels: str | Column = "labels") -> Column:
     return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"])), ",")
 
 
-def series(metrics: DataFrame) -> DataFrame:
-    """Samples with ``labels_key``; equal (series, timestamp) samples count once (larger value)."""
-    return (metrics.withColumn("labels_key", labels_key("labels"))
-            .groupBy("name", "labels_key", "timestamp")
-            .agg(F.max("value").alias("value"), F.first("labels").alias("labels")))
+def series(metrics: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Samples with ``labels_key``; equal (series, timestamp) samples count once (larger value).
+
+    ``keep`` names labels to carry as columns of their own; they are part of
+    the series, so grouping on them changes nothing, and the aggregate stays
+    a hash aggregate (a map column in the buffer would force a sort).
+    """
+    extra = [F.try_element_at("labels", F.lit(k)).alias(k) for k in keep]
+    return (metrics.select("name", labels_key("labels").alias("labels_key"), *extra, "timestamp", "value")
+            .groupBy("name", "labels_key", *keep, "timestamp")
+            .agg(F.max("value").alias("value")))
 
 
 def counter_rates(metrics: DataFrame, range_: str = "5 minutes") -> DataFrame:
@@ -74,7 +80,8 @@ def counter_rates(metrics: DataFrame, range_: str = "5 minutes") -> DataFrame:
         F.when(enough, F.try_divide(F.col("_delta"), F.col("_gap"))).alias("irate"))
 
 
-def values_on_grid(samples: DataFrame, lookback: str = "5 minutes", step: str = "1 minute") -> DataFrame:
+def values_on_grid(samples: DataFrame, lookback: str = "5 minutes", step: str = "1 minute",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Each series' value at every grid time ``t``: its latest sample in ``(t - lookback, t]``.
 
     Every sample is copied to the few grid times it can serve (lookback / step
@@ -87,10 +94,10 @@ def values_on_grid(samples: DataFrame, lookback: str = "5 minutes", step: str =
     first = F.ceil(us / F.lit(st)).cast("long")
     last = F.floor((us + F.lit(lb - 1)) / F.lit(st)).cast("long")
     cand = samples.select("*", F.explode(F.sequence(first, last)).alias("_slot"))
-    key = F.struct(F.unix_micros("timestamp"), F.col("value"))
-    return (cand.groupBy("name", "labels_key", "_slot")
-            .agg(F.max_by("value", key).alias("value"), F.first("labels").alias("labels"))
-            .select("name", "labels_key", "labels",
+    # Samples of a series have distinct timestamps (see ``series``).
+    return (cand.groupBy("name", "labels_key", *keep, "_slot")
+            .agg(F.max_by("value", F.unix_micros("timestamp")).alias("value"))
+            .select("name", "labels_key", *keep,
                     F.timestamp_micros(F.col("_slot") * F.lit(st)).alias("t"), "value"))
 
 
@@ -98,10 +105,10 @@ def metric_ratios(metrics: DataFrame) -> DataFrame:
     """Free disk percent (mountpoint ``/``) and used memory percent per instance, per minute."""
     names = ["node_filesystem_avail_bytes", "node_filesystem_size_bytes",
              "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"]
-    s = series(metrics.where(F.col("name").isin(names)))
-    s = s.where(~F.col("name").startswith("node_filesystem")
-                | (F.try_element_at("labels", F.lit("mountpoint")) == "/"))
-    g = values_on_grid(s).withColumn("instance", F.try_element_at("labels", F.lit("instance")))
+    keep = ("instance", "mountpoint")
+    s = series(metrics.where(F.col("name").isin(names)), keep)
+    s = s.where(~F.col("name").startswith("node_filesystem") | (F.col("mountpoint") == "/"))
+    g = values_on_grid(s, keep=keep)
 
     def pick(n):
         return F.max(F.when(F.col("name") == n, F.col("value")))
@@ -117,9 +124,8 @@ def metric_ratios(metrics: DataFrame) -> DataFrame:
 def metric_topk_by_label(metrics: DataFrame, name: str = "consumer_lag", by: str = "topic",
                          k: int = 3) -> DataFrame:
     """Per minute, the k label values with the highest series value (max across other labels)."""
-    g = values_on_grid(series(metrics.where(F.col("name") == name)))
-    per = (g.withColumn(by, F.try_element_at("labels", F.lit(by)))
-           .groupBy("t", by).agg(F.max("value").alias("lag")))
+    g = values_on_grid(series(metrics.where(F.col("name") == name), (by,)), keep=(by,))
+    per = g.groupBy("t", by).agg(F.max("value").alias("lag"))
     rank = F.row_number().over(Window.partitionBy("t").orderBy(F.col("lag").desc(), F.col(by).asc()))
     return per.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k) \
         .select("t", "rank", by, "lag")

@@ -20,10 +20,23 @@ DEFAULT_CONF = {
 }
 
 
+# For streams whose state outgrows executor memory: RocksDB keeps state off
+# the JVM heap and checkpoints only its changes. The windowed and keyed
+# streams here bound their state with watermarks and time-outs, so the
+# default in-memory store serves them; RocksDB adds per-batch start-up cost.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "marketlens",
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, large_state: bool = False) -> SparkSession:
     """Create or reuse a session with the package's defaults."""
     builder = SparkSession.builder.appName(app_name)
+    if large_state:
+        conf = {**LARGE_STATE_CONF, **(conf or {})}
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():

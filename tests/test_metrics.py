@@ -79,3 +79,34 @@ def test_metric_grid_queries_run(spark, sf_dir):
     absent = Q.absent_series(spark, sf_dir)
     assert absent.count() > 0
     assert Q.metric_alert_job(spark, sf_dir).count() > 0
+
+
+def test_topk_by_label_brute_force(spark, sf_dir, con):
+    import math
+    from datetime import timedelta
+
+    got = {(r.t.replace(tzinfo=None), r.rank): (r.topic, r.lag) for r in Q.metric_topk_by_label(spark, sf_dir).collect()}
+    rows = con.execute("""SELECT labels['topic'] AS topic, labels, timestamp, max(value) FROM metric_samples
+                          WHERE name = 'consumer_lag' GROUP BY ALL ORDER BY timestamp""").fetchall()
+    per = {}
+    for topic, labels, ts, v in rows:
+        per.setdefault((topic, tuple(sorted(labels.items()))), []).append((ts.replace(tzinfo=None), v))
+    lag = {}
+    for (topic, _), samples in per.items():
+        for ts, v in samples:
+            first = ts + timedelta(microseconds=-1)
+            m = first.replace(second=0, microsecond=0) + timedelta(minutes=1)
+            while m < ts + timedelta(minutes=5):
+                if m >= ts:
+                    cur = [(t, x) for t, x in samples if m - timedelta(minutes=5) < t <= m]
+                    val = max(cur)[1]
+                    lag[(m, topic)] = max(lag.get((m, topic), -math.inf), val)
+                m += timedelta(minutes=1)
+    expected = {}
+    by_t = {}
+    for (m, topic), v in lag.items():
+        by_t.setdefault(m, []).append((-v, topic))
+    for m, items in by_t.items():
+        for rank, (nv, topic) in enumerate(sorted(items)[:3], start=1):
+            expected[(m, rank)] = (topic, -nv)
+    assert got == expected
