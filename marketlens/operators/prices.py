@@ -107,15 +107,19 @@ def spread_liquidity(ticks: DataFrame) -> DataFrame:
         F.when(ok, grade).alias("liquidity"))
 
 
-def trade_flow(trades: DataFrame) -> DataFrame:
-    """Per pair: buy and sell counts, their ratio, mean volume and price range."""
+def trade_flow(trades: DataFrame, bucket: str | None = None) -> DataFrame:
+    """Per pair (and time bucket if given): buy and sell counts, their ratio, mean volume and price range."""
     side = F.lower(F.col("side"))
-    return (trades.groupBy("pair")
+    keys = ["pair"]
+    if bucket is not None:
+        trades = trades.withColumn("bucket", bucket_start("timestamp", bucket))
+        keys = ["bucket", "pair"]
+    return (trades.groupBy(*keys)
             .agg(F.count_if(side == "b").alias("buys"),
                  F.count_if(side == "s").alias("sells"),
                  F.avg("volume").alias("avg_volume"),
                  (F.max("price") - F.min("price")).alias("price_impact"))
-            .select("pair", "buys", "sells",
+            .select(*keys, "buys", "sells",
                     F.try_divide(F.col("buys").cast("double"), F.col("sells"))
                     .alias("buy_sell_ratio"),
                     "avg_volume", "price_impact"))

@@ -67,6 +67,14 @@ def route_alerts(records: DataFrame) -> DataFrame:
         F.col("pair").alias("symbol"), F.col("value").alias("payload"))
 
 
+def route_predictions(forecasts: DataFrame) -> DataFrame:
+    """Forecast rows to ``prediction_<SYMBOL>`` with the forecast as the JSON payload."""
+    payload = F.to_json(F.struct(*[F.col(c) for c in forecasts.columns]), {"ignoreNullFields": "false"})
+    return forecasts.select(
+        F.concat(F.lit("prediction_"), F.upper("crypto_symbol")).alias("channel"),
+        F.col("crypto_symbol").alias("symbol"), payload.alias("payload"))
+
+
 def route_all(records: DataFrame) -> DataFrame:
     """All three routes over the same records."""
     return route_market(records).unionByName(route_sentiment(records)).unionByName(route_alerts(records))

@@ -54,11 +54,20 @@ FROM (SELECT DISTINCT ON (seq) * FROM forecasts) GROUP BY 2
 """
 
 
-def trading_pair_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tick count and latest tick time per pair in standard spelling."""
+def trading_pair_stats(spark: SparkSession, base_dir: str, order: str | None = None) -> DataFrame:
+    """Tick count and latest tick time per pair in standard spelling.
+
+    ``order='pair'`` sorts by pair, ``order='ticks'`` by count, descending;
+    the default leaves the rows unordered.
+    """
     rows = read_distinct(spark, base_dir, "ticks", ["seq", "timestamp", "pair"])
-    return (rows.groupBy(standard_pair("pair").alias("pair"))
-            .agg(F.count(F.lit(1)).alias("ticks"), F.max("timestamp").alias("last_update")))
+    out = (rows.groupBy(standard_pair("pair").alias("pair"))
+           .agg(F.count(F.lit(1)).alias("ticks"), F.max("timestamp").alias("last_update")))
+    if order == "pair":
+        out = out.orderBy("pair")
+    elif order == "ticks":
+        out = out.orderBy(F.col("ticks").desc(), "pair")
+    return out
 
 
 TRADING_PAIR_STATS_SQL = f"""

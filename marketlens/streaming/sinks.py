@@ -56,3 +56,16 @@ def run_available(query: StreamingQuery, timeout_s: float | None = None) -> Stre
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def jdbc_writer(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch to a database table over JDBC.
+
+    A replayed batch is appended again, so this sink is at-least-once unless
+    the table has a unique key on the record key; prefer the Parquet sink.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.jdbc(url, table, mode="append", properties=properties)
+
+    return write
