@@ -1,13 +1,17 @@
 """Table maintenance: hourly rollups with bounded refresh, retention and time-series layout.
 
-Stored tables are Parquet folders partitioned by time. A rollup is
-partitioned by ``bucket_hour`` (``yyyyMMddHH``); a base table by ``date``.
-All rewrites are Spark partition overwrites: only the partitions a job
-names are replaced, everything else is left as it was.
+Stored tables here are append-only Parquet folders partitioned by time: a
+rollup by ``bucket_hour`` (``yyyyMMddHH``), a laid-out base table by
+``date``. Every write adds files tagged with a ``_version``; a reader keeps,
+per partition, only the rows of its latest version, and a version holding
+just a ``_tombstone`` row marks the partition empty. Refresh and retention
+therefore replace partitions by appending, and never delete files: old
+versions are left for the storage's own lifecycle rules to expire.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -16,24 +20,47 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import exchange_pair
 from marketlens.functions.timeutil import duration_seconds, ts_lit, utc
-from marketlens.session import run_dir
+from marketlens.operators.joins import broadcast_if_small
 
 BUCKET_PARTITION = "bucket_hour"
+VERSION = "_version"
+TOMBSTONE = "_tombstone"
 
 
-def _hour_key(c) -> F.Column:
-    return F.date_format(c, "yyyyMMddHH")
+def new_version() -> int:
+    """A version number later than any written before (microseconds since the epoch)."""
+    return time.time_ns() // 1000
+
+
+def _tag(df: DataFrame, version: int, tombstone: bool = False) -> DataFrame:
+    return df.withColumn(VERSION, F.lit(version).cast("long")).withColumn(TOMBSTONE, F.lit(tombstone))
+
+
+def _tombstones(spark: SparkSession, schema, part_col: str, values: list, version: int) -> DataFrame:
+    """One marker row per emptied partition value, all data columns NULL."""
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != part_col]
+    keys = spark.createDataFrame([(v,) for v in values], f"{part_col} string")
+    return _tag(keys.select(*cols, part_col), version, tombstone=True)
+
+
+def read_versioned(spark: SparkSession, path: str, part_col: str) -> DataFrame:
+    """The current rows of a versioned table: per partition, the latest version, markers dropped."""
+    df = spark.read.parquet(path)
+    latest = df.groupBy(part_col).agg(F.max(VERSION).alias("_latest"))
+    current = df.join(broadcast_if_small(latest), part_col)
+    return (current.where((F.col(VERSION) == F.col("_latest")) & ~F.col(TOMBSTONE))
+            .drop("_latest", VERSION, TOMBSTONE))
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Materialize a rollup (with a ``bucket`` column), partitioned by hour."""
-    (rollup.withColumn(BUCKET_PARTITION, _hour_key("bucket"))
+    """Append a materialized rollup (with a ``bucket`` column) as a new version, by hour."""
+    (_tag(rollup.withColumn(BUCKET_PARTITION, F.date_format("bucket", "yyyyMMddHH")), new_version())
      .repartition(BUCKET_PARTITION)
-     .write.mode("overwrite").partitionBy(BUCKET_PARTITION).parquet(path))
+     .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET_PARTITION)
+    return read_versioned(spark, path, BUCKET_PARTITION).drop(BUCKET_PARTITION)
 
 
 def refresh_rollup(spark: SparkSession, base: DataFrame, path: str, aggregate: Callable[[DataFrame], DataFrame],
@@ -41,75 +68,82 @@ def refresh_rollup(spark: SparkSession, base: DataFrame, path: str, aggregate: C
     """Recompute whole hourly buckets starting in ``[now - start, now - end)``; keep all others.
 
     Only base rows of that range are aggregated, so late rows for older hours
-    are never folded in. Refreshed hours are written with dynamic partition
-    overwrite; hours of the range that are now empty are overwritten with no
-    rows. Refreshing twice with the same ``now`` gives the same rollup.
+    are never folded in. The refreshed hours get a new version; hours of the
+    range that are now empty get a marker. Refreshing twice with the same
+    ``now`` gives the same rollup.
     """
     now = utc(now)
     lo = now - timedelta(seconds=duration_seconds(start))
     hi = now - timedelta(seconds=duration_seconds(end))
+    version = new_version()
     rows = base.where((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
-    fresh = aggregate(rows).withColumn(BUCKET_PARTITION, _hour_key("bucket"))
-    prior_cols = read_rollup(spark, path).columns
-    fresh = fresh.select(*prior_cols, BUCKET_PARTITION).persist()
-    try:
-        (fresh.repartition(BUCKET_PARTITION).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_PARTITION).parquet(path))
-        present = {r[0] for r in fresh.select(BUCKET_PARTITION).distinct().collect()}
-    finally:
-        fresh.unpersist()
+    stored = spark.read.parquet(path)
+    data_cols = [c for c in stored.columns if c not in (BUCKET_PARTITION, VERSION, TOMBSTONE)]
+    fresh = (aggregate(rows).withColumn(BUCKET_PARTITION, F.date_format("bucket", "yyyyMMddHH"))
+             .select(*data_cols, BUCKET_PARTITION))
+    hours = []
     hour = lo.replace(minute=0, second=0, microsecond=0)
     if hour < lo:
         hour += timedelta(hours=1)
-    empty = spark.createDataFrame([], read_rollup(spark, path).schema)
     while hour < hi:
-        key = hour.strftime("%Y%m%d%H")
-        if key not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{BUCKET_PARTITION}={key}")
+        hours.append(hour.strftime("%Y%m%d%H"))
         hour += timedelta(hours=1)
+    # The range spans (start - end) hours, so this list is small.
+    present = {r[0] for r in fresh.select(BUCKET_PARTITION).distinct().collect()}
+    marks = _tombstones(spark, stored.select(*data_cols, BUCKET_PARTITION).schema, BUCKET_PARTITION,
+                        [h for h in hours if h not in present], version)
+    (_tag(fresh, version).unionByName(marks)
+     .repartition(BUCKET_PARTITION)
+     .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
     return read_rollup(spark, path)
 
 
-def write_timeseries(df: DataFrame, path: str, key: str = "pair", mode: str = "overwrite") -> None:
-    """Lay a table out by UTC date, rows within a date sorted by canonical key, time and seq.
+def write_timeseries(df: DataFrame, path: str, key: str = "pair") -> None:
+    """Append a table laid out by UTC date, rows within a date sorted by canonical key, time and seq.
 
     Date partitions prune time ranges; the sort makes Parquet row-group
     statistics on the key and time selective, so key lookups read little.
+    Read it back with ``read_timeseries``.
     """
-    (df.withColumn("date", F.to_date("timestamp"))
+    (_tag(df.withColumn("date", F.to_date("timestamp")), new_version())
      .withColumn("_key", exchange_pair(key) if key == "pair" else F.upper(F.col(key)))
      .repartition("date")
      .sortWithinPartitions("date", "_key", "timestamp", "seq")
      .drop("_key")
-     .write.mode(mode).partitionBy("date").parquet(path))
+     .write.mode("append").partitionBy("date").parquet(path))
+
+
+def read_timeseries(spark: SparkSession, path: str) -> DataFrame:
+    return read_versioned(spark, path, "date")
 
 
 def apply_retention(spark: SparkSession, path: str, now, keep: str = "90 days") -> dict[str, int]:
     """Remove rows older than ``now - keep`` from a date-partitioned table.
 
-    Wholly expired dates are overwritten with no rows; the date holding the
-    cut-off is rewritten with its kept rows (staged under the session's
-    shared folder, since a partition cannot be overwritten while it is
-    read); later dates are not touched. Returns the physical rows kept and
-    removed.
+    Wholly expired dates get an empty marker version; the date holding the
+    cut-off gets a new version with its kept rows; later dates are not
+    touched. Returns the rows kept and removed (repeated rows counted).
     """
     cutoff = utc(now) - timedelta(seconds=duration_seconds(keep))
     cut_date = cutoff.date()
-    table = spark.read.parquet(path)
+    table = read_timeseries(spark, path)
     expired = table.where(F.col("timestamp") < ts_lit(cutoff))
     removed = expired.count()
     if removed == 0:
         return {"kept_rows": table.count(), "removed_rows": 0}
-    old_dates = [r[0] for r in expired.select("date").distinct().collect() if r[0] < cut_date]
-    edge = table.where(F.col("date") == F.lit(cut_date))
-    if edge.limit(1).count():
-        staged = f"{run_dir(spark, 'retention')}/date={cut_date}"
-        edge.where(F.col("timestamp") >= ts_lit(cutoff)).drop("date").write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{path}/date={cut_date}")
-    data_fields = [f for f in table.schema.fields if f.name != "date"]
-    empty = spark.createDataFrame([], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data_fields))
-    for d in old_dates:
-        empty.write.mode("overwrite").parquet(f"{path}/date={d}")
-    kept = spark.read.parquet(path).count()
+    version = new_version()
+    # One value per expired day.
+    old_dates = [str(r[0]) for r in expired.select("date").distinct().collect() if r[0] < cut_date]
+    edge = table.where((F.col("date") == F.lit(cut_date)) & (F.col("timestamp") >= ts_lit(cutoff)))
+    data_cols = [c for c in table.columns if c != "date"]
+    marks = _tombstones(spark, table.schema, "date", old_dates, version).withColumn("date", F.to_date("date"))
+    cut_mark = _tombstones(spark, table.schema, "date", [str(cut_date)], version).withColumn(
+        "date", F.to_date("date"))
+    # The cut-off date is rewritten with its kept rows, or marked empty if none remain.
+    kept_edge = _tag(edge.select(*data_cols, "date"), version)
+    if edge.limit(1).count() == 0:
+        kept_edge = cut_mark
+    (kept_edge.unionByName(marks).select(*data_cols, "date", VERSION, TOMBSTONE)
+     .write.mode("append").partitionBy("date").parquet(path))
+    kept = read_timeseries(spark, path).count()
     return {"kept_rows": kept, "removed_rows": removed}

@@ -24,7 +24,7 @@ def timeseries_layout_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trades written by UTC date, sorted by canonical pair and time within a date, and read back."""
     out = f"{run_dir(spark, 'layout')}/trades"
     RU.write_timeseries(read_table(spark, base_dir, "trades"), out, "pair")
-    return spark.read.parquet(out).select("seq", "timestamp", "pair", "price", "volume", "side", "date")
+    return RU.read_timeseries(spark, out).select("seq", "timestamp", "pair", "price", "volume", "side", "date")
 
 
 def ticker_messages(ticks: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def message_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored ticks encoded as keyed ticker messages, written to a folder keyed by pair."""
     messages = ticker_messages(read_table(spark, base_dir, "ticks"))
     out = f"{run_dir(spark, 'ticker-messages')}/rawticker"
-    messages.write.mode("overwrite").parquet(out)
+    messages.write.parquet(out)
     return spark.read.parquet(out)
 
 

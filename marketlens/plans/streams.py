@@ -18,7 +18,7 @@ from marketlens.sources.messages import encode_messages
 from marketlens.sources.tables import stream_source_path, table_path
 from marketlens.streaming import windows as SW
 from marketlens.streaming.ingest import INGESTS, run_ingest
-from marketlens.streaming.sinks import read_batches, write_batch
+from marketlens.streaming.sinks import append_once, file_sink, read_table_dir
 from marketlens.streaming.state import alert_rows, first_entries_stream, tick_changes
 
 # Fields of an alert message on the alert topic.
@@ -28,7 +28,7 @@ ALERT_FIELDS = ["pair", "last_price", "change_percent", "threshold", "alert_type
 def _ingest(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     work = run_dir(spark, f"ingest-{topic}")
     table = run_ingest(spark, table_path(base_dir, "topic_records"), topic, work)
-    return read_batches(spark, table).select(*INGESTS[topic][2])
+    return read_table_dir(spark, table).select(*INGESTS[topic][2])
 
 
 def ticker_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,15 +78,14 @@ def tick_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     def write(df, batch_id):
         df = df.persist()
         try:
-            write_batch(df, table, batch_id)
             encoded = encode_messages(alert_rows(df), ALERT_FIELDS, carry=["seq"])
-            write_batch(encoded, alerts, batch_id)
+            append_once(df, [(table, df), (alerts, encoded)], ["seq"], "seq")
         finally:
             df.unpersist()
 
     _run(changes.writeStream.queryName("tick_changes").option("checkpointLocation", f"{work}/_checkpoint")
          .foreachBatch(write).trigger(availableNow=True).start())
-    return read_batches(spark, table).select("seq", "pair", "timestamp", "last", "change", "is_alert")
+    return read_table_dir(spark, table).select("seq", "pair", "timestamp", "last", "change", "is_alert")
 
 
 def article_dedup_stream(spark: SparkSession, base_dir: str, horizon: str = "7 days") -> DataFrame:
@@ -98,9 +97,8 @@ def article_dedup_stream(spark: SparkSession, base_dir: str, horizon: str = "7 d
     fetches = _stream_of(spark, table_path(base_dir, "feed_fetches"), schemas.FEED_FETCHES)
     firsts = first_entries_stream(feed_entries(fetches), horizon)
     table = f"{work}/first_entries"
-    _run(firsts.writeStream.queryName("entry_dedup").option("checkpointLocation", f"{work}/_checkpoint")
-         .foreachBatch(lambda df, b: write_batch(df, table, b)).trigger(availableNow=True).start())
-    return read_batches(spark, table).select(*ENTRY_COLUMNS)
+    _run(file_sink(firsts, table, f"{work}/_checkpoint", "entry_dedup"))
+    return read_table_dir(spark, table).select(*ENTRY_COLUMNS)
 
 
 def sentiment_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +117,7 @@ def _sentiment_windows(spark: SparkSession, articles_dir: str, work: str) -> Dat
         return SW.sentiment_stream(arts.unionByName(control))
 
     SW.run_closed(spark, build, SW.article_marker(spark), SW.ARTICLE_ROWS, work, table, "sentiment_windows")
-    return read_batches(spark, table).where(F.col("crypto_symbol") != SW.END_KEY).select(
+    return read_table_dir(spark, table).where(F.col("crypto_symbol") != SW.END_KEY).select(
         "timestamp", "crypto_symbol", "sentiment_score", "sentiment_label", "source", "confidence")
 
 
@@ -137,7 +135,7 @@ def _forecast_windows(spark: SparkSession, ticks_path: str, work: str) -> DataFr
         return SW.forecast_stream(ticks.unionByName(control))
 
     SW.run_closed(spark, build, SW.tick_marker(spark), SW.TICK_ROWS, work, table, "forecast_windows")
-    return read_batches(spark, table).where(F.col("pair") != SW.END_KEY).select(
+    return read_table_dir(spark, table).where(F.col("pair") != SW.END_KEY).select(
         "timestamp", "crypto_symbol", "pair", "predicted_price", "actual_price", "model_name",
         "confidence_interval_low", "confidence_interval_high")
 

@@ -19,7 +19,7 @@ from marketlens.sources import schemas
 from marketlens.sources.tables import stream_source_path
 from marketlens.streaming import windows as SW
 from marketlens.streaming.ingest import INGESTS, TABLES, start_ingest
-from marketlens.streaming.sinks import read_batches
+from marketlens.streaming.sinks import read_table_dir
 
 OUTPUT_TABLES = ["ticker_data", "trade_data", "article_data", "alert_data", "sentiment_data", "prediction_data"]
 
@@ -88,7 +88,7 @@ def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Row count of each output table (end-of-input markers excluded)."""
     rows = []
     for name in OUTPUT_TABLES:
-        df = read_batches(spark, tables[name])
+        df = read_table_dir(spark, tables[name])
         if name == "sentiment_data":
             df = df.where(df.crypto_symbol != SW.END_KEY)
         if name == "prediction_data":

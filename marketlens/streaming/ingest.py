@@ -7,10 +7,10 @@ others are appended to the table.
 
 Redelivered records (same topic, partition and offset) are written once
 without keyed state: each micro-batch is de-duplicated on its own, then
-anti-joined with the keys already written by earlier batches, read only for
-the offset range of each broker partition the batch touches (Parquet
-statistics skip the rest). A watermark would instead drop records that lag
-behind other partitions, losing them.
+anti-joined with the keys already written, read only for the offset range
+of each broker partition the batch touches (Parquet statistics skip the
+rest). A watermark would instead drop records that lag behind other
+partitions, losing them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.validation import ALERT_RULES, ARTICLE_RULES, TICKER_RULES, TRADE_RULES, reasons
 from marketlens.sources import messages as M
-from marketlens.streaming.sinks import read_batches, split_writer
+from marketlens.streaming.sinks import split_writer
 
 INGESTS = {
     "rawticker": (M.decode_tickers, TICKER_RULES,
@@ -73,7 +73,8 @@ def start_ingest(records: DataFrame, topic: str, table_dir: str, reject_dir: str
     checked = checked_records(records, topic)
     writer = (checked.writeStream.queryName(f"ingest_{topic}")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(once_writer(table_dir, reject_dir)))
+              .foreachBatch(split_writer(table_dir, reject_dir, ["partition", "offset"], "offset",
+                                         "partition")))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -93,43 +94,3 @@ def run_ingest(spark: SparkSession, records_path: str, topic: str, work_dir: str
     if q.exception() is not None:
         raise q.exception()
     return table_dir
-
-
-def _written_keys(spark: SparkSession, dirs: list[str], batch_id: int, ranges: list) -> DataFrame | None:
-    """(partition, offset) keys earlier batches wrote, within the given offset ranges."""
-    from pyspark.errors import AnalysisException
-
-    if not ranges:
-        return None
-    in_range = None
-    for r in ranges:
-        cond = (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
-        in_range = cond if in_range is None else in_range | cond
-    keys = None
-    for d in dirs:
-        try:
-            done = read_batches(spark, d, keep_batch=True)
-        except AnalysisException:
-            continue
-        part = done.where((F.col("batch") < batch_id) & in_range).select("partition", "offset")
-        keys = part if keys is None else keys.unionByName(part)
-    return keys
-
-
-def once_writer(table_dir: str, reject_dir: str):
-    """A ``foreachBatch`` function that writes each (partition, offset) once across batches."""
-    split = split_writer(table_dir, reject_dir)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        batch = df.dropDuplicates(["partition", "offset"]).persist()
-        try:
-            ranges = (batch.groupBy("partition")
-                      .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
-            seen = _written_keys(spark, [table_dir, reject_dir], batch_id, ranges)
-            fresh = batch if seen is None else batch.join(seen.distinct(), ["partition", "offset"], "left_anti")
-            split(fresh, batch_id)
-        finally:
-            batch.unpersist()
-
-    return write

@@ -1,10 +1,13 @@
-"""Idempotent micro-batch sinks and helpers to run streams to completion.
-
-Each micro-batch is written under its own ``batch=<id>`` folder with
-overwrite: when a query restarts and replays an uncommitted batch, Spark
-gives it the same id and the same data, so the replay replaces its own
-earlier partial output. Together with the checkpointed offsets this makes
-the table exactly-once.
+"""Stream sinks that write each record once, without deleting anything.
+
+* Single-output streams use Spark's file sink: its metadata log commits each
+  micro-batch's files atomically, and readers of the folder see committed
+  files only, so a replayed batch never shows twice.
+* Streams with two outputs (a table and its quarantine, or changes and
+  alerts) write in ``foreachBatch``: each batch first drops the keys already
+  present in the outputs, read only within the key range the batch touches
+  (Parquet statistics skip the rest), then appends. A batch replayed after a
+  failure thus writes only what its failed attempt did not.
 """
 
 from __future__ import annotations
@@ -16,38 +19,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def batch_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/batch={batch_id}"
-
-
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
-
-
-def split_writer(table_dir: str, reject_dir: str,
-                 reasons_col: str = "reasons") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing valid rows and rejects (with reasons) apart."""
+def file_sink(result: DataFrame, table_dir: str, checkpoint: str, name: str,
+              available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
+    """Start ``result`` into a Parquet folder through Spark's exactly-once file sink."""
+    writer = (result.writeStream.queryName(name).outputMode(output_mode).format("parquet")
+              .option("path", table_dir).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _existing_keys(spark: SparkSession, table_dir: str, keys: list[str], ranges: list,
+                   group_col: str | None, range_col: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        done = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None
+    cond = None
+    for r in ranges:
+        c = F.col(range_col).between(r["lo"], r["hi"])
+        if group_col is not None:
+            c = (F.col(group_col) == r[group_col]) & c
+        cond = c if cond is None else cond | c
+    return done.where(cond).select(*keys)
+
+
+def append_once(df: DataFrame, outputs: list, keys: list[str], range_col: str,
+                group_col: str | None = None) -> None:
+    """Append each output's rows whose ``keys`` are not yet in its folder.
+
+    ``outputs`` pairs a folder with the rows for it (derived from ``df``).
+    Existing keys are read only inside the ``range_col`` range of the batch
+    (per ``group_col`` value, e.g. per broker partition).
+    """
+    spark = df.sparkSession
+    by = [group_col] if group_col else []
+    ranges = [r.asDict() for r in df.groupBy(*by).agg(F.min(range_col).alias("lo"),
+                                                      F.max(range_col).alias("hi")).collect()]
+    if not ranges:
+        return
+    for table_dir, rows in outputs:
+        seen = _existing_keys(spark, table_dir, keys, ranges, group_col, range_col)
+        fresh = rows if seen is None else rows.join(seen.distinct(), keys, "left_anti")
+        fresh.write.mode("append").parquet(table_dir)
+
+
+def split_writer(table_dir: str, reject_dir: str, keys: list[str], range_col: str,
+                 group_col: str | None = None, reasons_col: str = "reasons") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing valid rows and rejects (with reasons) apart, once each."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        batch = df.dropDuplicates(keys).persist()
         try:
-            write_batch(df.where(F.size(reasons_col) == 0).drop(reasons_col), table_dir, batch_id)
-            write_batch(df.where(F.size(reasons_col) > 0), reject_dir, batch_id)
+            append_once(batch, [(table_dir, batch.where(F.size(reasons_col) == 0).drop(reasons_col)),
+                                (reject_dir, batch.where(F.size(reasons_col) > 0))],
+                        keys, range_col, group_col)
         finally:
-            df.unpersist()
+            batch.unpersist()
 
     return write
 
 
-def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None,
-                 keep_batch: bool = False) -> DataFrame:
-    """Read a table written by these sinks, without the ``batch`` folder column unless asked."""
+def read_table_dir(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
+    """Read a folder written by these sinks (file-sink folders through their commit log)."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    df = reader.option("basePath", table_dir).parquet(table_dir)
-    return df if keep_batch else df.drop("batch")
+    return reader.parquet(table_dir)
 
 
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
@@ -62,7 +102,7 @@ def jdbc_writer(url: str, table: str, properties: dict[str, str]) -> Callable[[D
     """A ``foreachBatch`` function appending each micro-batch to a database table over JDBC.
 
     A replayed batch is appended again, so this sink is at-least-once unless
-    the table has a unique key on the record key; prefer the Parquet sink.
+    the table has a unique key on the record key; prefer the Parquet sinks.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:

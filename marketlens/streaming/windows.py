@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import windows as W
 from marketlens.operators.prices import canonical_pairs
-from marketlens.streaming.sinks import write_batch
+from marketlens.streaming.sinks import file_sink
 
 WATERMARK = "2 minutes"
 END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
@@ -59,13 +59,8 @@ def forecast_stream(ticks: DataFrame, watermark: str = WATERMARK, size: str = W.
 
 def start_windowed(result: DataFrame, table_dir: str, checkpoint: str, name: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Append closed windows to ``table_dir`` (one idempotent folder per micro-batch)."""
-    writer = (result.writeStream.queryName(name).outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, table_dir, batch_id)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Append closed windows to ``table_dir`` through the exactly-once file sink."""
+    return file_sink(result, table_dir, checkpoint, name, available_now)
 
 
 def article_marker(spark: SparkSession, with_seq: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ from marketlens.session import run_dir
 from marketlens.sources import messages as M
 from marketlens.streaming.app import run_app, table_counts
 from marketlens.streaming.ingest import accepted, run_ingest
-from marketlens.streaming.sinks import read_batches
+from marketlens.streaming.sinks import read_table_dir
 from support import assert_frames_match
 
 
@@ -57,7 +57,7 @@ def test_ingest_restart_adds_nothing_and_loses_nothing(spark, sf_dir):
         table = run_ingest(spark, src, "rawtrade", work)
     again = run_ingest(spark, src, "rawtrade", work)
     assert again == table
-    streamed = read_batches(spark, table).select("partition", "offset", "timestamp", "pair", "price",
+    streamed = read_table_dir(spark, table).select("partition", "offset", "timestamp", "pair", "price",
                                                  "volume", "side")
     batch = accepted(_records(spark, sf_dir), "rawtrade")
     assert_frames_match(streamed.toPandas(), batch.toPandas())
