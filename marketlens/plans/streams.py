@@ -153,22 +153,25 @@ def late_row_drops(spark: SparkSession, base_dir: str, chunks: int = 6) -> DataF
     """Rows the 2-minute watermark drops from the forecast and sentiment streams.
 
     Ticks and stored articles are replayed in arrival order in ``chunks``
-    micro-batches. Each reported row carries its batch, the watermark in
-    force, Spark's own count of rows it dropped in that batch, and the
-    state rows left after the input was closed.
+    micro-batches. Each row behind the watermark is reported with its batch,
+    the watermark in force, whether Spark's late-input rule drops it, Spark's
+    own drop count for the batch, and the state rows left after the input
+    was closed (only the end marker's rows remain when state was evicted).
     """
     from marketlens.streaming.late import late_rows
 
     work = run_dir(spark, "late-rows")
     ticks = spark.read.parquet(table_path(base_dir, "ticks")).select("seq", "timestamp", "pair", "last")
+    # The marker tick holds 6 sliding windows and 1 de-duplication key.
     tick_report = late_rows(spark, "forecast", ticks, SW.forecast_stream, SW.TICK_ROWS_SEQ,
-                            SW.tick_marker(spark), work, chunks)
+                            SW.tick_marker(spark), work, chunks, marker_state_rows=7)
     arts = spark.read.parquet(table_path(base_dir, "articles")).select(
         "seq", "timestamp", "cryptocurrencies_mentioned", "sentiment_score", "sentiment_label", "website")
 
     def sentiment(stream):
         return SW.sentiment_stream(stream.drop("seq"))
 
+    # The marker article holds one tumbling window.
     art_report = late_rows(spark, "sentiment", arts, sentiment, SW.ARTICLE_ROWS_SEQ,
-                           SW.article_marker(spark, with_seq=True), work, chunks)
+                           SW.article_marker(spark, with_seq=True), work, chunks, marker_state_rows=1)
     return tick_report.unionByName(art_report)

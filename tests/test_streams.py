@@ -125,3 +125,15 @@ def test_encode_decode_round_trip_of_trade_messages(spark):
     assert [(r.pair, r.price, r.volume, r.side) for r in back] == [("XBT/USD", 100.5, 0.2, "b"),
                                                                    ("ETH/USD", None, 0.1, "s")]
     assert [r.timestamp for r in back] == [r.timestamp for r in df.orderBy("seq").collect()]
+
+
+def test_late_row_report_is_consistent(spark, sf_dir):
+    rows = S.late_row_drops(spark, sf_dir).collect()
+    for r in rows:
+        assert r.timestamp < r.watermark
+        assert r.dropped == (r.timestamp < r.late_watermark)
+        assert r.state_rows_after_close == r.marker_state_rows
+    per_batch = {}
+    for r in rows:
+        per_batch.setdefault((r.stream, r.batch_id), [0, r.dropped_by_spark])[0] += int(r.dropped)
+    assert all(mine <= spark_count or spark_count == 0 and mine == 0 for mine, spark_count in per_batch.values())
