@@ -16,12 +16,16 @@ from marketlens.functions.timeutil import bucket_start, order_key
 
 
 def asof_latest(events: DataFrame, quotes: DataFrame, key: str = "pair", value: str = "last",
-                slice_width: str = "1 hour") -> DataFrame:
+                slice_width: str | float | None = None) -> DataFrame:
     """Add ``observed`` to each event: ``value`` of the key's latest quote by (timestamp, seq) at or before it.
 
     ``events`` need ``key, timestamp, seq`` (plus any columns, kept);
     ``quotes`` need ``key, timestamp, seq, value``. Both must be distinct.
     """
+    if slice_width is None:
+        from marketlens.operators.prices import slice_width_for
+
+        slice_width = slice_width_for(quotes, key)
     ev_cols = events.columns
     q = quotes.select(key, "timestamp", "seq", F.col(value).alias("_v"), F.lit(0).alias("_kind"))
     ev = events.select(key, "timestamp", "seq", F.lit(None).cast("double").alias("_v"),

@@ -59,14 +59,34 @@ def previous_value(df: DataFrame, key: str, order: list[str], slice_col: Column,
             .withColumn("previous", prev).drop("_slice", "_rk", "_seed"))
 
 
-def price_change(ticks: DataFrame, slice_width: str = "1 hour") -> DataFrame:
+# Rows the busiest (key, time slice) partition should hold at most.
+SLICE_TARGET_ROWS = 2_000_000
+
+
+def slice_width_for(df: DataFrame, key: str = "pair", target_rows: int = SLICE_TARGET_ROWS) -> float:
+    """Seconds per time slice so that the busiest key's slice holds about ``target_rows``.
+
+    One small aggregate (rows per key and day) finds the busiest key-day;
+    a day is used whole unless that holds more than ``target_rows``.
+    """
+    busiest = (df.groupBy(key, F.to_date("timestamp").alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).first()[0]) or 0
+    if busiest <= target_rows:
+        return 86400.0
+    return max(60.0, float(int(86400 * target_rows / busiest)))
+
+
+def price_change(ticks: DataFrame, slice_width: str | float | None = None) -> DataFrame:
     """Each tick's percent change against its pair's previous tick.
 
     Input: ``seq, pair, timestamp, last`` (pairs already canonical, rows may
     repeat). Ticks are ordered by ``(timestamp, seq)`` within a pair and cut
-    into slices of ``slice_width`` for the window (see :func:`previous_value`).
+    into time slices for the window (see :func:`previous_value`); by default
+    the slice width is sized from the data so the busiest slice stays small.
     """
     t = ticks.select("seq", "pair", "timestamp", "last")
+    if slice_width is None:
+        slice_width = slice_width_for(t)
     t = previous_value(t, "pair", ["timestamp", "seq"], bucket_start("timestamp", slice_width))
     change = percent_change(F.col("last"), F.col("previous"))
     return (t.select("seq", "pair", "timestamp", "last", change.alias("change"))
