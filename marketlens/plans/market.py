@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import asset_code_value, exchange_pair, standard_pair
-from marketlens.functions.timeutil import bucket_start, ts_lit, utc
+from marketlens.functions.timeutil import ts_lit, utc
 from marketlens.operators import candles as C
 from marketlens.operators import prices as P
 from marketlens.plans.ranking import rank_within_buckets

@@ -12,7 +12,6 @@ from marketlens.functions.text import (article_text, keyword_tags, lexicon_polar
 from marketlens.functions.timeutil import bucket_start, duration_seconds, ts_lit, utc
 from marketlens.operators import windows as W
 from marketlens.operators.validation import ARTICLE_RULES, validate
-from marketlens.plans.history import ARTICLE_COLUMNS
 from marketlens.sources.tables import read_distinct, read_table
 
 # Sketch precision of the approximate reach: 2^14 registers, about 0.8 %

@@ -18,7 +18,7 @@ from marketlens.sources.messages import encode_messages
 from marketlens.sources.tables import stream_source_path, table_path
 from marketlens.streaming import windows as SW
 from marketlens.streaming.ingest import INGESTS, run_ingest
-from marketlens.streaming.sinks import append_once, file_sink, read_table_dir
+from marketlens.streaming.sinks import append_once, file_sink, read_table_dir, run_available
 from marketlens.streaming.state import alert_rows, first_entries_stream, tick_changes
 
 # Fields of an alert message on the alert topic.
@@ -59,9 +59,7 @@ def _stream_of(spark: SparkSession, path: str, schema: str, max_files: int | Non
 
 
 def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_available(query)
 
 
 def tick_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,3 +173,16 @@ def late_row_drops(spark: SparkSession, base_dir: str, chunks: int = 6) -> DataF
     art_report = late_rows(spark, "sentiment", arts, sentiment, SW.ARTICLE_ROWS_SEQ,
                            SW.article_marker(spark, with_seq=True), work, chunks, marker_state_rows=1)
     return tick_report.unionByName(art_report)
+
+
+def failure_streaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Health-check samples streamed; the third failure in a row of each series, counted in state."""
+    from marketlens.streaming.state import failure_streaks_stream
+
+    work = run_dir(spark, "failure-streaks")
+    samples = _stream_of(spark, table_path(base_dir, "metric_samples"),
+                         "timestamp TIMESTAMP, name STRING, labels MAP<STRING,STRING>, value DOUBLE")
+    checks = samples.where(F.col("name").isin("up", "producer_up"))
+    table = f"{work}/failure_streaks"
+    _run(file_sink(failure_streaks_stream(checks), table, f"{work}/_checkpoint", "failure_streaks"))
+    return read_table_dir(spark, table).select("name", "labels_key", "timestamp")

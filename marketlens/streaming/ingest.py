@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.validation import ALERT_RULES, ARTICLE_RULES, TICKER_RULES, TRADE_RULES, reasons
 from marketlens.sources import messages as M
-from marketlens.streaming.sinks import split_writer
+from marketlens.streaming.sinks import run_available, split_writer
 
 INGESTS = {
     "rawticker": (M.decode_tickers, TICKER_RULES,
@@ -90,7 +90,5 @@ def run_ingest(spark: SparkSession, records_path: str, topic: str, work_dir: str
     table_dir = f"{work_dir}/{TABLES[topic]}"
     q = start_ingest(records, topic, table_dir, f"{work_dir}/{TABLES[topic]}_rejects",
                      f"{work_dir}/_checkpoints/{TABLES[topic]}")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    run_available(q)
     return table_dir

@@ -137,3 +137,10 @@ def test_late_row_report_is_consistent(spark, sf_dir):
     for r in rows:
         per_batch.setdefault((r.stream, r.batch_id), [0, r.dropped_by_spark])[0] += int(r.dropped)
     assert all(mine <= spark_count or spark_count == 0 and mine == 0 for mine, spark_count in per_batch.values())
+
+
+def test_failure_streak_stream_equals_batch(spark, sf_dir):
+    from marketlens.plans import metrics as Q
+
+    assert_frames_match(S.failure_streaks_job(spark, sf_dir).toPandas(),
+                        Q.failure_streaks(spark, sf_dir).toPandas())
