@@ -186,3 +186,17 @@ def failure_streaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"{work}/failure_streaks"
     _run(file_sink(failure_streaks_stream(checks), table, f"{work}/_checkpoint", "failure_streaks"))
     return read_table_dir(spark, table).select("name", "labels_key", "timestamp")
+
+
+def sustained_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metric samples streamed through the alert rules; each unbroken run fires once, state per series."""
+    from marketlens.plans.metrics import rules_frame
+    from marketlens.streaming.state import sustained_alerts_stream
+
+    work = run_dir(spark, "sustained-alerts")
+    samples = _stream_of(spark, table_path(base_dir, "metric_samples"),
+                         "timestamp TIMESTAMP, name STRING, labels MAP<STRING,STRING>, value DOUBLE")
+    table = f"{work}/metric_alerts"
+    _run(file_sink(sustained_alerts_stream(samples, rules_frame(spark)), table, f"{work}/_checkpoint",
+                   "sustained_alerts"))
+    return read_table_dir(spark, table).select("rule", "labels_key", "fired_at", "severity")

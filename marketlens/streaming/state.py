@@ -141,3 +141,51 @@ def alert_rows(changes: DataFrame) -> DataFrame:
         "seq", "pair", "timestamp", F.col("last").alias("last_price"),
         F.col("change").alias("change_percent"), F.lit(ALERT_THRESHOLD).alias("threshold"),
         F.when(F.col("change") > 0, "price_spike").otherwise("price_drop").alias("alert_type"))
+
+
+SUSTAINED_SCHEMA = "rule STRING, labels_key STRING, fired_at TIMESTAMP, severity STRING"
+SUSTAINED_STATE = "run_start TIMESTAMP, fired BOOLEAN, last_ts TIMESTAMP"
+
+
+def _sustained(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rule, labels = key
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("timestamp", kind="stable")
+    run_start, fired, last_ts = state.get if state.exists else (None, False, None)
+    out = []
+    severity = pdf["severity"].iloc[0]
+    for ts, ok, secs in zip(pdf["timestamp"], pdf["_ok"], pdf["for_seconds"]):
+        if last_ts is not None and ts <= last_ts:
+            continue
+        if ok:
+            if run_start is None:
+                run_start, fired = ts, False
+            if not fired and (ts - run_start).total_seconds() >= secs:
+                out.append(ts)
+                fired = True
+        else:
+            run_start, fired = None, False
+        last_ts = ts
+    if last_ts is not None:
+        state.update((run_start, bool(fired), last_ts))
+    if out:
+        yield pd.DataFrame({"rule": rule, "labels_key": labels, "fired_at": out, "severity": severity})
+
+
+def sustained_alerts_stream(metrics: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rule conditions held for their duration, per series, with the open run kept in state.
+
+    Samples must arrive in time order per series; a sample not newer than
+    the last one seen is skipped.
+    """
+    from marketlens.operators.joins import broadcast_if_small
+    from marketlens.operators.metrics import labels_key
+
+    r = broadcast_if_small(rules.withColumnRenamed("metric", "name"))
+    rows = metrics.join(r, "name").select(
+        "rule", labels_key("labels").alias("labels_key"), "timestamp", "severity", "for_seconds",
+        F.expr("""CASE op WHEN '==' THEN value = threshold WHEN '>' THEN value > threshold
+                  WHEN '<' THEN value < threshold WHEN '>=' THEN value >= threshold
+                  WHEN '<=' THEN value <= threshold WHEN '!=' THEN value != threshold ELSE false END""")
+        .alias("_ok"))
+    return rows.groupBy("rule", "labels_key").applyInPandasWithState(
+        _sustained, SUSTAINED_SCHEMA, SUSTAINED_STATE, "append", GroupStateTimeout.NoTimeout)

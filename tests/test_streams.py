@@ -144,3 +144,10 @@ def test_failure_streak_stream_equals_batch(spark, sf_dir):
 
     assert_frames_match(S.failure_streaks_job(spark, sf_dir).toPandas(),
                         Q.failure_streaks(spark, sf_dir).toPandas())
+
+
+def test_sustained_alert_stream_equals_batch(spark, sf_dir):
+    from marketlens.plans import metrics as Q
+
+    assert_frames_match(S.sustained_alert_stream(spark, sf_dir).toPandas(),
+                        Q.sustained_metric_alerts(spark, sf_dir).toPandas())
