@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timeutil import time_range
 from marketlens.plans.ranking import top_k
-from marketlens.sources.tables import distinct_rows
 
 
 def newest_first():
@@ -21,8 +20,25 @@ def newest_first():
 
 
 def newest(df: DataFrame, limit: int, cols: list[str] | None = None) -> DataFrame:
-    """The ``limit`` newest distinct rows with ``rank`` 1 = newest."""
-    ranked = top_k(distinct_rows(df, cols), newest_first(), limit)
+    """The ``limit`` newest distinct rows with ``rank`` 1 = newest.
+
+    Redelivered copies tie in the order, so the first ``limit`` distinct rows
+    of any prefix of the ordered table that holds at least ``limit`` distinct
+    rows are the answer. The prefix is taken with a distributed top-n over
+    the raw rows (no shuffle of the table), grown fourfold until it holds
+    enough distinct rows or the whole table.
+    """
+    rows = df.select(*cols) if cols else df
+    n = max(limit * 2, limit + 64)
+    while True:
+        prefix = rows.orderBy(*newest_first()).limit(n).persist()
+        taken = prefix.count()
+        candidates = prefix.distinct()
+        if taken < n or candidates.count() >= limit:
+            break
+        prefix.unpersist()
+        n *= 4
+    ranked = top_k(candidates, newest_first(), limit)
     return ranked.select("rank", *[c for c in ranked.columns if c != "rank"])
 
 
