@@ -169,3 +169,13 @@ def test_counter_reset_and_failure_streaks(spark):
 def test_dominant_label_ties_go_to_lowest(spark):
     df = spark.createDataFrame([("positive",), ("negative",), ("positive",), ("negative",)], "l string")
     assert df.agg(F.mode("l", deterministic=True)).first()[0] == "negative"
+
+
+def test_newest_skips_many_copies(spark):
+    from marketlens.operators.history import newest
+
+    rows = [(s, T0 + dt.timedelta(seconds=s), "XBT/USD", float(s)) for s in range(1, 6) for _ in range(200)]
+    df = spark.createDataFrame(rows, "seq long, timestamp timestamp, pair string, last double")
+    got = [(r.rank, r.seq) for r in newest(df, 3).orderBy("rank").collect()]
+    assert got == [(1, 5), (2, 4), (3, 3)]
+    assert [r.seq for r in newest(df, 10).orderBy("rank").collect()] == [5, 4, 3, 2, 1]
