@@ -41,22 +41,8 @@ FEED_COLUMNS = ["topic", "seq", "pos", "pair", "timestamp", "last", "bid", "ask"
                 "pct_change", "price", "volume", "side", "alert_type", "change"]
 
 
-def feed_messages(frames: DataFrame, threshold: float = ALERT_THRESHOLD,
-                  slice_seqs: int = 1_000_000) -> DataFrame:
-    """Ticker, trade and price-alert messages from raw frames, as the producer publishes them.
-
-    Frames go in ``seq`` order. A ticker's change is taken against the pair's
-    preceding ticker frame (a resent frame counts again); ticker frames whose
-    ``last`` does not parse give nothing. The per-pair order runs on
-    (pair, seq range) partitions of ``slice_seqs`` frames, seeded from the
-    previous range, so a busy pair is spread over many tasks.
-    """
-    classified = classify_frames(frames)
-    tick = ticker_frames(classified).where(F.col("last").isNotNull())
-    slice_col = F.floor(F.col("seq") / F.lit(slice_seqs))
-    tick = previous_value(tick, "pair", ["seq"], slice_col)
-    change = percent_change(F.col("last"), F.col("previous"))
-    tick = tick.withColumn("change", change)
+def feed_rows(tick: DataFrame, trades: DataFrame | None, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Ticker, alert and trade message rows from ticker rows with ``change`` and decoded trades."""
     null = F.lit(None)
     tickers = tick.select(
         F.lit("rawticker").alias("topic"), "seq", F.lit(0).alias("pos"), "pair", "timestamp",
@@ -71,12 +57,38 @@ def feed_messages(frames: DataFrame, threshold: float = ALERT_THRESHOLD,
         null.cast("string").alias("side"),
         F.when(F.col("change") > 0, "price_spike").otherwise("price_drop").alias("alert_type"),
         "change")
-    trades = trade_frames(classified).select(
+    out = tickers.unionByName(alerts)
+    if trades is not None:
+        out = out.unionByName(trade_rows(trades))
+    return out
+
+
+def trade_rows(trades: DataFrame) -> DataFrame:
+    null = F.lit(None)
+    return trades.select(
         F.lit("rawtrade").alias("topic"), "seq", "pos", "pair", "timestamp",
         *[null.cast("double").alias(c) for c in ["last", "bid", "ask", "volume_24h", "pct_change"]],
         "price", "volume", "side", null.cast("string").alias("alert_type"),
         null.cast("double").alias("change"))
-    return tickers.unionByName(alerts).unionByName(trades)
+
+
+def feed_messages(frames: DataFrame, threshold: float = ALERT_THRESHOLD,
+                  slice_seqs: int = 1_000_000) -> DataFrame:
+    """Ticker, trade and price-alert messages from raw frames, as the producer publishes them.
+
+    Frames go in ``seq`` order. A ticker's change is taken against the pair's
+    preceding ticker frame (a resent frame counts again); ticker frames whose
+    ``last`` does not parse give nothing. The per-pair order runs on
+    (pair, seq range) partitions of ``slice_seqs`` frames, seeded from the
+    previous range, so a busy pair is spread over many tasks.
+    """
+    classified = classify_frames(frames)
+    tick = ticker_frames(classified).where(F.col("last").isNotNull())
+    slice_col = F.floor(F.col("seq") / F.lit(slice_seqs))
+    tick = previous_value(tick, "pair", ["seq"], slice_col)
+    change = percent_change(F.col("last"), F.col("previous"))
+    tick = tick.withColumn("change", change)
+    return feed_rows(tick, trade_frames(classified), threshold)
 
 
 def encode_feed_messages(messages: DataFrame) -> DataFrame:
@@ -86,8 +98,8 @@ def encode_feed_messages(messages: DataFrame) -> DataFrame:
         "rawtrade": ["pair", "price", "volume", "timestamp", "side"],
         "rawalert": ["pair", "alert_type", "change", "timestamp"],
     }
-    parts = [encode_messages(messages.where(F.col("topic") == t), f)
-             .select(F.lit(t).alias("topic"), "key", "value") for t, f in fields.items()]
+    parts = [encode_messages(messages.where(F.col("topic") == t), f, carry=["seq", "pos"])
+             .select(F.lit(t).alias("topic"), "seq", "pos", "key", "value") for t, f in fields.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -200,3 +200,47 @@ def sustained_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     _run(file_sink(sustained_alerts_stream(samples, rules_frame(spark)), table, f"{work}/_checkpoint",
                    "sustained_alerts"))
     return read_table_dir(spark, table).select("rule", "labels_key", "fired_at", "severity")
+
+
+def exchange_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw exchange frames streamed into ticker, trade and alert messages on their topics.
+
+    Ticker changes keep the last price per pair in checkpointed state; every
+    message is published as JSON keyed by pair (NULL fields kept) to a topic
+    folder, each (topic, seq, pos) once. The ticker and trade queries run
+    together and write to folders of their own.
+    """
+    from marketlens.plans.exchange import FEED_COLUMNS, encode_feed_messages, feed_rows, trade_rows
+    from marketlens.sources.frames import classify_frames, ticker_frames, trade_frames
+    from marketlens.streaming.state import feed_ticker_changes
+
+    work = run_dir(spark, "exchange-feed")
+    frames = _stream_of(spark, table_path(base_dir, "market_frames"), schemas.MARKET_FRAMES)
+    classified = classify_frames(frames)
+    tickers = feed_ticker_changes(ticker_frames(classified).where(F.col("last").isNotNull()))
+    rows_dir, topic_dir = f"{work}/feed_rows", f"{work}/topics"
+
+    def publish(df, batch_id):
+        df = df.persist()
+        try:
+            rows = feed_rows(df, None)
+            append_once(rows, [(f"{rows_dir}/source=tickers", rows),
+                               (f"{topic_dir}/source=tickers", encode_feed_messages(rows))],
+                        ["topic", "seq", "pos"], "seq")
+        finally:
+            df.unpersist()
+
+    def publish_trades(df, batch_id):
+        rows = trade_rows(df)
+        append_once(rows, [(f"{rows_dir}/source=trades", rows),
+                           (f"{topic_dir}/source=trades", encode_feed_messages(rows))],
+                    ["topic", "seq", "pos"], "seq")
+
+    q1 = (tickers.writeStream.queryName("feed_tickers").option("checkpointLocation", f"{work}/_ck_tickers")
+          .foreachBatch(publish).trigger(availableNow=True).start())
+    q2 = (trade_frames(classified).writeStream.queryName("feed_trades")
+          .option("checkpointLocation", f"{work}/_ck_trades")
+          .foreachBatch(publish_trades).trigger(availableNow=True).start())
+    _run(q1)
+    _run(q2)
+    return read_table_dir(spark, rows_dir).select(*FEED_COLUMNS)

@@ -189,3 +189,37 @@ def sustained_alerts_stream(metrics: DataFrame, rules: DataFrame) -> DataFrame:
         .alias("_ok"))
     return rows.groupBy("rule", "labels_key").applyInPandasWithState(
         _sustained, SUSTAINED_SCHEMA, SUSTAINED_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+FEED_TICKER_SCHEMA = ("seq LONG, pair STRING, timestamp TIMESTAMP, last DOUBLE, bid DOUBLE, ask DOUBLE, "
+                      "volume_24h DOUBLE, change DOUBLE")
+FEED_STATE_SCHEMA = "last_seq LONG, last_price DOUBLE"
+
+
+def _feed_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (pair,) = key
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    last_seq, last_price = state.get if state.exists else (None, None)
+    keep, changes = [], []
+    for i, (seq, price) in enumerate(zip(pdf["seq"], pdf["last"])):
+        if last_seq is not None and seq <= last_seq:
+            continue  # a frame seen before
+        changes.append(None if last_price in (None, 0) else (price - last_price) / last_price * 100)
+        keep.append(i)
+        last_seq, last_price = int(seq), float(price)
+    if last_seq is not None:
+        state.update((last_seq, last_price))
+    if keep:
+        out = pdf.iloc[keep][["seq", "pair", "timestamp", "last", "bid", "ask", "volume_24h"]].copy()
+        out["change"] = pd.Series(changes, index=out.index, dtype="float64")
+        yield out
+
+
+def feed_ticker_changes(tickers: DataFrame) -> DataFrame:
+    """Ticker frames with their change against the pair's preceding ticker frame (by ``seq``).
+
+    The pair's last price is kept in checkpointed state, so a restart
+    continues where it stopped.
+    """
+    return tickers.groupBy("pair").applyInPandasWithState(
+        _feed_changes, FEED_TICKER_SCHEMA, FEED_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

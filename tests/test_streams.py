@@ -151,3 +151,10 @@ def test_sustained_alert_stream_equals_batch(spark, sf_dir):
 
     assert_frames_match(S.sustained_alert_stream(spark, sf_dir).toPandas(),
                         Q.sustained_metric_alerts(spark, sf_dir).toPandas())
+
+
+def test_exchange_feed_stream_equals_batch(spark, sf_dir):
+    from marketlens.plans import exchange as X
+
+    assert_frames_match(S.exchange_feed_stream(spark, sf_dir).toPandas(),
+                        X.exchange_feed_job(spark, sf_dir).toPandas())
