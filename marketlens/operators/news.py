@@ -37,7 +37,12 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 
 def article_messages(entries: DataFrame, pages: DataFrame) -> DataFrame:
-    """Article messages from first-seen feed entries and their fetched pages.
+    """Article messages from the first sightings of feed entries and their fetched pages."""
+    return enrich_entries(first_sightings(entries), pages)
+
+
+def enrich_entries(firsts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Article messages from first-seen feed entries (a table or a stream) and fetched pages.
 
     ``id`` is the link, or the scrape time in epoch seconds when there is
     none; ``content`` is ``{text: ...}`` when the page gave text; tags and
@@ -45,7 +50,7 @@ def article_messages(entries: DataFrame, pages: DataFrame) -> DataFrame:
     """
     page_text = latest_pages(pages).select(
         F.col("url").alias("link"), extract_content(F.col("html")).alias("content_text"))
-    e = first_sightings(entries).join(page_text, "link", "left")
+    e = firsts.join(page_text, "link", "left")
     summary = clean_summary(F.col("summary"))
     e = e.withColumn("summary_text", summary)
     text = article_text(F.col("title"), F.col("summary_text"))

@@ -244,3 +244,24 @@ def exchange_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     _run(q1)
     _run(q2)
     return read_table_dir(spark, rows_dir).select(*FEED_COLUMNS)
+
+
+def news_scrape_stream(spark: SparkSession, base_dir: str, horizon: str = "7 days") -> DataFrame:
+    """Fetched feeds streamed into article messages: first sightings (kept in state), cleaned,
+    joined with the fetched pages, tagged and scored, and published on the article topic."""
+    from marketlens.operators.news import encode_articles, enrich_entries
+
+    work = run_dir(spark, "news-scrape")
+    fetches = _stream_of(spark, table_path(base_dir, "feed_fetches"), schemas.FEED_FETCHES)
+    pages = spark.read.parquet(table_path(base_dir, "web_pages"))
+    messages = enrich_entries(first_entries_stream(feed_entries(fetches), horizon), pages)
+    table, topic = f"{work}/articles", f"{work}/rawarticle"
+    _run(file_sink(messages, table, f"{work}/_ck_articles", "news_articles"))
+    _run(file_sink(encode_articles(read_table_stream(spark, table)), topic, f"{work}/_ck_topic",
+                   "news_topic"))
+    return read_table_dir(spark, table)
+
+
+def read_table_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A folder written by a file sink, read again as a stream (its schema from the files)."""
+    return spark.readStream.schema(spark.read.parquet(table_dir).schema).parquet(table_dir)

@@ -158,3 +158,9 @@ def test_exchange_feed_stream_equals_batch(spark, sf_dir):
 
     assert_frames_match(S.exchange_feed_stream(spark, sf_dir).toPandas(),
                         X.exchange_feed_job(spark, sf_dir).toPandas())
+
+
+def test_news_scrape_stream_equals_batch(spark, sf_dir):
+    streamed = S.news_scrape_stream(spark, sf_dir).drop("content", "sentiment")
+    batch = FD.news_scrape_job(spark, sf_dir).drop("content", "sentiment")
+    assert_frames_match(streamed.toPandas(), batch.toPandas())
