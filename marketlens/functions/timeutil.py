@@ -75,19 +75,34 @@ def time_range(df, period: str | None = None, start=None, end=None, *,
 
 
 def bucket_start(ts: str | Column, width: str | float) -> Column:
-    """Start of the epoch-aligned bucket of the given width holding ``ts``."""
+    """Start of the epoch-aligned bucket of the given width holding ``ts``.
+
+    Computed on epoch microseconds, so hours and days are UTC ones whatever
+    the session's time zone.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    seconds = duration_seconds(width)
-    if seconds == 3600:
-        return F.date_trunc("hour", ts)
-    if seconds == 60:
-        return F.date_trunc("minute", ts)
-    if seconds == 86400:
-        return F.date_trunc("day", ts)
-    micros = int(round(seconds * 1_000_000))
+    micros = int(round(duration_seconds(width) * 1_000_000))
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros)).cast("long") * F.lit(micros))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_key(ts: str | Column) -> Column:
+    """Hours since the epoch (UTC), a compact partition key for hourly buckets."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
+
+
+def utc_iso(ts: str | Column) -> Column:
+    """ISO 8601 UTC text with microseconds and ``Z``, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def order_key(ts: str | Column, seq: str | Column) -> Column:
     """One sortable number for the order (timestamp, seq).
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.timeutil import time_range
+from marketlens.functions.timeutil import time_range, utc_iso
 from marketlens.plans.ranking import top_k
 
 
@@ -58,7 +58,7 @@ def export_envelope(ranked: DataFrame, key: str, fields: list[str]) -> DataFrame
     as ISO 8601 UTC text with microseconds and ``Z``, NULL fields kept. The
     input is a limited result, so one group holds at most ``limit`` rows.
     """
-    iso = F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    iso = utc_iso("timestamp")
     row = F.struct(*[(iso if f == "timestamp" else F.col(f)).alias(f) for f in fields])
     packed = (ranked.select(F.struct(F.col("rank"), row.alias("r")).alias("item"))
               .agg(F.count(F.lit(1)).alias("count"),

@@ -1,7 +1,7 @@
 """Table maintenance: hourly rollups with bounded refresh, retention and time-series layout.
 
 Stored tables here are append-only Parquet folders partitioned by time: a
-rollup by ``bucket_hour`` (``yyyyMMddHH``), a laid-out base table by
+rollup by ``bucket_hour`` (hours since the epoch), a laid-out base table by
 ``date``. Every write adds files tagged with a ``_version``; a reader keeps,
 per partition, only the rows of its latest version, and a version holding
 just a ``_tombstone`` row marks the partition empty. Refresh and retention
@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import exchange_pair
-from marketlens.functions.timeutil import duration_seconds, ts_lit, utc
+from marketlens.functions.timeutil import duration_seconds, ts_lit, utc, utc_date, utc_hour_key
 from marketlens.operators.joins import broadcast_if_small
 
 BUCKET_PARTITION = "bucket_hour"
@@ -39,7 +39,7 @@ def _tag(df: DataFrame, version: int, tombstone: bool = False) -> DataFrame:
 def _tombstones(spark: SparkSession, schema, part_col: str, values: list, version: int) -> DataFrame:
     """One marker row per emptied partition value, all data columns NULL."""
     cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != part_col]
-    keys = spark.createDataFrame([(v,) for v in values], f"{part_col} string")
+    keys = spark.createDataFrame([(str(v),) for v in values], f"{part_col} string")
     return _tag(keys.select(*cols, part_col), version, tombstone=True)
 
 
@@ -54,7 +54,7 @@ def read_versioned(spark: SparkSession, path: str, part_col: str) -> DataFrame:
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
     """Append a materialized rollup (with a ``bucket`` column) as a new version, by hour."""
-    (_tag(rollup.withColumn(BUCKET_PARTITION, F.date_format("bucket", "yyyyMMddHH")), new_version())
+    (_tag(rollup.withColumn(BUCKET_PARTITION, utc_hour_key("bucket")), new_version())
      .repartition(BUCKET_PARTITION)
      .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
 
@@ -79,19 +79,20 @@ def refresh_rollup(spark: SparkSession, base: DataFrame, path: str, aggregate: C
     rows = base.where((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
     stored = spark.read.parquet(path)
     data_cols = [c for c in stored.columns if c not in (BUCKET_PARTITION, VERSION, TOMBSTONE)]
-    fresh = (aggregate(rows).withColumn(BUCKET_PARTITION, F.date_format("bucket", "yyyyMMddHH"))
+    fresh = (aggregate(rows).withColumn(BUCKET_PARTITION, utc_hour_key("bucket"))
              .select(*data_cols, BUCKET_PARTITION))
     hours = []
     hour = lo.replace(minute=0, second=0, microsecond=0)
     if hour < lo:
         hour += timedelta(hours=1)
     while hour < hi:
-        hours.append(hour.strftime("%Y%m%d%H"))
+        hours.append(int(hour.timestamp()) // 3600)
         hour += timedelta(hours=1)
     # The range spans (start - end) hours, so this list is small.
-    present = {r[0] for r in fresh.select(BUCKET_PARTITION).distinct().collect()}
+    present = {int(r[0]) for r in fresh.select(BUCKET_PARTITION).distinct().collect()}
     marks = _tombstones(spark, stored.select(*data_cols, BUCKET_PARTITION).schema, BUCKET_PARTITION,
-                        [h for h in hours if h not in present], version)
+                        [h for h in hours if h not in present], version) \
+        .withColumn(BUCKET_PARTITION, F.col(BUCKET_PARTITION).cast("long"))
     (_tag(fresh, version).unionByName(marks)
      .repartition(BUCKET_PARTITION)
      .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
@@ -105,7 +106,7 @@ def write_timeseries(df: DataFrame, path: str, key: str = "pair") -> None:
     statistics on the key and time selective, so key lookups read little.
     Read it back with ``read_timeseries``.
     """
-    (_tag(df.withColumn("date", F.to_date("timestamp")), new_version())
+    (_tag(df.withColumn("date", utc_date("timestamp")), new_version())
      .withColumn("_key", exchange_pair(key) if key == "pair" else F.upper(F.col(key)))
      .repartition("date")
      .sortWithinPartitions("date", "_key", "timestamp", "seq")
@@ -125,7 +126,7 @@ def apply_retention(spark: SparkSession, path: str, now, keep: str = "90 days")
     touched. Returns the rows kept and removed (repeated rows counted).
     """
     cutoff = utc(now) - timedelta(seconds=duration_seconds(keep))
-    cut_date = cutoff.date()
+    cut_date = cutoff.astimezone(timezone.utc).date()
     table = read_timeseries(spark, path)
     expired = table.where(F.col("timestamp") < ts_lit(cutoff))
     removed = expired.count()

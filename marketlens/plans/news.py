@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import (article_text, keyword_tags, lexicon_polarity,
                                        sentiment_label)
-from marketlens.functions.timeutil import bucket_start, duration_seconds, ts_lit, utc
+from marketlens.functions.timeutil import bucket_start, duration_seconds, ts_lit, utc, utc_date
 from marketlens.operators import windows as W
 from marketlens.operators.validation import ARTICLE_RULES, validate
 from marketlens.sources.tables import read_distinct, read_table
@@ -61,7 +61,7 @@ def approx_keyword_reach(spark: SparkSession, base_dir: str, lg_k: int = REACH_L
     ``hll_union_agg``; for small groups the sketch counts exactly.
     """
     rows = read_table(spark, base_dir, "articles")
-    tagged = rows.select(F.to_date("timestamp").alias("day"), "article_id",
+    tagged = rows.select(utc_date("timestamp").alias("day"), "article_id",
                          F.explode(keyword_tags(article_text())).alias("keyword"))
     return (tagged.groupBy("day", "keyword")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("article_id", lg_k)).cast("double")

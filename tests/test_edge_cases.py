@@ -179,3 +179,22 @@ def test_newest_skips_many_copies(spark):
     got = [(r.rank, r.seq) for r in newest(df, 3).orderBy("rank").collect()]
     assert got == [(1, 5), (2, 4), (3, 3)]
     assert [r.seq for r in newest(df, 10).orderBy("rank").collect()] == [5, 4, 3, 2, 1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
+    from marketlens.plans import history as H
+    from marketlens.plans import market as MK
+    from marketlens.plans import news as N
+
+    def run():
+        return (sorted(MK.hourly_candles(spark, sf_dir).select("bucket", "pair", "open").collect()),
+                sorted(N.approx_keyword_reach(spark, sf_dir).collect()),
+                H.history_export(spark, sf_dir).first().body)
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
