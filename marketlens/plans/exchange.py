@@ -107,3 +107,31 @@ def exchange_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw exchange frames turned into ticker, trade and price-alert messages."""
     return feed_messages(read_table(spark, base_dir, "market_frames")).select(*FEED_COLUMNS)
 
+
+
+_DATA_FRAMES_SQL = """
+WITH p AS (SELECT seq, received_at, try_cast(value AS JSON) AS j FROM market_frames),
+f AS (SELECT seq, received_at, j, j->>(json_array_length(j) - 2)::INTEGER AS kind,
+             j->>(json_array_length(j) - 1)::INTEGER AS pair
+      FROM p WHERE json_type(j) = 'ARRAY' AND json_array_length(j) >= 4)
+"""
+
+TICKER_FRAME_DECODE_SQL = _DATA_FRAMES_SQL + """
+SELECT seq, pair, received_at AS timestamp,
+       TRY_CAST(json_extract_string(j, '$[1].c[0]') AS DOUBLE) AS last,
+       TRY_CAST(json_extract_string(j, '$[1].b[0]') AS DOUBLE) AS bid,
+       TRY_CAST(json_extract_string(j, '$[1].a[0]') AS DOUBLE) AS ask,
+       TRY_CAST(json_extract_string(j, '$[1].v[1]') AS DOUBLE) AS volume_24h
+FROM f WHERE kind = 'ticker'
+"""
+
+TRADE_FRAME_DECODE_SQL = _DATA_FRAMES_SQL + """
+, t AS (SELECT seq, pair, j, unnest(range(json_array_length(j->1)::BIGINT)) AS pos FROM f WHERE kind = 'trade')
+SELECT seq, CAST(pos AS INTEGER) AS pos, pair,
+       make_timestamp(CAST(round(TRY_CAST(json_extract_string(j, '$[1][' || pos || '][2]') AS DECIMAL(38,9))
+                                 * 1000000) AS BIGINT)) AS timestamp,
+       TRY_CAST(json_extract_string(j, '$[1][' || pos || '][0]') AS DOUBLE) AS price,
+       TRY_CAST(json_extract_string(j, '$[1][' || pos || '][1]') AS DOUBLE) AS volume,
+       json_extract_string(j, '$[1][' || pos || '][3]') AS side
+FROM t
+"""

@@ -65,3 +65,9 @@ ALERT_CHANNEL_ROUTING_SQL = _ROUTE_BASE + """
 SELECT topic, "partition", "offset", 0 AS pos, 'alert_all' AS channel, j->>'pair' AS symbol
 FROM o WHERE topic = 'rawalert' AND j->>'pair' IS NOT NULL
 """
+
+LIVE_ROUTING_JOB_SQL = f"""
+SELECT * FROM ({MARKET_CHANNEL_ROUTING_SQL})
+UNION ALL SELECT * FROM ({SENTIMENT_CHANNEL_ROUTING_SQL})
+UNION ALL SELECT * FROM ({ALERT_CHANNEL_ROUTING_SQL})
+"""

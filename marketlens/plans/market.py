@@ -83,6 +83,14 @@ def pair_spelling(spark: SparkSession, base_dir: str) -> DataFrame:
                         standard_pair("pair").alias("standard_pair"))
 
 
+PAIR_SPELLING_SQL = f"""
+SELECT pair, {EXCHANGE_PAIR_SQL} AS exchange_pair,
+       array_to_string(list_transform(string_split({EXCHANGE_PAIR_SQL}, '/'),
+         lambda t: CASE WHEN t = 'XBT' THEN 'BTC' ELSE t END), '/') AS standard_pair
+FROM (SELECT DISTINCT pair FROM trades)
+"""
+
+
 def spread_liquidity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bid-ask spread of each tick as a share of the mid price, graded by liquidity."""
     return P.spread_liquidity(read_distinct(spark, base_dir, "ticks", ["seq", "bid", "ask"]))

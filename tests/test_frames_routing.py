@@ -8,6 +8,9 @@ from support import check_against_sql
 
 CASES = [
     (X.frame_classify, X.FRAME_CLASSIFY_SQL),
+    (X.ticker_frame_decode, X.TICKER_FRAME_DECODE_SQL),
+    (X.trade_frame_decode, X.TRADE_FRAME_DECODE_SQL),
+    (L.live_routing_job, L.LIVE_ROUTING_JOB_SQL),
     (L.market_channel_routing, L.MARKET_CHANNEL_ROUTING_SQL),
     (L.sentiment_channel_routing, L.SENTIMENT_CHANNEL_ROUTING_SQL),
     (L.alert_channel_routing, L.ALERT_CHANNEL_ROUTING_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (M.tick_rate_minutely, M.TICK_RATE_MINUTELY_SQL),
     (M.flexible_candles, M.FLEXIBLE_CANDLES_SQL),
     (M.active_pair_filter, M.ACTIVE_PAIR_FILTER_SQL),
+    (M.pair_spelling, M.PAIR_SPELLING_SQL),
 ]
 
 
