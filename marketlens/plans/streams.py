@@ -265,3 +265,43 @@ def news_scrape_stream(spark: SparkSession, base_dir: str, horizon: str = "7 day
 def read_table_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """A folder written by a file sink, read again as a stream (its schema from the files)."""
     return spark.readStream.schema(spark.read.parquet(table_dir).schema).parquet(table_dir)
+
+
+def _ingest_sql(topic: str, fields: str, reject: str) -> str:
+    return f"""
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM topic_records WHERE topic = '{topic}'),
+o AS (SELECT "partition", "offset", try_cast(value AS JSON) AS j FROM r
+      WHERE json_type(try_cast(value AS JSON)) = 'OBJECT'),
+d AS (SELECT "partition", "offset", {fields} FROM o)
+SELECT * FROM d WHERE NOT ({reject})
+"""
+
+
+_TS = ("make_timestamp(CAST(round(TRY_CAST(j->>'timestamp' AS DECIMAL(38,9)) * 1000000) AS BIGINT))"
+       "::TIMESTAMPTZ")
+
+TICKER_INGEST_JOB_SQL = _ingest_sql(
+    "rawticker",
+    f"{_TS} AS timestamp, j->>'pair' AS pair, TRY_CAST(j->>'last' AS DOUBLE) AS last, "
+    "TRY_CAST(j->>'bid' AS DOUBLE) AS bid, TRY_CAST(j->>'ask' AS DOUBLE) AS ask, "
+    "TRY_CAST(j->>'volume_24h' AS DOUBLE) AS volume_24h",
+    "pair IS NULL OR length(pair) > 20 OR last IS NULL OR timestamp IS NULL")
+
+TRADE_INGEST_JOB_SQL = _ingest_sql(
+    "rawtrade",
+    f"{_TS} AS timestamp, j->>'pair' AS pair, TRY_CAST(j->>'price' AS DOUBLE) AS price, "
+    "TRY_CAST(j->>'volume' AS DOUBLE) AS volume, j->>'side' AS side",
+    "pair IS NULL OR price IS NULL OR volume IS NULL OR timestamp IS NULL OR side IS NULL "
+    "OR length(pair) > 20 OR length(side) > 1")
+
+ALERT_INGEST_JOB_SQL = _ingest_sql(
+    "rawalert",
+    "make_timestamp(CAST(round(TRY_CAST(j->>'timestamp' AS DECIMAL(38,9)) "
+    "/ CASE WHEN json_exists(j, '$.change') THEN 1000 ELSE 1 END * 1000000) AS BIGINT))::TIMESTAMPTZ AS timestamp, "
+    "j->>'pair' AS pair, TRY_CAST(j->>'last' AS DOUBLE) AS last_price, "
+    "TRY_CAST(CASE WHEN json_exists(j, '$.change') THEN j->>'change' ELSE j->>'value' END AS DOUBLE) "
+    "AS change_percent, TRY_CAST(j->>'threshold' AS DOUBLE) AS threshold, "
+    "CASE WHEN TRY_CAST(CASE WHEN json_exists(j, '$.change') THEN j->>'change' ELSE j->>'value' END AS DOUBLE) > 0 "
+    "THEN 'PRICE_UP' ELSE 'PRICE_DOWN' END AS alert_type",
+    "pair IS NULL OR last_price IS NULL OR change_percent IS NULL OR threshold IS NULL OR timestamp IS NULL "
+    "OR length(pair) > 20")

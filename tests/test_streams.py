@@ -164,3 +164,12 @@ def test_news_scrape_stream_equals_batch(spark, sf_dir):
     streamed = S.news_scrape_stream(spark, sf_dir).drop("content", "sentiment")
     batch = FD.news_scrape_job(spark, sf_dir).drop("content", "sentiment")
     assert_frames_match(streamed.toPandas(), batch.toPandas())
+
+
+@pytest.mark.parametrize("job,sql", [(S.ticker_ingest_job, S.TICKER_INGEST_JOB_SQL),
+                                     (S.trade_ingest_job, S.TRADE_INGEST_JOB_SQL),
+                                     (S.alert_ingest_job, S.ALERT_INGEST_JOB_SQL)])
+def test_ingest_jobs_match_sql(spark, sf_dir, con, job, sql):
+    from support import check_against_sql
+
+    check_against_sql(job(spark, sf_dir), con, sql)
