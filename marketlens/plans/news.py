@@ -197,3 +197,11 @@ SELECT window_end::TIMESTAMPTZ AS window_end, pair,
        min(last) AS min_price, max(last) AS max_price
 FROM w GROUP BY 1, 2
 """
+
+FORECAST_WINDOWS_SQL = f"""
+WITH w AS ({PRICE_SLIDING_WINDOWS_SQL})
+SELECT window_end AS timestamp, crypto_symbol, pair, avg_price AS predicted_price, avg_price AS actual_price,
+       'moving_average' AS model_name, avg_price - price_stddev AS confidence_interval_low,
+       avg_price + price_stddev AS confidence_interval_high
+FROM w
+"""

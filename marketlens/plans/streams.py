@@ -305,3 +305,26 @@ ALERT_INGEST_JOB_SQL = _ingest_sql(
     "THEN 'PRICE_UP' ELSE 'PRICE_DOWN' END AS alert_type",
     "pair IS NULL OR last_price IS NULL OR change_percent IS NULL OR threshold IS NULL OR timestamp IS NULL "
     "OR length(pair) > 20")
+
+ARTICLE_INGEST_JOB_SQL = _ingest_sql(
+    "rawarticle",
+    "make_timestamp(CAST(round(TRY_CAST(j->>'scraped_at' AS DECIMAL(38,9)) * 1000000) AS BIGINT))::TIMESTAMPTZ "
+    "AS timestamp, j->>'id' AS article_id, j->>'title' AS title, j->>'url' AS url, j->>'website' AS website, "
+    "coalesce(j->>'summary', j->'content'->>'text') AS summary, "
+    "CAST(j->'cryptocurrencies_mentioned' AS VARCHAR[]) AS cryptocurrencies_mentioned, "
+    "TRY_CAST(j->'sentiment'->>'score' AS DOUBLE) AS sentiment_score, "
+    "j->'sentiment'->>'label' AS sentiment_label",
+    "article_id IS NULL OR title IS NULL OR url IS NULL OR coalesce(length(article_id) > 255, false) "
+    "OR coalesce(length(website) > 100, false) OR coalesce(length(sentiment_label) > 20, false)")
+
+SENTIMENT_WINDOW_JOB_SQL = f"""
+WITH a AS ({ARTICLE_INGEST_JOB_SQL}),
+m AS (SELECT timestamp, unnest(cryptocurrencies_mentioned) AS crypto_symbol, sentiment_score FROM a
+      WHERE sentiment_score IS NOT NULL),
+g AS (SELECT time_bucket(INTERVAL 3 MINUTE, timestamp::TIMESTAMP)::TIMESTAMPTZ + INTERVAL 3 MINUTE AS timestamp,
+             crypto_symbol, avg(sentiment_score) AS s FROM m GROUP BY 1, 2)
+SELECT timestamp, crypto_symbol, s AS sentiment_score,
+       CASE WHEN s > 0.6 THEN 'positive' WHEN s < 0.4 THEN 'negative' ELSE 'neutral' END AS sentiment_label,
+       'aggregated_articles' AS source, s AS confidence
+FROM g
+"""

@@ -166,10 +166,19 @@ def test_news_scrape_stream_equals_batch(spark, sf_dir):
     assert_frames_match(streamed.toPandas(), batch.toPandas())
 
 
-@pytest.mark.parametrize("job,sql", [(S.ticker_ingest_job, S.TICKER_INGEST_JOB_SQL),
+@pytest.mark.parametrize("job,sql", [(S.article_ingest_job, S.ARTICLE_INGEST_JOB_SQL),
+                                     (S.sentiment_window_job, S.SENTIMENT_WINDOW_JOB_SQL),
+                                     (S.ticker_ingest_job, S.TICKER_INGEST_JOB_SQL),
                                      (S.trade_ingest_job, S.TRADE_INGEST_JOB_SQL),
                                      (S.alert_ingest_job, S.ALERT_INGEST_JOB_SQL)])
 def test_ingest_jobs_match_sql(spark, sf_dir, con, job, sql):
     from support import check_against_sql
 
-    check_against_sql(job(spark, sf_dir), con, sql)
+    check_against_sql(job(spark, sf_dir), con, sql, rel=1e-7, abs_tol=1e-7)
+
+
+def test_forecast_window_job_matches_sql(spark, sf_dir, con):
+    from marketlens.plans import news as N
+    from support import check_against_sql
+
+    check_against_sql(S.forecast_window_job(spark, sf_dir), con, N.FORECAST_WINDOWS_SQL, rel=1e-7, abs_tol=1e-7)
