@@ -135,3 +135,32 @@ SELECT seq, CAST(pos AS INTEGER) AS pos, pair,
        json_extract_string(j, '$[1][' || pos || '][3]') AS side
 FROM t
 """
+
+EXCHANGE_FEED_JOB_SQL = _DATA_FRAMES_SQL + """
+, tk AS (SELECT seq, pair, received_at AS timestamp,
+                TRY_CAST(json_extract_string(j, '$[1].c[0]') AS DOUBLE) AS last,
+                TRY_CAST(json_extract_string(j, '$[1].b[0]') AS DOUBLE) AS bid,
+                TRY_CAST(json_extract_string(j, '$[1].a[0]') AS DOUBLE) AS ask,
+                TRY_CAST(json_extract_string(j, '$[1].v[1]') AS DOUBLE) AS volume_24h
+         FROM f WHERE kind = 'ticker'),
+ch AS (SELECT *, CASE WHEN prev = 0 THEN NULL ELSE (last - prev) / prev * 100 END AS change
+       FROM (SELECT *, lag(last) OVER (PARTITION BY pair ORDER BY seq) AS prev FROM tk WHERE last IS NOT NULL)),
+tr AS (SELECT seq, pair, j, unnest(range(json_array_length(j->1)::BIGINT)) AS pos FROM f WHERE kind = 'trade')
+SELECT 'rawticker' AS topic, seq, 0 AS pos, pair, timestamp, last, bid, ask, volume_24h,
+       round(change, 2) AS pct_change, NULL::DOUBLE AS price, NULL::DOUBLE AS volume, NULL AS side,
+       NULL AS alert_type, NULL::DOUBLE AS change
+FROM ch
+UNION ALL
+SELECT 'rawalert', seq, 0, pair, timestamp, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN change > 0 THEN 'price_spike' ELSE 'price_drop' END, change
+FROM ch WHERE abs(change) >= 0.5
+UNION ALL
+SELECT 'rawtrade', seq, CAST(pos AS INTEGER), pair,
+       make_timestamp(CAST(round(TRY_CAST(json_extract_string(j, '$[1][' || pos || '][2]') AS DECIMAL(38,9))
+                                 * 1000000) AS BIGINT))::TIMESTAMPTZ,
+       NULL, NULL, NULL, NULL, NULL,
+       TRY_CAST(json_extract_string(j, '$[1][' || pos || '][0]') AS DOUBLE),
+       TRY_CAST(json_extract_string(j, '$[1][' || pos || '][1]') AS DOUBLE),
+       json_extract_string(j, '$[1][' || pos || '][3]'), NULL, NULL
+FROM tr
+"""

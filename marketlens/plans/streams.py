@@ -328,3 +328,28 @@ SELECT timestamp, crypto_symbol, s AS sentiment_score,
        'aggregated_articles' AS source, s AS confidence
 FROM g
 """
+
+TICK_CHANGE_STREAM_SQL = """
+WITH t AS (SELECT DISTINCT ON (seq) seq, array_to_string(list_transform(string_split(upper(trim(pair)), '/'),
+             lambda x: CASE WHEN x = 'BTC' THEN 'XBT' ELSE x END), '/') AS pair, timestamp, last FROM ticks),
+l AS (SELECT *, lag(last) OVER (PARTITION BY pair ORDER BY seq) AS prev FROM t),
+c AS (SELECT seq, pair, timestamp, last, CASE WHEN prev = 0 THEN NULL ELSE (last - prev) / prev * 100 END AS change
+      FROM l)
+SELECT seq, pair, timestamp, last, change, coalesce(abs(change) >= 0.5, false) AS is_alert FROM c
+"""
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+
+
+def _stream_app_sql() -> str:
+    from marketlens.plans.news import FORECAST_WINDOWS_SQL
+
+    parts = [("ticker_data", TICKER_INGEST_JOB_SQL), ("trade_data", TRADE_INGEST_JOB_SQL),
+             ("article_data", ARTICLE_INGEST_JOB_SQL), ("alert_data", ALERT_INGEST_JOB_SQL),
+             ("sentiment_data", SENTIMENT_WINDOW_JOB_SQL), ("prediction_data", FORECAST_WINDOWS_SQL)]
+    return "\nUNION ALL\n".join(_count_sql(n, s) for n, s in parts)
+
+
+STREAM_APP_RUN_SQL = _stream_app_sql()

@@ -11,6 +11,7 @@ CASES = [
     (X.ticker_frame_decode, X.TICKER_FRAME_DECODE_SQL),
     (X.trade_frame_decode, X.TRADE_FRAME_DECODE_SQL),
     (L.live_routing_job, L.LIVE_ROUTING_JOB_SQL),
+    (X.exchange_feed_job, X.EXCHANGE_FEED_JOB_SQL),
     (L.market_channel_routing, L.MARKET_CHANNEL_ROUTING_SQL),
     (L.sentiment_channel_routing, L.SENTIMENT_CHANNEL_ROUTING_SQL),
     (L.alert_channel_routing, L.ALERT_CHANNEL_ROUTING_SQL),

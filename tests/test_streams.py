@@ -182,3 +182,11 @@ def test_forecast_window_job_matches_sql(spark, sf_dir, con):
     from support import check_against_sql
 
     check_against_sql(S.forecast_window_job(spark, sf_dir), con, N.FORECAST_WINDOWS_SQL, rel=1e-7, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("job,sql", [(S.tick_change_stream, S.TICK_CHANGE_STREAM_SQL),
+                                     (S.stream_app_run, S.STREAM_APP_RUN_SQL)])
+def test_stream_results_match_sql(spark, sf_dir, con, job, sql):
+    from support import check_against_sql
+
+    check_against_sql(job(spark, sf_dir), con, sql)
