@@ -68,3 +68,77 @@ def metric_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                   F.concat(F.lit("job="), F.col("job")).alias("labels_key"),
                                   F.col("t").alias("fired_at"), F.lit("critical").alias("severity"))
     return sustained.unionByName(streaks).unionByName(absent_alerts)
+
+
+def _series_sql(where: str, extra: str = "") -> str:
+    return f"""
+s AS (SELECT name, array_to_string(list_transform(list_sort(map_entries(labels)),
+               lambda e: e.key || '=' || e.value), ',') AS labels_key, timestamp,
+             {extra} max(value) AS value
+      FROM metric_samples WHERE {where} GROUP BY ALL)"""
+
+
+FAILURE_STREAKS_SQL = "WITH" + _series_sql("name IN ('up', 'producer_up')") + """,
+r AS (SELECT *, sum(CASE WHEN value <> 0 THEN 1 ELSE 0 END) OVER (PARTITION BY name, labels_key
+        ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS run FROM s),
+c AS (SELECT *, sum(CASE WHEN value = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY name, labels_key, run
+        ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS n FROM r)
+SELECT name, labels_key, timestamp FROM c WHERE value = 0 AND n = 3
+"""
+
+SUSTAINED_METRIC_ALERTS_SQL = "WITH" + _series_sql(
+    "name IN ('up', 'producer_up', 'consumer_lag', 'controller_offline_partitions', 'db_numbackends')") + """,
+rules AS (SELECT * FROM (VALUES ('service_down', 'up', '==', 0.0, 60, 'critical'),
+            ('producer_down', 'producer_up', '==', 0.0, 120, 'critical'),
+            ('high_consumer_lag', 'consumer_lag', '>', 10000.0, 600, 'warning'),
+            ('offline_partitions', 'controller_offline_partitions', '>', 0.0, 60, 'critical'),
+            ('too_many_connections', 'db_numbackends', '>', 80.0, 300, 'warning'))
+          v(rule, metric, op, threshold, for_seconds, severity)),
+j AS (SELECT s.*, rule, for_seconds, severity,
+             CASE op WHEN '==' THEN value = threshold ELSE value > threshold END AS ok
+      FROM s JOIN rules ON s.name = rules.metric),
+r AS (SELECT *, sum(CASE WHEN ok THEN 0 ELSE 1 END) OVER (PARTITION BY rule, name, labels_key
+        ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS run FROM j),
+k AS (SELECT *, min(timestamp) OVER (PARTITION BY rule, name, labels_key, run) AS start FROM r WHERE ok)
+SELECT rule, labels_key, min(timestamp) AS fired_at, any_value(severity) AS severity
+FROM k WHERE epoch_us(timestamp) - epoch_us(start) >= for_seconds * 1000000
+GROUP BY rule, name, labels_key, run
+"""
+
+COUNTER_RATES_SQL = "WITH" + _series_sql("name LIKE '%\\_total' ESCAPE '\\'") + """,
+d AS (SELECT *, lag(value) OVER w AS pv, lag(timestamp) OVER w AS pt FROM s
+      WINDOW w AS (PARTITION BY name, labels_key ORDER BY timestamp)),
+e AS (SELECT *, CASE WHEN pv IS NULL THEN NULL WHEN value >= pv THEN value - pv ELSE value END AS delta,
+             epoch_us(timestamp) AS us FROM d),
+f AS (SELECT *, count(*) OVER r AS n, min(us) OVER r AS first_us, sum(delta) OVER r AS total,
+             first_value(delta) OVER r AS fd FROM e
+      WINDOW r AS (PARTITION BY name, labels_key ORDER BY us RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW))
+SELECT name, labels_key, timestamp,
+       CASE WHEN n >= 2 THEN coalesce(total, 0) - coalesce(fd, 0) END AS increase,
+       CASE WHEN n >= 2 THEN (coalesce(total, 0) - coalesce(fd, 0)) / ((us - first_us) / 1000000.0) END AS rate,
+       CASE WHEN n >= 2 THEN delta / ((us - epoch_us(pt)) / 1000000.0) END AS irate
+FROM f
+"""
+
+ABSENT_SERIES_SQL = """
+WITH b AS (SELECT min(timestamp) AS lo, max(timestamp) AS hi FROM metric_samples),
+jobs AS (SELECT * FROM (VALUES ('tick-producer', 120), ('news-scraper', 300)) v(job, grace)),
+g AS (SELECT job, grace, unnest(generate_series(
+        CASE WHEN lo = date_trunc('minute', lo) THEN lo ELSE date_trunc('minute', lo) + INTERVAL 1 MINUTE END,
+        date_trunc('minute', hi), INTERVAL 1 MINUTE)) AS t FROM b, jobs),
+u AS (SELECT labels['job'] AS job, timestamp FROM metric_samples WHERE name = 'up' AND value > 0)
+SELECT job, t FROM g
+WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.job = g.job AND epoch_us(u.timestamp) > epoch_us(g.t) - g.grace * 1000000
+                  AND u.timestamp <= g.t)
+"""
+
+METRIC_TOPK_BY_LABEL_SQL = "WITH" + _series_sql("name = 'consumer_lag'", "labels['topic'] AS topic,") + """,
+x AS (SELECT *, unnest(generate_series(
+        CASE WHEN timestamp = date_trunc('minute', timestamp) THEN timestamp
+             ELSE date_trunc('minute', timestamp) + INTERVAL 1 MINUTE END,
+        timestamp + INTERVAL 5 MINUTE - INTERVAL 1 MICROSECOND, INTERVAL 1 MINUTE)) AS t FROM s),
+v AS (SELECT name, labels_key, topic, t, arg_max(value, timestamp) AS value FROM x GROUP BY ALL),
+p AS (SELECT t, topic, max(value) AS lag FROM v GROUP BY t, topic),
+q AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY lag DESC, topic) AS rank FROM p)
+SELECT t, CAST(rank AS INTEGER) AS rank, topic, lag FROM q WHERE rank <= 3
+"""

@@ -79,3 +79,8 @@ def retention_sweep(spark: SparkSession, tables_dir: str, now: str = "2024-03-31
         counts = RU.apply_retention(spark, f"{tables_dir}/{t}", now, keep)
         rows.append((t, counts["kept_rows"], counts["removed_rows"]))
     return spark.createDataFrame(rows, "table_name STRING, kept_rows BIGINT, removed_rows BIGINT")
+
+
+TIMESERIES_LAYOUT_WRITE_SQL = """
+SELECT seq, timestamp, pair, price, volume, side, CAST(timestamp AS DATE) AS date FROM trades
+"""

@@ -110,3 +110,15 @@ def test_topk_by_label_brute_force(spark, sf_dir, con):
         for rank, (nv, topic) in enumerate(sorted(items)[:3], start=1):
             expected[(m, rank)] = (topic, -nv)
     assert got == expected
+
+
+@pytest.mark.parametrize("query,sql", [(Q.failure_streaks, Q.FAILURE_STREAKS_SQL),
+                                       (Q.sustained_metric_alerts, Q.SUSTAINED_METRIC_ALERTS_SQL),
+                                       (Q.counter_rates, Q.COUNTER_RATES_SQL),
+                                       (Q.absent_series, Q.ABSENT_SERIES_SQL),
+                                       (Q.metric_topk_by_label, Q.METRIC_TOPK_BY_LABEL_SQL)],
+                         ids=["failure_streaks", "sustained", "counter_rates", "absent", "topk"])
+def test_metric_queries_match_sql(spark, sf_dir, con, query, sql):
+    from support import check_against_sql
+
+    check_against_sql(query(spark, sf_dir), con, sql)
