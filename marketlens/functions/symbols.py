@@ -70,13 +70,13 @@ def asset_code(c: str | Column) -> Column:
 
 
 def asset_code_value(asset: str) -> str:
-    """Driver-side version of :func:`asset_code` for a query parameter."""
+    """Plain Python version of :func:`asset_code`, for a query parameter."""
     key = asset.strip().lower()
     return ASSET_ALIASES.get(key, key.upper())
 
 
 def exchange_pair_value(pair: str) -> str:
-    """Driver-side version of :func:`exchange_pair` for a query parameter."""
+    """Plain Python version of :func:`exchange_pair`, for a query parameter."""
     tokens = pair.strip().upper().split("/")
     return "/".join("XBT" if t == "BTC" else t for t in tokens)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import routing as R
 from marketlens.sources.tables import read_table
 
-CONTRACT_COLUMNS = ["topic", "partition", "offset", "pos", "channel", "symbol"]
+ROUTED_COLUMNS = ["topic", "partition", "offset", "pos", "channel", "symbol"]
 
 
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,22 +17,22 @@ def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def market_channel_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticker and trade records routed to per-pair channels, pair in standard spelling."""
-    return R.route_market(topic_records(spark, base_dir)).select(*CONTRACT_COLUMNS)
+    return R.route_market(topic_records(spark, base_dir)).select(*ROUTED_COLUMNS)
 
 
 def sentiment_channel_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each scored article sent to one sentiment channel per tag."""
-    return R.route_sentiment(topic_records(spark, base_dir)).select(*CONTRACT_COLUMNS)
+    return R.route_sentiment(topic_records(spark, base_dir)).select(*ROUTED_COLUMNS)
 
 
 def alert_channel_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every alert record sent unchanged to the shared alert channel."""
-    return R.route_alerts(topic_records(spark, base_dir)).select(*CONTRACT_COLUMNS)
+    return R.route_alerts(topic_records(spark, base_dir)).select(*ROUTED_COLUMNS)
 
 
 def live_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """All live records routed to their channels (the bridge's work)."""
-    return R.route_all(topic_records(spark, base_dir)).select(*CONTRACT_COLUMNS)
+    return R.route_all(topic_records(spark, base_dir)).select(*ROUTED_COLUMNS)
 
 
 _ROUTE_BASE = """
