@@ -205,3 +205,21 @@ SELECT window_end AS timestamp, crypto_symbol, pair, avg_price AS predicted_pric
        avg_price + price_stddev AS confidence_interval_high
 FROM w
 """
+
+LEXICON_SENTIMENT_SQL = """
+WITH w AS (SELECT seq, regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(summary, '')), '\\p{L}+')
+             AS words FROM articles),
+v AS (SELECT seq, list_filter(list_transform(words, lambda x, i:
+        CASE x WHEN 'surge' THEN 0.8 WHEN 'rally' THEN 0.6 WHEN 'gain' THEN 0.4 WHEN 'strong' THEN 0.5
+               WHEN 'record' THEN 0.3 WHEN 'calm' THEN 0.1 WHEN 'crash' THEN -0.8 WHEN 'plunge' THEN -0.7
+               WHEN 'loss' THEN -0.4 WHEN 'weak' THEN -0.5 WHEN 'fear' THEN -0.6 WHEN 'hack' THEN -0.7 END::DOUBLE
+        * CASE WHEN i > 1 AND words[i - 1] = 'not' THEN -0.5 WHEN i > 1 AND words[i - 1] = 'very' THEN 1.3
+               ELSE 1.0 END), lambda y: y IS NOT NULL) AS vals FROM w),
+p AS (SELECT seq, CASE WHEN len(vals) = 0 THEN 0.0
+                  ELSE greatest(-1.0, least(1.0, CAST(list_sum(list_transform(vals, lambda y: y::DECIMAL(38,18)))
+                                                     AS DOUBLE) / len(vals))) END AS p FROM v),
+s AS (SELECT seq, (p + 1) / 2 AS score FROM p)
+SELECT seq, round(score, 4) AS sentiment_score,
+       CASE WHEN score > 0.6 THEN 'positive' WHEN score < 0.4 THEN 'negative' ELSE 'neutral' END AS sentiment_label
+FROM s
+"""

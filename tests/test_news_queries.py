@@ -11,6 +11,10 @@ def test_keyword_tagging_matches_sql(spark, sf_dir, con):
     check_against_sql(N.keyword_tagging(spark, sf_dir), con, N.KEYWORD_TAGGING_SQL)
 
 
+def test_lexicon_sentiment_matches_sql(spark, sf_dir, con):
+    check_against_sql(N.lexicon_sentiment(spark, sf_dir), con, N.LEXICON_SENTIMENT_SQL)
+
+
 def test_price_sliding_windows_matches_sql(spark, sf_dir, con):
     check_against_sql(N.price_sliding_windows(spark, sf_dir), con, N.PRICE_SLIDING_WINDOWS_SQL,
                       rel=1e-7, abs_tol=1e-7)
