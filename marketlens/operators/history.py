@@ -32,9 +32,11 @@ def newest(df: DataFrame, limit: int, cols: list[str] | None = None) -> DataFram
     n = max(limit * 2, limit + 64)
     while True:
         prefix = rows.orderBy(*newest_first()).limit(n).persist()
-        taken = prefix.count()
+        # One small job: rows taken and distinct rows among them.
+        taken, distinct = prefix.agg(F.count(F.lit(1)),
+                                     F.count_distinct(F.struct(*prefix.columns))).first()
         candidates = prefix.distinct()
-        if taken < n or candidates.count() >= limit:
+        if taken < n or distinct >= limit:
             break
         prefix.unpersist()
         n *= 4

@@ -198,3 +198,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_newest_counts_rows_with_nulls(spark):
+    from marketlens.operators.history import newest
+
+    rows = [(s, T0 + dt.timedelta(seconds=s), "XBT/USD", None) for s in range(1, 300)]
+    df = spark.createDataFrame(rows, "seq long, timestamp timestamp, pair string, last double")
+    assert [r.seq for r in newest(df, 3).orderBy("rank").collect()] == [299, 298, 297]
