@@ -1,7 +1,7 @@
 """Table maintenance: hourly rollups with bounded refresh, retention and time-series layout.
 
 Stored tables here are append-only Parquet folders partitioned by time: a
-rollup by ``bucket_hour`` (hours since the epoch), a laid-out base table by
+rollup by ``bucket_date`` (the UTC date of its hourly buckets), a laid-out base table by
 ``date``. Every write adds files tagged with a ``_version``; a reader keeps,
 per partition, only the rows of its latest version, and a version holding
 just a ``_tombstone`` row marks the partition empty. Refresh and retention
@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import exchange_pair
-from marketlens.functions.timeutil import duration_seconds, ts_lit, utc, utc_date, utc_hour_key
+from marketlens.functions.timeutil import duration_seconds, ts_lit, utc, utc_date
 from marketlens.operators.joins import broadcast_if_small
 
-BUCKET_PARTITION = "bucket_hour"
+BUCKET_PARTITION = "bucket_date"
 VERSION = "_version"
 TOMBSTONE = "_tombstone"
 
@@ -53,8 +53,8 @@ def read_versioned(spark: SparkSession, path: str, part_col: str) -> DataFrame:
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Append a materialized rollup (with a ``bucket`` column) as a new version, by hour."""
-    (_tag(rollup.withColumn(BUCKET_PARTITION, utc_hour_key("bucket")), new_version())
+    """Append a materialized rollup (with a ``bucket`` column) as a new version, by UTC date."""
+    (_tag(rollup.withColumn(BUCKET_PARTITION, utc_date("bucket")), new_version())
      .repartition(BUCKET_PARTITION)
      .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
 
@@ -68,34 +68,36 @@ def refresh_rollup(spark: SparkSession, base: DataFrame, path: str, aggregate: C
     """Recompute whole hourly buckets starting in ``[now - start, now - end)``; keep all others.
 
     Only base rows of that range are aggregated, so late rows for older hours
-    are never folded in. The refreshed hours get a new version; hours of the
-    range that are now empty get a marker. Refreshing twice with the same
-    ``now`` gives the same rollup.
+    are never folded in. The days the range touches (one or two) get a new
+    version holding their other hours unchanged and the recomputed hours;
+    a day left without rows gets an empty marker. Refreshing twice with the
+    same ``now`` gives the same rollup.
     """
     now = utc(now)
     lo = now - timedelta(seconds=duration_seconds(start))
     hi = now - timedelta(seconds=duration_seconds(end))
     version = new_version()
     rows = base.where((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
-    stored = spark.read.parquet(path)
-    data_cols = [c for c in stored.columns if c not in (BUCKET_PARTITION, VERSION, TOMBSTONE)]
-    fresh = (aggregate(rows).withColumn(BUCKET_PARTITION, utc_hour_key("bucket"))
-             .select(*data_cols, BUCKET_PARTITION))
-    hours = []
-    hour = lo.replace(minute=0, second=0, microsecond=0)
-    if hour < lo:
-        hour += timedelta(hours=1)
-    while hour < hi:
-        hours.append(int(hour.timestamp()) // 3600)
-        hour += timedelta(hours=1)
-    # The range spans (start - end) hours, so this list is small.
-    present = {int(r[0]) for r in fresh.select(BUCKET_PARTITION).distinct().collect()}
-    marks = _tombstones(spark, stored.select(*data_cols, BUCKET_PARTITION).schema, BUCKET_PARTITION,
-                        [h for h in hours if h not in present], version) \
-        .withColumn(BUCKET_PARTITION, F.col(BUCKET_PARTITION).cast("long"))
-    (_tag(fresh, version).unionByName(marks)
-     .repartition(BUCKET_PARTITION)
-     .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
+    current = read_versioned(spark, path, BUCKET_PARTITION)
+    data_cols = [c for c in current.columns if c != BUCKET_PARTITION]
+    first_day = lo.astimezone(timezone.utc).date()
+    last_day = (hi - timedelta(microseconds=1)).astimezone(timezone.utc).date()
+    days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    in_range = (F.col("bucket") >= ts_lit(lo)) & (F.col("bucket") < ts_lit(hi))
+    kept = current.where(F.col(BUCKET_PARTITION).isin(days) & ~in_range)
+    fresh = aggregate(rows).where(in_range).withColumn(BUCKET_PARTITION, utc_date("bucket"))
+    new = kept.select(*data_cols, BUCKET_PARTITION).unionByName(fresh.select(*data_cols, BUCKET_PARTITION)) \
+        .persist()
+    try:
+        # The touched days are one or two, so this list is small.
+        present = {r[0] for r in new.select(BUCKET_PARTITION).distinct().collect()}
+        marks = _tombstones(spark, new.schema, BUCKET_PARTITION, [d for d in days if d not in present], version) \
+            .withColumn(BUCKET_PARTITION, F.to_date(BUCKET_PARTITION))
+        (_tag(new, version).unionByName(marks)
+         .repartition(BUCKET_PARTITION)
+         .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
+    finally:
+        new.unpersist()
     return read_rollup(spark, path)
 
 
