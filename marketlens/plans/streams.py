@@ -148,7 +148,7 @@ def stream_app_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_row_drops(spark: SparkSession, base_dir: str, chunks: int = 6) -> DataFrame:
-    """Rows the 2-minute watermark drops from the forecast and sentiment streams.
+    """Rows behind the 2-minute watermark in the forecast and sentiment streams, and what Spark drops.
 
     Ticks and stored articles are replayed in arrival order in ``chunks``
     micro-batches. Each row behind the watermark is reported with its batch,
