@@ -8,9 +8,10 @@ tells their similarity closely enough to drop nearly all chance candidates.
 What is left is compared on the full sets.
 
 Documents with equal sets are one class from the start. Within a band's
-bucket every class is compared with the bucket's smallest one, which joins a
-group of near copies in a linear number of pairs; only classes that are then
-still in different components are compared with each other, in blocks.
+bucket every class is first compared with the bucket's smallest one and then
+with its closest one in another component, which joins a group of near copies
+in a linear number of pairs. Only classes that are still in different
+components are then compared with each other, in blocks, each pair once.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 48, 6
 SKETCH_BITS = 1024
-# Estimated similarity below which a pair is dropped: over four standard errors under 0.75.
-SKETCH_LEAST = 0.6
-BLOCK = 2000
+# Estimated similarity below which a pair is dropped: about four standard errors under 0.75.
+SKETCH_LEAST = 0.64
+# Buckets of up to FEW classes are compared in a join, larger ones in blocks of BLOCK classes.
+FEW, BLOCK = 8, 2000
 
 _SAMPLES = BANDS * ROWS
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, _SAMPLES, dtype=np.uint64) | np.uint64(1)
@@ -123,22 +125,56 @@ def _flips(one: str, other: str):
     return F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
 
 
-def _across(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one block pair that are in different components and have close sketches."""
-    odd = np.stack(rows.odd.to_numpy()).view(np.uint64)
-    ids, component, side = rows.id.to_numpy(), rows.component.to_numpy(), rows.side.to_numpy()
-    left = np.flatnonzero(side != 2)
-    right = np.flatnonzero(side != 1)
+def _across(rows: pd.DataFrame, closest: bool) -> pd.DataFrame:
+    """Pairs of one block pair that are in different components and have close sketches.
+
+    With ``closest`` every class of the first block gives its closest pair
+    only, else all pairs whose first common band is this one.
+    """
+    odd, bands = (np.stack(rows[c].to_numpy()).view(np.uint64) for c in ("odd", "bands"))
+    ids, component, side = (rows[c].to_numpy() for c in ("id", "component", "side"))
+    band = int(np.flatnonzero(bands[0] == np.int64(rows.key.iloc[0]).view(np.uint64))[0])
+    left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for i in left:
-        near = right[(component[right] != component[i])]
+        near = right[(component[right] != component[i]) & ((side[i] == 1) | closest | (right > i))]
         flips = np.bitwise_count(odd[near] ^ odd[i]).sum(axis=1)
-        near = near[flips <= MOST_FLIPS]
+        if closest and len(near):
+            near = near[[flips.argmin()]] if flips.min() <= MOST_FLIPS else near[:0]
+        elif not closest:
+            near = near[flips <= MOST_FLIPS]
+            near = near[(bands[near] == bands[i]).argmax(axis=1) == band]
         found.append((np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])))
     a, b = (np.concatenate(c) for c in zip(*found))
     return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
 
+def _in_blocks(placed: DataFrame, chosen: DataFrame, closest: bool) -> DataFrame:
+    """Candidate pairs ``a, b`` across the components of large buckets."""
+    apart = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where((F.col("low") < F.col("high")) & (F.col("n") > FEW)).select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    blocks = (placed.join(apart, "key").join(chosen, "id").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("key", "id", "component", "odd", "bands", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                      F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")))
+    return blocks.groupBy("key", "i", "j").applyInPandas(lambda rows: _across(rows, closest), "a long, b long").distinct()
+
+
+def _in_joins(placed: DataFrame, odd: DataFrame) -> DataFrame:
+    """Candidate pairs ``a, b`` across the components of small buckets."""
+    few = placed.join(placed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") <= FEW).select("key"), "key", "left_semi")
+    one, other = (few.select("key", F.col("id").alias(c), F.col("component").alias(f"in_{c}")) for c in "ab")
+    pairs = one.join(other, "key").where("a < b AND in_a <> in_b").select("a", "b").distinct()
+    return _close(pairs, odd)
+
+
+def _close(pairs: DataFrame, odd: DataFrame) -> DataFrame:
+    """The pairs whose sketches are close."""
+    one, other = (odd.select(F.col("id").alias(c), F.col("odd").alias(f"odd_{c}")) for c in "ab")
+    return pairs.join(other, "b").join(one, "a").where(_flips("odd_a", "odd_b") <= MOST_FLIPS).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, kept``.
 
@@ -164,26 +200,21 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     sets = stored(spark, _full_sets(docs, crowded.select("id").distinct()).dropDuplicates(["id"]), "shingle-sets")
 
     odd = chosen.select("id", "odd")
-    stars = (crowded.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-             .join(odd.select(F.col("id").alias("b"), F.col("odd").alias("odd_b")), "b")
-             .join(odd.select(F.col("id").alias("a"), F.col("odd").alias("odd_a")), "a")
-             .where(_flips("odd_a", "odd_b") <= MOST_FLIPS).select("a", "b"))
-    links = stored(spark, _confirmed(stars, sets, percent), "star-links")
+    stars = crowded.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(spark, _confirmed(_close(stars, odd), sets, percent), "star-links")
     labels = connected_components(links)
 
-    placed = stored(spark, crowded.select("key", "id").join(labels, "id", "left")
-                    .select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
-    apart = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    blocks = (placed.join(apart, "key").join(odd, "id").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("key", "id", "component", "odd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                      F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")))
-    across = blocks.groupBy("key", "i", "j").applyInPandas(_across, "a long, b long").distinct()
-    more = stored(spark, _confirmed(across, sets, percent), "cross-links")
-    if not more.isEmpty():
-        labels = connected_components(links.union(more))
+    def placed() -> DataFrame:
+        return stored(spark, crowded.select("key", "id").join(labels, "id", "left")
+                      .select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
+
+    for closest in (True, False):
+        now = placed()
+        pairs = _in_blocks(now, chosen, closest)
+        more = stored(spark, _confirmed(pairs.union(_in_joins(now, odd)) if closest else pairs, sets, percent), "cross-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = connected_components(links)
 
     return (members.join(labels, "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
