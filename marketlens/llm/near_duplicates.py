@@ -2,8 +2,8 @@
 
 A document is the set of its five-word shingles. 288 MinHash samples in 48
 bands propose pairs: two sets with a similarity of 0.75 share no band less
-than once in ten thousand pairs. The same samples are folded into an odd
-sketch, a 1024-bit parity bitmap; the population count of two sketches' XOR
+than once in ten thousand pairs. These and as many further samples are folded
+into an odd sketch, a 2048-bit parity bitmap; the population count of two sketches' XOR
 tells their similarity closely enough to drop nearly all chance candidates.
 What is left is compared on the full sets.
 
@@ -31,14 +31,14 @@ from marketlens.llm.words import hash_words, mix, row_groups, sorted_sets, windo
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 48, 6
-SKETCH_BITS = 1024
+SAMPLES = 2 * BANDS * ROWS
+SKETCH_BITS = 2048
 # Estimated similarity below which a pair is dropped: about four standard errors under 0.75.
-SKETCH_LEAST = 0.64
+SKETCH_LEAST = 0.675
 # Buckets of up to FEW classes are compared in a join, larger ones in blocks of BLOCK classes.
 FEW, BLOCK = 8, 2000
 
-_SAMPLES = BANDS * ROWS
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, _SAMPLES, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -48,7 +48,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each sample's permutation over a non-empty set."""
-    least = np.full(_SAMPLES, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 1024):
         np.minimum(least, np.multiply.outer(_FACTORS, shingles[i:i + 1024]).min(axis=1), out=least)
     return least
@@ -63,7 +63,7 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 def sketch_similarity(flips: np.ndarray) -> np.ndarray:
     """Estimated similarity of two sets whose sketches differ in ``flips`` bits."""
     odd = np.minimum(2 * np.asarray(flips, float) / SKETCH_BITS, 0.999)
-    return 1 + SKETCH_BITS * np.log1p(-odd) / (4 * _SAMPLES)
+    return 1 + SKETCH_BITS * np.log1p(-odd) / (4 * SAMPLES)
 
 
 # The most differing bits with which a pair is still compared in full.
@@ -83,7 +83,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                         rows.append((0, 0, 0, None, None))
                         continue
                     samples = minhash(found)
-                    keys = samples.reshape(BANDS, ROWS).copy()
+                    keys = samples[:BANDS * ROWS].reshape(BANDS, ROWS)
                     total = salts.copy()
                     for r in range(ROWS):
                         total = mix(total + keys[:, r])
