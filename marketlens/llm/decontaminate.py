@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from marketlens.llm.words import hash_words, row_groups
 
 STEP_WORDS = 16
-DIMENSIONS = 64
+DIMENSIONS = 256
 ITEMS_PER_SEARCH = 5000
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.55
 VERBATIM_SHARE = 0.85
 REWORDED_SHARE = 0.7
 ANSWER_SHARE = 0.6
