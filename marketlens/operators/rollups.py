@@ -37,23 +37,27 @@ def _tag(df: DataFrame, version: int, tombstone: bool = False) -> DataFrame:
 
 
 def _tombstones(spark: SparkSession, schema, part_col: str, values: list, version: int) -> DataFrame:
-    """One marker row per emptied partition value, all data columns NULL."""
+    """One marker row per replaced partition value, all data columns NULL."""
     cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != part_col]
     keys = spark.createDataFrame([(str(v),) for v in values], f"{part_col} string")
     return _tag(keys.select(*cols, part_col), version, tombstone=True)
 
 
 def read_versioned(spark: SparkSession, path: str, part_col: str) -> DataFrame:
-    """The current rows of a versioned table: per partition, the latest version, markers dropped."""
+    """The current rows of a versioned table.
+
+    A marker replaces all rows of its partition written before it. Plain
+    appends carry no marker, so they add to what is there.
+    """
     df = spark.read.parquet(path)
-    latest = df.groupBy(part_col).agg(F.max(VERSION).alias("_latest"))
-    current = df.join(broadcast_if_small(latest), part_col)
-    return (current.where((F.col(VERSION) == F.col("_latest")) & ~F.col(TOMBSTONE))
+    latest = df.where(TOMBSTONE).groupBy(part_col).agg(F.max(VERSION).alias("_latest"))
+    current = df.join(broadcast_if_small(latest), part_col, "left")
+    return (current.where((F.col(VERSION) >= F.coalesce("_latest", F.lit(0))) & ~F.col(TOMBSTONE))
             .drop("_latest", VERSION, TOMBSTONE))
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Append a materialized rollup (with a ``bucket`` column) as a new version, by UTC date."""
+    """Append a materialized rollup (with a ``bucket`` column) to what is stored, by UTC date."""
     (_tag(rollup.withColumn(BUCKET_PARTITION, utc_date("bucket")), new_version())
      .repartition(BUCKET_PARTITION)
      .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
@@ -69,8 +73,8 @@ def refresh_rollup(spark: SparkSession, base: DataFrame, path: str, aggregate: C
 
     Only base rows of that range are aggregated, so late rows for older hours
     are never folded in. The days the range touches (one or two) get a new
-    version holding their other hours unchanged and the recomputed hours;
-    a day left without rows gets an empty marker. Refreshing twice with the
+    version holding their other hours unchanged and the recomputed hours,
+    and a marker that replaces their earlier rows. Refreshing twice with the
     same ``now`` gives the same rollup.
     """
     now = utc(now)
@@ -89,9 +93,7 @@ def refresh_rollup(spark: SparkSession, base: DataFrame, path: str, aggregate: C
     new = kept.select(*data_cols, BUCKET_PARTITION).unionByName(fresh.select(*data_cols, BUCKET_PARTITION)) \
         .persist()
     try:
-        # The touched days are one or two, so this list is small.
-        present = {r[0] for r in new.select(BUCKET_PARTITION).distinct().collect()}
-        marks = _tombstones(spark, new.schema, BUCKET_PARTITION, [d for d in days if d not in present], version) \
+        marks = _tombstones(spark, new.schema, BUCKET_PARTITION, days, version) \
             .withColumn(BUCKET_PARTITION, F.to_date(BUCKET_PARTITION))
         (_tag(new, version).unionByName(marks)
          .repartition(BUCKET_PARTITION)
@@ -110,7 +112,7 @@ def write_timeseries(df: DataFrame, path: str, key: str = "pair") -> None:
     """
     (_tag(df.withColumn("date", utc_date("timestamp")), new_version())
      .withColumn("_key", exchange_pair(key) if key == "pair" else F.upper(F.col(key)))
-     .repartition("date")
+     .repartitionByRange("date", "_key", "timestamp")
      .sortWithinPartitions("date", "_key", "timestamp", "seq")
      .drop("_key")
      .write.mode("append").partitionBy("date").parquet(path))
@@ -123,8 +125,8 @@ def read_timeseries(spark: SparkSession, path: str) -> DataFrame:
 def apply_retention(spark: SparkSession, path: str, now, keep: str = "90 days") -> dict[str, int]:
     """Remove rows older than ``now - keep`` from a date-partitioned table.
 
-    Wholly expired dates get an empty marker version; the date holding the
-    cut-off gets a new version with its kept rows; later dates are not
+    Wholly expired dates and the date holding the cut-off get a marker that
+    replaces their rows, the latter with its kept rows; later dates are not
     touched. Returns the rows kept and removed (repeated rows counted).
     """
     cutoff = utc(now) - timedelta(seconds=duration_seconds(keep))
@@ -139,13 +141,9 @@ def apply_retention(spark: SparkSession, path: str, now, keep: str = "90 days")
     old_dates = [str(r[0]) for r in expired.select("date").distinct().collect() if r[0] < cut_date]
     edge = table.where((F.col("date") == F.lit(cut_date)) & (F.col("timestamp") >= ts_lit(cutoff)))
     data_cols = [c for c in table.columns if c != "date"]
-    marks = _tombstones(spark, table.schema, "date", old_dates, version).withColumn("date", F.to_date("date"))
-    cut_mark = _tombstones(spark, table.schema, "date", [str(cut_date)], version).withColumn(
+    marks = _tombstones(spark, table.schema, "date", [*old_dates, str(cut_date)], version).withColumn(
         "date", F.to_date("date"))
-    # The cut-off date is rewritten with its kept rows, or marked empty if none remain.
     kept_edge = _tag(edge.select(*data_cols, "date"), version)
-    if edge.limit(1).count() == 0:
-        kept_edge = cut_mark
     (kept_edge.unionByName(marks).select(*data_cols, "date", VERSION, TOMBSTONE)
      .write.mode("append").partitionBy("date").parquet(path))
     kept = read_timeseries(spark, path).count()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.sources.messages import epoch_to_timestamp
+from marketlens.sources.messages import epoch_to_timestamp, is_one_json_value
 
 TICKER_PAYLOAD = "a ARRAY<STRING>, b ARRAY<STRING>, c ARRAY<STRING>, v ARRAY<STRING>"
 
@@ -23,7 +23,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     frames are kept.
     """
     items = F.from_json("value", "array<string>")
-    parsed = frames.select("seq", "received_at", items.alias("_items"))
+    parsed = frames.where(is_one_json_value(F.col("value"))).select("seq", "received_at", items.alias("_items"))
     return (parsed.where(F.size("_items") >= 4)
             .select("seq", "received_at",
                     F.element_at("_items", -2).alias("kind"),

@@ -49,15 +49,21 @@ def read_topic(spark: SparkSession, topic: str, *, source: str = "files", path:
         "topic", "partition", "offset", "key", "value", "kafka_ts")
 
 
+def is_one_json_value(value: Column) -> Column:
+    """True when the text is one JSON value with nothing after it; false for NULL."""
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
 def is_json_object(value: str | Column = "value") -> Column:
     """True when the text parses as a JSON object (not an array, scalar or broken text)."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(value).isNotNull()
+    return is_one_json_value(value) & F.json_object_keys(value).isNotNull()
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds (a decimal) to a timestamp, rounded to the microsecond."""
-    micros = F.round(seconds * F.lit(1_000_000), 0).cast("long")
+    """Epoch seconds (a decimal) to a timestamp, rounded to the microsecond; NULL out of range."""
+    micros = F.round(seconds * F.lit(1_000_000), 0).try_cast("long")
     return F.timestamp_micros(micros)
 
 

@@ -11,6 +11,7 @@ nothing is lost or written twice.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +29,10 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query ends; on the first failure stop the others and raise it."""
     pending = list(queries)
     while pending:
-        spark.streams.awaitAnyTermination()
+        try:
+            spark.streams.awaitAnyTermination()
+        except StreamingQueryException:
+            pass  # which query failed, and whether it is one of these, shows below
         spark.streams.resetTerminated()
         for q in list(pending):
             if not q.isActive:
@@ -40,12 +44,14 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
 
 
 def run_app(spark: SparkSession, records_path: str, ticks_path: str, work_dir: str,
-            close_windows: bool = True) -> dict[str, str]:
+            close_windows: bool = False) -> dict[str, str]:
     """Run the six streams over all available input; returns each output table's folder.
 
     The four ingest streams and the forecast stream run at once; the
-    sentiment stream then reads the article table. With ``close_windows``
-    an end-of-input marker closes the last windows of both analytics streams.
+    sentiment stream then reads the article table. Windows that later input
+    may still reach stay open for the next run. ``close_windows`` closes them
+    with an end-of-input marker; every later row would then be late, so it is
+    only for a finite replay whose ``work_dir`` is not used again.
     """
     tables = {t: f"{work_dir}/{t}" for t in OUTPUT_TABLES}
     checkpoints = f"{work_dir}/_checkpoints"
@@ -68,6 +74,7 @@ def run_app(spark: SparkSession, records_path: str, ticks_path: str, work_dir: s
         control = SW.control_stream(spark, f"{work_dir}/_control/{name}", schema)
         return SW.start_windowed(build(control), tables[name], f"{checkpoints}/{name}", name)
 
+    spark.streams.resetTerminated()  # failures of earlier queries are not this application's
     queries = []
     for topic in INGESTS:
         records = M.read_topic(spark, topic, source="files", path=records_path)

@@ -103,7 +103,7 @@ def test_forecast_window_job_equals_batch(spark, sf_dir):
 def test_stream_app_counts_match_jobs_and_resume(spark, sf_dir):
     work = run_dir(spark, "app-test")
     records, ticks = f"{sf_dir}/topic_records.parquet", f"{sf_dir}/ticks.parquet"
-    counts = {r.table_name: r.row_count for r in table_counts(spark, run_app(spark, records, ticks, work)).collect()}
+    counts = {r.table_name: r.row_count for r in table_counts(spark, run_app(spark, records, ticks, work, close_windows=True)).collect()}
     assert counts["ticker_data"] == S.ticker_ingest_job(spark, sf_dir).count()
     assert counts["alert_data"] == S.alert_ingest_job(spark, sf_dir).count()
     assert counts["prediction_data"] == S.forecast_window_job(spark, sf_dir).count()
