@@ -143,7 +143,8 @@ def stream_app_run(spark: SparkSession, base_dir: str) -> DataFrame:
     from marketlens.streaming.app import run_app, table_counts
 
     work = run_dir(spark, "stream-app")
-    tables = run_app(spark, table_path(base_dir, "topic_records"), table_path(base_dir, "ticks"), work)
+    tables = run_app(spark, table_path(base_dir, "topic_records"), table_path(base_dir, "ticks"), work,
+                     close_windows=True)
     return table_counts(spark, tables)
 
 
