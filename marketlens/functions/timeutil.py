@@ -100,7 +100,9 @@ def utc_hour_key(ts: str | Column) -> Column:
 def utc_iso(ts: str | Column) -> Column:
     """ISO 8601 UTC text with microseconds and ``Z``, whatever the session's time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    micros = F.pmod(F.unix_micros(ts), F.lit(86_400_000_000))
+    parts = [F.floor(micros / size) % limit for size, limit in ((3_600_000_000, 24), (60_000_000, 60), (1_000_000, 60), (1, 1_000_000))]
+    return F.when(ts.isNotNull(), F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_date(ts).cast("string"), *parts))
 
 
 def order_key(ts: str | Column, seq: str | Column) -> Column:

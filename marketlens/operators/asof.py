@@ -1,4 +1,4 @@
-"""As-of join: for each event, the latest quote of its key at or before the event's time.
+"""As-of join: for each event, the latest quote of its key at or before the event's time, or the next one after it.
 
 Quotes and events are merged into one time-ordered stream per key and the
 last quote is carried forward. To keep a busy key off a single task the
@@ -16,11 +16,13 @@ from marketlens.functions.timeutil import bucket_start, order_key
 
 
 def asof_latest(events: DataFrame, quotes: DataFrame, key: str = "pair", value: str = "last",
-                slice_width: str | float | None = None) -> DataFrame:
+                slice_width: str | float | None = None, forward: bool = False) -> DataFrame:
     """Add ``observed`` to each event: ``value`` of the key's latest quote by (timestamp, seq) at or before it.
 
+    With ``forward`` it is the key's earliest quote at or after the event.
+
     ``events`` need ``key, timestamp, seq`` (plus any columns, kept);
-    ``quotes`` need ``key, timestamp, seq, value``. Both must be distinct.
+    ``quotes`` need ``key, timestamp, seq, value``; repeated quotes do no harm.
     """
     if slice_width is None:
         from marketlens.operators.prices import slice_width_for
@@ -33,13 +35,15 @@ def asof_latest(events: DataFrame, quotes: DataFrame, key: str = "pair", value:
     q = q.withColumn("_event", F.lit(None).cast(ev.schema["_event"].dataType))
     both = q.unionByName(ev).withColumn("_slice", bucket_start("timestamp", slice_width))
 
+    turn = F.desc if forward else F.asc
+    edge = F.min_by if forward else F.max_by
     tails = (q.withColumn("_slice", bucket_start("timestamp", slice_width))
-             .groupBy(key, "_slice").agg(F.max_by("_v", order_key("timestamp", "seq")).alias("_tail")))
+             .groupBy(key, "_slice").agg(edge("_v", order_key("timestamp", "seq")).alias("_tail")))
     slices = both.select(key, "_slice").distinct().join(tails, [key, "_slice"], "left")
     seeds = slices.select(key, "_slice", F.last("_tail", ignorenulls=True).over(
-        Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_seed"))
+        Window.partitionBy(key).orderBy(turn("_slice")).rowsBetween(Window.unboundedPreceding, -1)).alias("_seed"))
 
-    w = (Window.partitionBy(key, "_slice").orderBy("timestamp", "_kind", "seq")
+    w = (Window.partitionBy(key, "_slice").orderBy(turn("timestamp"), "_kind", turn("seq"))
          .rowsBetween(Window.unboundedPreceding, 0))
     carried = F.last("_v", ignorenulls=True).over(w)
     merged = (both.repartition(key, "_slice").join(seeds, [key, "_slice"], "left")

@@ -101,14 +101,14 @@ def values_on_grid(samples: DataFrame, lookback: str = "5 minutes", step: str =
                     F.timestamp_micros(F.col("_slot") * F.lit(st)).alias("t"), "value"))
 
 
-def metric_ratios(metrics: DataFrame) -> DataFrame:
-    """Free disk percent (mountpoint ``/``) and used memory percent per instance, per minute."""
+def metric_ratios(metrics: DataFrame, step: str = "1 minute") -> DataFrame:
+    """Free disk percent (mountpoint ``/``) and used memory percent per instance, per minute (or ``step``)."""
     names = ["node_filesystem_avail_bytes", "node_filesystem_size_bytes",
              "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"]
     keep = ("instance", "mountpoint")
     s = series(metrics.where(F.col("name").isin(names)), keep)
     s = s.where(~F.col("name").startswith("node_filesystem") | (F.col("mountpoint") == "/"))
-    g = values_on_grid(s, keep=keep)
+    g = values_on_grid(s, step=step, keep=keep)
 
     def pick(n):
         return F.max(F.when(F.col("name") == n, F.col("value")))
@@ -121,6 +121,101 @@ def metric_ratios(metrics: DataFrame) -> DataFrame:
     return out.select("t", "instance", "m.metric", "m.value").where(F.col("value").isNotNull())
 
 
+def rates_on_grid(samples: DataFrame, lookback: str = "5 minutes", step: str = "30 seconds",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-second ``rate`` of each counter series at every grid time ``t``, over its samples in ``(t - lookback, t]``.
+
+    A fall is a reset and counts the new value. Growth is first summed along
+    the series, so that a range needs only its smallest and largest sum.
+    Fewer than two samples in range give no row.
+    """
+    lb, st = int(duration_seconds(lookback) * MICROS), int(duration_seconds(step) * MICROS)
+    by_time = Window.partitionBy("name", "labels_key").orderBy("timestamp")
+    before = F.lag("value").over(by_time)
+    grown = F.when(before.isNull(), 0.0).when(F.col("value") >= before, F.col("value") - before).otherwise(F.col("value"))
+    s = samples.withColumn("_grown", grown).withColumn("_us", F.unix_micros("timestamp"))
+    s = s.withColumn("_sum", F.sum("_grown").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    slots = F.sequence(F.ceil(F.col("_us") / st).cast("long"), F.floor((F.col("_us") + (lb - 1)) / st).cast("long"))
+    seconds = (F.max("_us") - F.min("_us")) / MICROS
+    return (s.withColumn("_slot", F.explode(slots)).groupBy("name", "labels_key", *keep, "_slot")
+            .agg(F.try_divide(F.max("_sum") - F.min("_sum"), seconds).alias("rate"))
+            .where("rate IS NOT NULL")
+            .select("name", "labels_key", *keep, F.timestamp_micros(F.col("_slot") * F.lit(st)).alias("t"), "rate"))
+
+
+def cpu_usage(metrics: DataFrame, lookback: str = "5 minutes", step: str = "30 seconds") -> DataFrame:
+    """CPU use per instance on a grid: ``t, instance, cores, cpu_used_pct``, averaged across the cores' idle counters.
+
+    A core's idle rate at ``t`` is that between its last two samples in
+    ``(t - lookback, t]``; a fall counts the new value. Each sample serves the
+    grid times up to the next one, so a core has one value per time.
+    """
+    lb, st = int(duration_seconds(lookback) * MICROS), int(duration_seconds(step) * MICROS)
+    idle = metrics.where((F.col("name") == "node_cpu_seconds_total") & (F.try_element_at("labels", F.lit("mode")) == "idle"))
+    s = series(idle, ("instance",)).withColumn("_us", F.unix_micros("timestamp"))
+    by_time = Window.partitionBy("name", "labels_key").orderBy("_us")
+    s = s.select("instance", "value", "_us", F.lag("value").over(by_time).alias("_value"),
+                 F.lag("_us").over(by_time).alias("_before"), F.lead("_us").over(by_time).alias("_next"))
+    grown = F.when(F.col("value") >= F.col("_value"), F.col("value") - F.col("_value")).otherwise(F.col("value"))
+    first = F.ceil(F.col("_us") / st).cast("long")
+    last = F.floor((F.least(F.col("_before") + lb, "_next") - 1) / st).cast("long")
+    s = s.where("_before IS NOT NULL").withColumn("_first", first).withColumn("_last", last).where("_first <= _last")
+    return (s.select("instance", F.explode(F.sequence("_first", "_last")).alias("_slot"),
+                     (grown / ((F.col("_us") - F.col("_before")) / MICROS)).alias("_idle"))
+            .groupBy("_slot", "instance").agg(F.count("*").alias("cores"), (100 - 100 * F.avg("_idle")).alias("cpu_used_pct"))
+            .select(F.timestamp_micros(F.col("_slot") * F.lit(st)).alias("t"), "instance", "cores", "cpu_used_pct"))
+
+
+# Rules on values worked out from several samples: (rule, comparison, threshold, duration in seconds).
+HOST_RULES = [
+    ("under_replicated", ">", 0.0, 300),
+    ("isr_shrinks", ">", 0.0, 300),
+    ("leader_elections", ">", 0.1, 300),
+    ("disk_usage", "<", 10.0, 300),
+    ("memory_usage", ">", 90.0, 300),
+    ("cpu_usage", ">", 80.0, 600),
+]
+
+
+def host_values(metrics: DataFrame, step: str = "30 seconds") -> DataFrame:
+    """What the host rules judge: ``rule, instance, t, value``, the largest of an instance's series."""
+    def largest(rows: DataFrame, value: str, rules: dict[str, str]) -> DataFrame:
+        names = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
+        return rows.groupBy(names[F.col("name")].alias("rule"), "instance", "t").agg(F.max(value).alias("value"))
+
+    gauges = {"replica_underreplicated_partitions": "under_replicated"}
+    counters = {"replica_isr_shrinks_total": "isr_shrinks", "controller_leader_elections_total": "leader_elections"}
+    ratios = {"free_disk_pct": "disk_usage", "mem_used_pct": "memory_usage"}
+    keep = ("instance",)
+    return (largest(values_on_grid(series(metrics.where(F.col("name").isin(*gauges)), keep), step=step, keep=keep), "value", gauges)
+            .unionByName(largest(rates_on_grid(series(metrics.where(F.col("name").isin(*counters)), keep), step=step, keep=keep),
+                                 "rate", counters))
+            .unionByName(largest(metric_ratios(metrics, step).withColumnRenamed("metric", "name"), "value", ratios))
+            .unionByName(cpu_usage(metrics, step=step).select(F.lit("cpu_usage").alias("rule"), "instance", "t",
+                                                              F.col("cpu_used_pct").alias("value"))))
+
+
+def host_alerts(metrics: DataFrame, step: str = "30 seconds") -> DataFrame:
+    """Alerts of the host rules: ``rule, instance, fired_at, severity``.
+
+    A run of consecutive grid times that meet a rule fires once, when it has
+    lasted for the rule's duration; a time without a value ends it.
+    """
+    values, st = host_values(metrics, step), int(duration_seconds(step) * MICROS)
+    met, lasts = F.lit(False), F.lit(None).cast("long")
+    for rule, op, threshold, seconds in HOST_RULES:
+        value, mine = F.col("value"), F.col("rule") == rule
+        met = F.when(mine, value > threshold if op == ">" else value < threshold).otherwise(met)
+        lasts = F.when(mine, F.lit(seconds * MICROS)).otherwise(lasts)
+    slot = F.unix_micros("t") / st
+    run = slot.cast("long") - F.row_number().over(Window.partitionBy("rule", "instance").orderBy("t"))
+    runs = values.where(met).withColumn("_run", run).groupBy("rule", "instance", "_run").agg(
+        F.unix_micros(F.min("t")).alias("_from"), F.unix_micros(F.max("t")).alias("_to"))
+    fires = F.col("_from") + F.ceil(lasts / st) * st
+    return runs.where(fires <= F.col("_to")).select(
+        "rule", "instance", F.timestamp_micros(fires.cast("long")).alias("fired_at"), F.lit("warning").alias("severity"))
+
+
 def metric_topk_by_label(metrics: DataFrame, name: str = "consumer_lag", by: str = "topic",
                          k: int = 3) -> DataFrame:
     """Per minute, the k label values with the highest series value (max across other labels)."""

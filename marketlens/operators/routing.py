@@ -9,7 +9,7 @@ record key ``(topic, partition, offset, pos)`` makes redelivery idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import exchange_pair, standard_pair
@@ -23,6 +23,13 @@ def _objects(records: DataFrame, topics: list[str]) -> DataFrame:
     return records.where(F.col("topic").isin(topics) & is_json_object("value"))
 
 
+def _with_pair(value: Column, pair: Column) -> Column:
+    """The text of a JSON object with another ``pair``; all other fields stay as sent."""
+    fields = F.from_json(value, "map<string, variant>")
+    changed = F.transform_values(fields, lambda name, sent: F.when(name == "pair", pair.cast("variant")).otherwise(sent))
+    return F.to_json(changed, {"ignoreNullFields": "false"})
+
+
 def route_market(records: DataFrame) -> DataFrame:
     """Ticker and trade records with a pair, to per-pair channels."""
     msgs = _objects(records, ["rawticker", "rawtrade"]).withColumn(
@@ -31,12 +38,7 @@ def route_market(records: DataFrame) -> DataFrame:
     kind = F.when(F.col("topic") == "rawticker", "ticker").otherwise("trade")
     channel = F.concat(kind, F.lit("_"), F.replace(exchange_pair("pair"), F.lit("/"), F.lit("_")))
     symbol = standard_pair("pair")
-    # The decoded message with its pair rewritten in standard spelling.
-    ticker = F.from_json("value", schemas.TICKER_MESSAGE)
-    trade = F.from_json("value", schemas.TRADE_MESSAGE)
-    payload = F.when(F.col("topic") == "rawticker",
-                     F.to_json(ticker.withField("pair", symbol), {"ignoreNullFields": "false"})) \
-        .otherwise(F.to_json(trade.withField("pair", symbol), {"ignoreNullFields": "false"}))
+    payload = _with_pair(F.col("value"), symbol)
     return msgs.select("topic", "partition", "offset", F.lit(0).alias("pos"),
                        channel.alias("channel"), symbol.alias("symbol"), payload.alias("payload"))
 
@@ -48,9 +50,9 @@ def route_sentiment(records: DataFrame) -> DataFrame:
     tags = arts.select("topic", "partition", "offset", "m",
                        F.posexplode("m.cryptocurrencies_mentioned").alias("pos", "tag"))
     tags = tags.where(F.col("tag").isNotNull())
-    payload = F.to_json(F.struct(F.col("tag").alias("symbol"),
-                                 F.col("m.sentiment.score").alias("score"),
-                                 F.col("m.sentiment.label").alias("label"),
+    payload = F.to_json(F.struct(F.col("tag").alias("crypto_symbol"),
+                                 F.col("m.sentiment.score").alias("sentiment_score"),
+                                 F.col("m.sentiment.label").alias("sentiment_label"),
                                  F.col("m.title").alias("title"),
                                  F.col("m.website").alias("website")),
                         {"ignoreNullFields": "false"})

@@ -31,6 +31,27 @@ ALERT_RULES = [("pair null", "pair", None), ("last_price null", "last_price", No
                ("timestamp null", "timestamp", None), ("pair too long", "pair", 20)]
 
 
+# Required (!) and bounded columns of the stored tables, with the most characters allowed.
+STORED_COLUMNS = {
+    "ticks": "timestamp! pair!20 last!",
+    "trades": "timestamp! pair!20 price! volume! side!1",
+    "articles": "timestamp! article_id!255 title! url! website:100 sentiment_label:20",
+    "alerts": "timestamp! pair!20 last_price! change_percent! threshold! alert_type!20",
+    "sentiment_points": "timestamp! crypto_symbol!50 sentiment_score! sentiment_label!20 source!100",
+    "forecasts": "timestamp! crypto_symbol!50 predicted_price! model_name!50",
+}
+
+
+def stored_rules(table: str) -> list[tuple[str, str, int | None]]:
+    """The rules of a stored table, one per required column and one per length limit."""
+    rules = []
+    for column in STORED_COLUMNS[table].split():
+        name, limit = column.replace("!", ":").split(":")
+        rules += [(f"{name} null", name, None)] * ("!" in column)
+        rules += [(f"{name} too long", name, int(limit))] if limit else []
+    return rules
+
+
 def failure(spec) -> tuple[str, Column]:
     reason, col, limit = spec
     if limit is None:
@@ -54,10 +75,7 @@ def validate(df: DataFrame, rules) -> tuple[DataFrame, DataFrame]:
 
 def write_validated(df: DataFrame, rules, valid_path: str, reject_path: str,
                     mode: str = "append") -> None:
-    """Write passing rows and rejects (with reasons) as two outputs in one pass."""
-    checked = df.withColumn("reasons", reasons(rules)).persist()
-    try:
-        checked.where(F.size("reasons") == 0).drop("reasons").write.mode(mode).parquet(valid_path)
-        checked.where(F.size("reasons") > 0).write.mode(mode).parquet(reject_path)
-    finally:
-        checked.unpersist()
+    """Write passing rows and rejects (with reasons) as two outputs; each reads the input once, nothing is cached."""
+    valid, rejects = validate(df, rules)
+    valid.write.mode(mode).parquet(valid_path)
+    rejects.write.mode(mode).parquet(reject_path)

@@ -11,7 +11,7 @@ from marketlens.operators import indicators as IND
 from marketlens.operators.asof import backtest
 from marketlens.plans.market import HOURLY_CANDLES_SQL, hourly_candles
 from marketlens.session import run_dir
-from marketlens.sources.tables import read_distinct
+from marketlens.sources.tables import read_distinct, read_table
 
 
 def candle_indicator_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     forecasts = read_distinct(spark, base_dir, "forecasts", FORECAST_COLUMNS)
     forecasts = forecasts.withColumn(
         "pair", exchange_pair(F.concat(F.upper(strip_blanks("crypto_symbol")), F.lit("/USD"))))
-    ticks = read_distinct(spark, base_dir, "ticks", ["seq", "timestamp", "pair", "last"]) \
-        .withColumn("pair", exchange_pair("pair"))
+    # A repeated tick cannot change the latest price, so ticks need no de-duplication.
+    ticks = read_table(spark, base_dir, "ticks").select("seq", "timestamp", exchange_pair("pair").alias("pair"), "last")
     return backtest(forecasts, ticks)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.prices import ALERT_THRESHOLD, percent_change, previous_value, round_half_up
 from marketlens.sources.frames import classify_frames, ticker_frames, trade_frames
-from marketlens.sources.messages import encode_messages
+from marketlens.sources.messages import encode_alerts, encode_messages
 from marketlens.sources.tables import read_table
 
 
@@ -56,10 +56,10 @@ def feed_rows(tick: DataFrame, trades: DataFrame | None, threshold: float = ALER
                                                   "price", "volume"]],
         null.cast("string").alias("side"),
         F.when(F.col("change") > 0, "price_spike").otherwise("price_drop").alias("alert_type"),
-        "change")
-    out = tickers.unionByName(alerts)
+        "change", F.col("last").alias("alert_price"), F.lit(float(threshold)).alias("threshold"))
+    out = tickers.unionByName(alerts, allowMissingColumns=True)
     if trades is not None:
-        out = out.unionByName(trade_rows(trades))
+        out = out.unionByName(trade_rows(trades), allowMissingColumns=True)
     return out
 
 
@@ -69,7 +69,7 @@ def trade_rows(trades: DataFrame) -> DataFrame:
         F.lit("rawtrade").alias("topic"), "seq", "pos", "pair", "timestamp",
         *[null.cast("double").alias(c) for c in ["last", "bid", "ask", "volume_24h", "pct_change"]],
         "price", "volume", "side", null.cast("string").alias("alert_type"),
-        null.cast("double").alias("change"))
+        *[null.cast("double").alias(c) for c in ["change", "alert_price", "threshold"]])
 
 
 def feed_messages(frames: DataFrame, threshold: float = ALERT_THRESHOLD,
@@ -96,10 +96,13 @@ def encode_feed_messages(messages: DataFrame) -> DataFrame:
     fields = {
         "rawticker": ["pair", "last", "bid", "ask", "volume_24h", "timestamp", "pct_change"],
         "rawtrade": ["pair", "price", "volume", "timestamp", "side"],
-        "rawalert": ["pair", "alert_type", "change", "timestamp"],
     }
     parts = [encode_messages(messages.where(F.col("topic") == t), f, carry=["seq", "pos"])
              .select(F.lit(t).alias("topic"), "seq", "pos", "key", "value") for t, f in fields.items()]
+    alerts = messages.where(F.col("topic") == "rawalert").select(
+        "topic", "seq", "pos", "pair", "timestamp", F.col("alert_price").alias("last_price"),
+        F.col("change").alias("change_percent"), "threshold")
+    parts.append(encode_alerts(alerts, ["topic", "seq", "pos"]))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import routing as R
-from marketlens.sources.tables import read_table
+from marketlens.session import run_dir
+from marketlens.sources.messages import read_topic
+from marketlens.sources.tables import read_table, table_path
+from marketlens.streaming.delivery import TOPICS, start_delivery
+from marketlens.streaming.sinks import run_available
 
 ROUTED_COLUMNS = ["topic", "partition", "offset", "pos", "channel", "symbol"]
 
@@ -35,6 +40,20 @@ def live_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.route_all(topic_records(spark, base_dir)).select(*ROUTED_COLUMNS)
 
 
+PAYLOAD_FIELDS = ("pair STRING, last DOUBLE, price DOUBLE, crypto_symbol STRING, sentiment_score DOUBLE, "
+                  "sentiment_label STRING, title STRING, website STRING")
+
+
+def live_delivery_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live records streamed to their channels with their payloads, each delivered once."""
+    work = run_dir(spark, "live-delivery")
+    records = read_topic(spark, TOPICS, path=table_path(base_dir, "topic_records"))
+    run_available(start_delivery(records, f"{work}/delivered", f"{work}/_checkpoint", available_now=True))
+    return spark.read.parquet(f"{work}/delivered").select(
+        "topic", "partition", "offset", "pos", "channel", "payload", F.from_json("payload", PAYLOAD_FIELDS).alias("sent")
+    ).select("topic", "partition", "offset", "pos", "channel", "payload", "sent.*")
+
+
 _ROUTE_BASE = """
 WITH r AS (SELECT DISTINCT * FROM topic_records),
 o AS (SELECT *, try_cast(value AS JSON) AS j FROM r WHERE json_type(try_cast(value AS JSON)) = 'OBJECT')

@@ -70,6 +70,16 @@ def metric_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sustained.unionByName(streaks).unionByName(absent_alerts)
 
 
+def cpu_usage_by_instance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CPU use of each host on a 30-second grid, averaged across its cores."""
+    return MT.cpu_usage(read_table(spark, base_dir, "host_metrics"))
+
+
+def derived_metric_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host and broker alerts on rates, ratios and averages: replication, leader elections, disk, memory and CPU."""
+    return MT.host_alerts(read_table(spark, base_dir, "host_metrics"))
+
+
 def _series_sql(where: str, extra: str = "") -> str:
     return f"""
 s AS (SELECT name, array_to_string(list_transform(list_sort(map_entries(labels)),
@@ -142,3 +152,40 @@ p AS (SELECT t, topic, max(value) AS lag FROM v GROUP BY t, topic),
 q AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY lag DESC, topic) AS rank FROM p)
 SELECT t, CAST(rank AS INTEGER) AS rank, topic, lag FROM q WHERE rank <= 3
 """
+
+# Samples of all host series beside the 30-second marks (numbers since the epoch) whose trailing 5 minutes hold them.
+_HOST_MARKS_SQL = """
+WITH s AS (SELECT name, labels, labels['instance'] AS instance, epoch_us(timestamp) AS us, max(value) AS value
+           FROM host_metrics GROUP BY ALL),
+d AS (SELECT *, lag(value) OVER (PARTITION BY name, labels ORDER BY us) AS before FROM s),
+x AS (SELECT name, labels, instance, us, value, CASE WHEN value >= before THEN value - before ELSE value END AS grown,
+             unnest(range((us + 29999999) // 30000000, (us + 299999999) // 30000000 + 1)) AS m FROM d),
+w AS (SELECT name, labels, instance, m, arg_max(value, us) AS value, list(grown ORDER BY us) AS grown, list(us ORDER BY us) AS us
+      FROM x GROUP BY ALL),
+cpu AS (SELECT m, instance, count(*) AS cores, 100 - 100 * avg(grown[-1] / ((us[-1] - us[-2]) / 1000000)) AS value
+        FROM w WHERE name = 'node_cpu_seconds_total' AND labels['mode'] = 'idle' AND len(us) > 1 GROUP BY 1, 2)
+"""
+
+CPU_USAGE_BY_INSTANCE_SQL = _HOST_MARKS_SQL + """
+SELECT make_timestamp(m * 30000000)::TIMESTAMPTZ AS t, instance, cores, value AS cpu_used_pct FROM cpu
+"""
+
+DERIVED_METRIC_ALERTS_SQL = _HOST_MARKS_SQL + """
+, r AS (SELECT name, instance, m, max(list_sum(grown[2:]) / ((us[-1] - us[1]) / 1000000)) AS value
+        FROM w WHERE len(us) > 1 GROUP BY ALL),
+g AS (SELECT instance, m, max(value) FILTER (WHERE name = 'node_filesystem_avail_bytes' AND labels['mountpoint'] = '/') AS free,
+             max(value) FILTER (WHERE name = 'node_filesystem_size_bytes' AND labels['mountpoint'] = '/') AS size,
+             max(value) FILTER (WHERE name = 'node_memory_MemAvailable_bytes') AS available,
+             max(value) FILTER (WHERE name = 'node_memory_MemTotal_bytes') AS total,
+             max(value) FILTER (WHERE name = 'replica_underreplicated_partitions') AS behind
+      FROM w GROUP BY ALL),
+met AS (SELECT 'under_replicated' AS rule, instance, m, 10 AS marks FROM g WHERE behind > 0
+        UNION ALL SELECT 'isr_shrinks', instance, m, 10 FROM r WHERE name = 'replica_isr_shrinks_total' AND value > 0
+        UNION ALL SELECT 'leader_elections', instance, m, 10 FROM r WHERE name = 'controller_leader_elections_total' AND value > 0.1
+        UNION ALL SELECT 'disk_usage', instance, m, 10 FROM g WHERE size <> 0 AND free / size * 100 < 10
+        UNION ALL SELECT 'memory_usage', instance, m, 10 FROM g WHERE total <> 0 AND (1 - available / total) * 100 > 90
+        UNION ALL SELECT 'cpu_usage', instance, m, 20 FROM cpu WHERE value > 80),
+runs AS (SELECT *, m - row_number() OVER (PARTITION BY rule, instance ORDER BY m) AS run FROM met)
+SELECT rule, instance, make_timestamp((min(m) + any_value(marks)) * 30000000)::TIMESTAMPTZ AS fired_at, 'warning' AS severity
+FROM runs GROUP BY rule, instance, run HAVING max(m) - min(m) >= any_value(marks)
+"""

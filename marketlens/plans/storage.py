@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import rollups as RU
 from marketlens.operators.candles import ohlc
 from marketlens.operators.prices import canonical_pairs
 from marketlens.plans.news import sentiment_hourly
+from marketlens.operators.validation import STORED_COLUMNS, stored_rules, write_validated
 from marketlens.session import run_dir
 from marketlens.sources.messages import encode_messages
 from marketlens.sources.tables import TIMESERIES_TABLES, distinct_rows, read_table
@@ -84,3 +88,29 @@ def retention_sweep(spark: SparkSession, tables_dir: str, now: str = "2024-03-31
 TIMESERIES_LAYOUT_WRITE_SQL = """
 SELECT seq, timestamp, pair, price, volume, side, CAST(timestamp AS DATE) AS date FROM trades
 """
+
+
+def stored_table_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of each stored table that break a required field or length limit, counted per rule.
+
+    Passing rows and rejects with their reasons are written apart, in a folder for each table.
+    """
+    path, counts = run_dir(spark, "validated"), []
+    for table in STORED_COLUMNS:
+        rules = stored_rules(table)
+        write_validated(read_table(spark, base_dir, table), rules, f"{path}/{table}/valid", f"{path}/{table}/rejects")
+        found = (spark.read.parquet(f"{path}/{table}/rejects").select(F.explode("reasons").alias("reason"))
+                 .groupBy("reason").agg(F.count("*").alias("failing_rows")))
+        every = spark.createDataFrame([(table, column, "null" if limit is None else "too long", reason)
+                                       for reason, column, limit in rules],
+                                      "table_name string, column_name string, rule string, reason string")
+        counts.append(every.join(found, "reason", "left").select(
+            "table_name", "column_name", "rule", F.coalesce("failing_rows", F.lit(0)).alias("failing_rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+STORED_TABLE_VALIDATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{'null' if limit is None else 'too long'}' AS rule, "
+    f"count(*) FILTER (WHERE {column} IS NULL) AS failing_rows FROM {table}" if limit is None else
+    f"SELECT '{table}', '{column}', 'too long', count(*) FILTER (WHERE length({column}) > {limit}) FROM {table}"
+    for table in STORED_COLUMNS for _, column, limit in stored_rules(table))

@@ -14,16 +14,13 @@ from marketlens.operators.news import ENTRY_COLUMNS
 from marketlens.session import run_dir
 from marketlens.sources import schemas
 from marketlens.sources.feeds import feed_entries
-from marketlens.sources.messages import encode_messages
+from marketlens.sources.messages import encode_alerts
 from marketlens.sources.tables import stream_source_path, table_path
 from marketlens.streaming import windows as SW
 from marketlens.streaming.ingest import INGESTS, run_ingest
 from marketlens.streaming.sinks import append_once, file_sink, read_table_dir, run_available
 from marketlens.streaming.state import alert_rows, first_entries_stream, tick_changes
 
-# Fields of an alert message on the alert topic.
-ALERT_FIELDS = ["pair", "last_price", "change_percent", "threshold", "alert_type", "timestamp"]
-
 
 def _ingest(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     work = run_dir(spark, f"ingest-{topic}")
@@ -76,7 +73,7 @@ def tick_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     def write(df, batch_id):
         df = df.persist()
         try:
-            encoded = encode_messages(alert_rows(df), ALERT_FIELDS, carry=["seq"])
+            encoded = encode_alerts(alert_rows(df), carry=["seq"])
             append_once(df, [(table, df), (alerts, encoded)], ["seq"], "seq")
         finally:
             df.unpersist()

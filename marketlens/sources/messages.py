@@ -20,7 +20,7 @@ RECORD_KEY = ["topic", "partition", "offset"]
 def read_topic(spark: SparkSession, topic: str, *, source: str = "files", path: str | None = None,
                bootstrap_servers: str | None = None, starting_offsets: str = "earliest",
                max_per_trigger: int | None = None, streaming: bool = True) -> DataFrame:
-    """Records of one topic as ``topic, partition, offset, key, value, kafka_ts``.
+    """Records of one topic, or of several separated by commas, as ``topic, partition, offset, key, value, kafka_ts``.
 
     ``source='kafka'`` subscribes through the Kafka connector from
     ``starting_offsets``; ``source='files'`` replays Parquet files of
@@ -45,7 +45,7 @@ def read_topic(spark: SparkSession, topic: str, *, source: str = "files", path:
         raw = reader.parquet(stream_source_path(path))
     else:
         raw = spark.read.parquet(path)
-    return raw.where(F.col("topic") == topic).select(
+    return raw.where(F.col("topic").isin(topic.split(","))).select(
         "topic", "partition", "offset", "key", "value", "kafka_ts")
 
 
@@ -135,6 +135,14 @@ def decode_alerts(records: DataFrame) -> DataFrame:
         F.when(change > 0, "PRICE_UP").otherwise("PRICE_DOWN").alias("alert_type"))
 
 
+def encode_alerts(alerts: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Price alerts as keyed messages in the shape with ``change`` and epoch milliseconds, as ``decode_alerts`` reads them."""
+    millis = (F.unix_micros("timestamp").cast("decimal(20,0)") / F.lit(1000)).cast("decimal(23,3)")
+    value = F.to_json(F.struct("pair", F.col("last_price").alias("last"), F.col("change_percent").alias("change"), "threshold",
+                               millis.alias("timestamp")), {"ignoreNullFields": "false"})
+    return alerts.select(*(carry or []), F.col("pair").alias("key"), value.alias("value"))
+
+
 def encode_messages(df: DataFrame, fields: list[str], key: str = "pair",
                     epoch_fields: tuple[str, ...] = ("timestamp",),
                     carry: list[str] | None = None) -> DataFrame:

@@ -35,7 +35,9 @@ def _existing_keys(spark: SparkSession, table_dir: str, keys: list[str], ranges:
 
     try:
         done = spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     cond = None
     for r in ranges:
@@ -43,7 +45,7 @@ def _existing_keys(spark: SparkSession, table_dir: str, keys: list[str], ranges:
         if group_col is not None:
             c = (F.col(group_col) == r[group_col]) & c
         cond = c if cond is None else cond | c
-    return done.where(cond).select(*keys)
+    return (done if cond is None else done.where(cond)).select(*keys)
 
 
 def append_once(df: DataFrame, outputs: list, keys: list[str], range_col: str,
@@ -58,10 +60,10 @@ def append_once(df: DataFrame, outputs: list, keys: list[str], range_col: str,
     by = [group_col] if group_col else []
     ranges = [r.asDict() for r in df.groupBy(*by).agg(F.min(range_col).alias("lo"),
                                                       F.max(range_col).alias("hi")).collect()]
-    if not ranges:
-        return
     for table_dir, rows in outputs:
         seen = _existing_keys(spark, table_dir, keys, ranges, group_col, range_col)
+        if seen is not None and not ranges:
+            continue  # nothing new; without a table yet, the empty rows give it its columns
         fresh = rows if seen is None else rows.join(seen.distinct(), keys, "left_anti")
         fresh.write.mode("append").parquet(table_dir)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -9,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["ticks", "trades", "alerts", "articles", "sentiment_points", "forecasts",
-          "market_frames", "topic_records", "feed_fetches", "web_pages", "metric_samples",
+          "market_frames", "topic_records", "feed_fetches", "web_pages", "metric_samples", "host_metrics",
           "tracked_symbols"]
 
 
@@ -52,6 +53,8 @@ def _plain(v):
         return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
     return v
