@@ -1,150 +1,113 @@
 """Table maintenance: hourly rollups with bounded refresh, retention and time-series layout.
 
-Stored tables here are append-only Parquet folders partitioned by time: a
-rollup by ``bucket_date`` (the UTC date of its hourly buckets), a laid-out base table by
-``date``. Every write adds files tagged with a ``_version``; a reader keeps,
-per partition, only the rows of its latest version, and a version holding
-just a ``_tombstone`` row marks the partition empty. Refresh and retention
-therefore replace partitions by appending, and never delete files: old
-versions are left for the storage's own lifecycle rules to expire.
+Tables are plain Parquet folders partitioned by UTC date, and writes append to
+them. Refresh and retention work on the folder's external table in the
+session's catalog: rewritten days get new files and their partitions point
+there, expired days are dropped from the table. Files are never deleted;
+those that no partition names are left to the storage's lifecycle rules, so
+read a maintained table by its name (``spark.table``).
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Callable
-from datetime import timedelta, timezone
+from datetime import date, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import exchange_pair
 from marketlens.functions.timeutil import duration_seconds, ts_lit, utc, utc_date
-from marketlens.operators.joins import broadcast_if_small
 
 BUCKET_PARTITION = "bucket_date"
-VERSION = "_version"
-TOMBSTONE = "_tombstone"
 
 
-def new_version() -> int:
-    """A version number later than any written before (microseconds since the epoch)."""
-    return time.time_ns() // 1000
-
-
-def _tag(df: DataFrame, version: int, tombstone: bool = False) -> DataFrame:
-    return df.withColumn(VERSION, F.lit(version).cast("long")).withColumn(TOMBSTONE, F.lit(tombstone))
-
-
-def _tombstones(spark: SparkSession, schema, part_col: str, values: list, version: int) -> DataFrame:
-    """One marker row per replaced partition value, all data columns NULL."""
-    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != part_col]
-    keys = spark.createDataFrame([(str(v),) for v in values], f"{part_col} string")
-    return _tag(keys.select(*cols, part_col), version, tombstone=True)
+def write_rollup(rollup: DataFrame, path: str) -> None:
+    """Append a materialized rollup (with a ``bucket`` column) to what is stored, by UTC date."""
+    (rollup.withColumn(BUCKET_PARTITION, utc_date("bucket")).repartition(BUCKET_PARTITION)
+     .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
 
 
-def read_versioned(spark: SparkSession, path: str, part_col: str) -> DataFrame:
-    """The current rows of a versioned table.
+def write_timeseries(df: DataFrame, path: str, key: str = "pair") -> None:
+    """Append a table laid out by UTC date, rows within a date sorted by canonical key, time and seq.
 
-    A marker replaces all rows of its partition written before it. Plain
-    appends carry no marker, so they add to what is there.
+    Date partitions prune time ranges; the sort makes Parquet row-group
+    statistics on the key and time selective, so key lookups read little. A
+    busy day is spread over many tasks by key and time.
     """
-    df = spark.read.parquet(path)
-    latest = df.where(TOMBSTONE).groupBy(part_col).agg(F.max(VERSION).alias("_latest"))
-    current = df.join(broadcast_if_small(latest), part_col, "left")
-    return (current.where((F.col(VERSION) >= F.coalesce("_latest", F.lit(0))) & ~F.col(TOMBSTONE))
-            .drop("_latest", VERSION, TOMBSTONE))
-
+    (df.withColumn("date", utc_date("timestamp"))
+     .withColumn("_key", exchange_pair(key) if key == "pair" else F.upper(F.col(key)))
+     .repartitionByRange("date", "_key", "timestamp")
+     .sortWithinPartitions("date", "_key", "timestamp", "seq")
+     .drop("_key")
+     .write.mode("append").partitionBy("date").parquet(path))
 
-def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Append a materialized rollup (with a ``bucket`` column) to what is stored, by UTC date."""
-    (_tag(rollup.withColumn(BUCKET_PARTITION, utc_date("bucket")), new_version())
-     .repartition(BUCKET_PARTITION)
-     .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
 
+def register_table(spark: SparkSession, path: str, name: str) -> str:
+    """Make a partitioned Parquet folder an external table of the catalog; returns its name."""
+    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.recoverPartitions(name)
+    return name
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return read_versioned(spark, path, BUCKET_PARTITION).drop(BUCKET_PARTITION)
 
+def replace_days(spark: SparkSession, table: str, column: str, days: list[date], rows: DataFrame) -> None:
+    """Let the partitions of ``days`` hold ``rows`` instead; days without rows are dropped.
 
-def refresh_rollup(spark: SparkSession, base: DataFrame, path: str, aggregate: Callable[[DataFrame], DataFrame],
+    ``rows`` may read the table itself: they go to a new folder beside it first.
+    """
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    path = f"{location}-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(column).parquet(path)
+    filled = {r[0] for r in spark.read.schema(rows.schema).parquet(path).select(column).distinct().collect()}
+    for day in days:
+        partition = f"PARTITION ({column} = DATE '{day}')"
+        if day in filled:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}/{column}={day}'")
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}/{column}={day}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+
+
+def refresh_rollup(spark: SparkSession, base: DataFrame, table: str, aggregate: Callable[[DataFrame], DataFrame],
                    now, start: str = "4 hours", end: str = "1 hour") -> DataFrame:
     """Recompute whole hourly buckets starting in ``[now - start, now - end)``; keep all others.
 
     Only base rows of that range are aggregated, so late rows for older hours
-    are never folded in. The days the range touches (one or two) get a new
-    version holding their other hours unchanged and the recomputed hours,
-    and a marker that replaces their earlier rows. Refreshing twice with the
-    same ``now`` gives the same rollup.
+    are never folded in. The days the range touches (one or two) are rewritten
+    with their other hours unchanged. Refreshing twice with the same ``now``
+    gives the same rollup.
     """
     now = utc(now)
     lo = now - timedelta(seconds=duration_seconds(start))
     hi = now - timedelta(seconds=duration_seconds(end))
-    version = new_version()
-    rows = base.where((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
-    current = read_versioned(spark, path, BUCKET_PARTITION)
-    data_cols = [c for c in current.columns if c != BUCKET_PARTITION]
     first_day = lo.astimezone(timezone.utc).date()
     last_day = (hi - timedelta(microseconds=1)).astimezone(timezone.utc).date()
     days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     in_range = (F.col("bucket") >= ts_lit(lo)) & (F.col("bucket") < ts_lit(hi))
-    kept = current.where(F.col(BUCKET_PARTITION).isin(days) & ~in_range)
+    kept = spark.table(table).where(F.col(BUCKET_PARTITION).isin(days) & ~in_range)
+    rows = base.where((F.col("timestamp") >= ts_lit(lo)) & (F.col("timestamp") < ts_lit(hi)))
     fresh = aggregate(rows).where(in_range).withColumn(BUCKET_PARTITION, utc_date("bucket"))
-    new = kept.select(*data_cols, BUCKET_PARTITION).unionByName(fresh.select(*data_cols, BUCKET_PARTITION)) \
-        .persist()
-    try:
-        marks = _tombstones(spark, new.schema, BUCKET_PARTITION, days, version) \
-            .withColumn(BUCKET_PARTITION, F.to_date(BUCKET_PARTITION))
-        (_tag(new, version).unionByName(marks)
-         .repartition(BUCKET_PARTITION)
-         .write.mode("append").partitionBy(BUCKET_PARTITION).parquet(path))
-    finally:
-        new.unpersist()
-    return read_rollup(spark, path)
-
-
-def write_timeseries(df: DataFrame, path: str, key: str = "pair") -> None:
-    """Append a table laid out by UTC date, rows within a date sorted by canonical key, time and seq.
-
-    Date partitions prune time ranges; the sort makes Parquet row-group
-    statistics on the key and time selective, so key lookups read little.
-    Read it back with ``read_timeseries``.
-    """
-    (_tag(df.withColumn("date", utc_date("timestamp")), new_version())
-     .withColumn("_key", exchange_pair(key) if key == "pair" else F.upper(F.col(key)))
-     .repartitionByRange("date", "_key", "timestamp")
-     .sortWithinPartitions("date", "_key", "timestamp", "seq")
-     .drop("_key")
-     .write.mode("append").partitionBy("date").parquet(path))
-
+    replace_days(spark, table, BUCKET_PARTITION, days, kept.unionByName(fresh).repartition(BUCKET_PARTITION))
+    return spark.table(table).drop(BUCKET_PARTITION)
 
-def read_timeseries(spark: SparkSession, path: str) -> DataFrame:
-    return read_versioned(spark, path, "date")
 
+def apply_retention(spark: SparkSession, table: str, now, keep: str = "90 days") -> dict[str, int]:
+    """Remove rows older than ``now - keep`` from a table partitioned by ``date``.
 
-def apply_retention(spark: SparkSession, path: str, now, keep: str = "90 days") -> dict[str, int]:
-    """Remove rows older than ``now - keep`` from a date-partitioned table.
-
-    Wholly expired dates and the date holding the cut-off get a marker that
-    replaces their rows, the latter with its kept rows; later dates are not
-    touched. Returns the rows kept and removed (repeated rows counted).
+    Wholly expired dates are dropped and the date holding the cut-off is
+    rewritten; later dates are not read but for their count. Returns the rows
+    kept and removed (repeated rows counted).
     """
     cutoff = utc(now) - timedelta(seconds=duration_seconds(keep))
     cut_date = cutoff.astimezone(timezone.utc).date()
-    table = read_timeseries(spark, path)
-    expired = table.where(F.col("timestamp") < ts_lit(cutoff))
-    removed = expired.count()
-    if removed == 0:
-        return {"kept_rows": table.count(), "removed_rows": 0}
-    version = new_version()
-    # One value per expired day.
-    old_dates = [str(r[0]) for r in expired.select("date").distinct().collect() if r[0] < cut_date]
-    edge = table.where((F.col("date") == F.lit(cut_date)) & (F.col("timestamp") >= ts_lit(cutoff)))
-    data_cols = [c for c in table.columns if c != "date"]
-    marks = _tombstones(spark, table.schema, "date", [*old_dates, str(cut_date)], version).withColumn(
-        "date", F.to_date("date"))
-    kept_edge = _tag(edge.select(*data_cols, "date"), version)
-    (kept_edge.unionByName(marks).select(*data_cols, "date", VERSION, TOMBSTONE)
-     .write.mode("append").partitionBy("date").parquet(path))
-    kept = read_timeseries(spark, path).count()
-    return {"kept_rows": kept, "removed_rows": removed}
+    rows = spark.table(table)
+    # One value per day that has expired rows.
+    expired = {r["date"]: r["count"] for r in rows.where((F.col("date") <= F.lit(cut_date)) & (F.col("timestamp") < ts_lit(cutoff)))
+               .groupBy("date").count().collect()}
+    if cut_date in expired:
+        edge = rows.where((F.col("date") == F.lit(cut_date)) & (F.col("timestamp") >= ts_lit(cutoff)))
+        replace_days(spark, table, "date", [cut_date], edge)
+    if old := [f"PARTITION (date = DATE '{day}')" for day in sorted(expired) if day < cut_date]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(old)}")
+    return {"kept_rows": spark.table(table).count(), "removed_rows": sum(expired.values())}

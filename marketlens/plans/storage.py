@@ -27,7 +27,7 @@ def timeseries_layout_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trades written by UTC date, sorted by canonical pair and time within a date, and read back."""
     out = f"{run_dir(spark, 'layout')}/trades"
     RU.write_timeseries(read_table(spark, base_dir, "trades"), out, "pair")
-    return RU.read_timeseries(spark, out).select("seq", "timestamp", "pair", "price", "volume", "side", "date")
+    return spark.read.parquet(out).select("seq", "timestamp", "pair", "price", "volume", "side", "date")
 
 
 def ticker_messages(ticks: DataFrame) -> DataFrame:
@@ -55,14 +55,14 @@ def hourly_sentiment(points: DataFrame) -> DataFrame:
     return sentiment_hourly(rows)
 
 
-def refresh_ohlc_rollup(spark: SparkSession, base_dir: str, rollup_path: str, now) -> DataFrame:
+def refresh_ohlc_rollup(spark: SparkSession, base_dir: str, rollup: str, now) -> DataFrame:
     """Refresh the stored hourly candle rollup for ``[now - 4 h, now - 1 h)`` only."""
-    return RU.refresh_rollup(spark, read_table(spark, base_dir, "ticks"), rollup_path, hourly_ohlc, now)
+    return RU.refresh_rollup(spark, read_table(spark, base_dir, "ticks"), rollup, hourly_ohlc, now)
 
 
-def refresh_sentiment_rollup(spark: SparkSession, base_dir: str, rollup_path: str, now) -> DataFrame:
+def refresh_sentiment_rollup(spark: SparkSession, base_dir: str, rollup: str, now) -> DataFrame:
     """Refresh the stored hourly sentiment rollup for ``[now - 4 h, now - 1 h)`` only."""
-    return RU.refresh_rollup(spark, read_table(spark, base_dir, "sentiment_points"), rollup_path,
+    return RU.refresh_rollup(spark, read_table(spark, base_dir, "sentiment_points"), rollup,
                              hourly_sentiment, now)
 
 
@@ -72,15 +72,15 @@ def layout_tables(spark: SparkSession, base_dir: str, out_dir: str) -> None:
         RU.write_timeseries(read_table(spark, base_dir, t), f"{out_dir}/{t}", LAYOUT_KEYS[t])
 
 
-def retention_sweep(spark: SparkSession, tables_dir: str, now: str = "2024-03-31 00:00",
+def retention_sweep(spark: SparkSession, tables: dict[str, str], now: str = "2024-03-31 00:00",
                     keep: str = "90 days") -> DataFrame:
-    """Remove expired rows from the six date-partitioned tables under ``tables_dir``.
+    """Remove expired rows from date-partitioned catalog tables, given by the name each is reported under.
 
-    One row per table with the physical rows kept and removed.
+    One row per table with the rows kept and removed.
     """
     rows = []
-    for t in TIMESERIES_TABLES:
-        counts = RU.apply_retention(spark, f"{tables_dir}/{t}", now, keep)
+    for t, table in tables.items():
+        counts = RU.apply_retention(spark, table, now, keep)
         rows.append((t, counts["kept_rows"], counts["removed_rows"]))
     return spark.createDataFrame(rows, "table_name STRING, kept_rows BIGINT, removed_rows BIGINT")
 

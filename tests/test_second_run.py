@@ -16,10 +16,22 @@ def test_appends_to_one_day_add_up(spark, tmp_path):
     rows = [(i, at + dt.timedelta(days=i % 2), "XBT/USD") for i in range(6)]
     for part in (rows[:3], rows[3:]):
         rollups.write_timeseries(spark.createDataFrame(part, "seq long, timestamp timestamp, pair string"), path)
-    assert sorted(r.seq for r in rollups.read_timeseries(spark, path).collect()) == list(range(6))
+    assert sorted(r.seq for r in spark.read.parquet(path).collect()) == list(range(6))
+    table = rollups.register_table(spark, path, "swept_trades")
     now = at + dt.timedelta(days=1)
-    assert rollups.apply_retention(spark, path, now, "1 hour") == {"kept_rows": 3, "removed_rows": 3}
-    assert rollups.apply_retention(spark, path, now, "1 hour") == {"kept_rows": 3, "removed_rows": 0}
+    assert rollups.apply_retention(spark, table, now, "1 hour") == {"kept_rows": 3, "removed_rows": 3}
+    assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["date=2024-03-02"]
+    assert rollups.apply_retention(spark, table, now, "1 hour") == {"kept_rows": 3, "removed_rows": 0}
+
+
+def test_retention_rewrites_the_day_of_the_cut(spark, tmp_path):
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, at + dt.timedelta(hours=6 * i), "XBT/USD") for i in range(8)]
+    rollups.write_timeseries(spark.createDataFrame(rows, "seq long, timestamp timestamp, pair string"), str(tmp_path / "t"))
+    table = rollups.register_table(spark, str(tmp_path / "t"), "cut_trades")
+    for removed in (2, 0):
+        assert rollups.apply_retention(spark, table, rows[2][1], "0 hours") == {"kept_rows": 6, "removed_rows": removed}
+    assert sorted(r.seq for r in spark.table(table).collect()) == list(range(2, 8))
 
 
 def test_text_after_a_json_value_is_rejected(spark):
@@ -63,3 +75,14 @@ def test_application_goes_on_with_later_input(spark, tmp_path):
         return spark.read.parquet(tables["prediction_data"]).count()
 
     assert forecasts("twice", [halves[:1], halves[1:]]) == forecasts("once", [halves]) > 0
+
+
+def test_page_paragraphs_end_with_their_container(spark):
+    # Made-up pages: an open paragraph in a figure, one with a list in it, and nested removed elements.
+    long = "A paragraph that is long enough to count as text of the page."
+    pages = {f"<article><figure><p>{long}</figure>outside</article>": long,
+             f"<article><ul><li><p>{long}</ul>outside<p>{long} <b>B</b></article>outside": f"{long} {long} B",
+             f"<article><aside>a<aside>b</aside><p>{long}</p></aside><p>{long}</p></article>": long,
+             f"<p>{long}<ul><li>x</li></ul> more": f"{long}x more", "": None}
+    df = spark.createDataFrame([(p,) for p in [*pages, None]], "html string")
+    assert [r[0] for r in df.select(feeds.extract_content(F.col("html"))).collect()] == [*pages.values(), None]

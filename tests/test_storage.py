@@ -38,10 +38,11 @@ def test_rollup_refresh_only_touches_its_range(spark, sf_dir):
     path = f"{run_dir(spark, 'test-rollup')}/r"
     cut = ticks.select(F.median("seq")).first()[0]
     RU.write_rollup(ST.hourly_ohlc(ticks.where(F.col("seq") <= cut)), path)
-    prior = RU.read_rollup(spark, path).toPandas()
+    prior = spark.read.parquet(path).drop(RU.BUCKET_PARTITION).toPandas()
+    table = RU.register_table(spark, path, "refreshed_rollup")
     now = "2024-03-20 00:00"
-    once = ST.refresh_ohlc_rollup(spark, sf_dir, path, now).toPandas()
-    twice = ST.refresh_ohlc_rollup(spark, sf_dir, path, now).toPandas()
+    once = ST.refresh_ohlc_rollup(spark, sf_dir, table, now).toPandas()
+    twice = ST.refresh_ohlc_rollup(spark, sf_dir, table, now).toPandas()
     assert_frames_match(once, twice)
     lo, hi = "2024-03-19 20:00:00", "2024-03-19 23:00:00"
 
