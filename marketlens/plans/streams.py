@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.news import ENTRY_COLUMNS
+from marketlens.operators.prices import ALERT_THRESHOLD, canonical_pairs
 from marketlens.session import run_dir
 from marketlens.sources import schemas
 from marketlens.sources.feeds import feed_entries
 from marketlens.sources.messages import encode_alerts
 from marketlens.sources.tables import stream_source_path, table_path
 from marketlens.streaming import windows as SW
+from marketlens.streaming.changes import alert_rows, batch_changes
 from marketlens.streaming.ingest import INGESTS, run_ingest
 from marketlens.streaming.sinks import append_once, file_sink, read_table_dir, run_available
-from marketlens.streaming.state import alert_rows, first_entries_stream, tick_changes
+from marketlens.streaming.state import first_entries_stream
+
+
+# Files a micro-batch of ticks or frames reads at most.
+FILES_PER_BATCH = 1000
 
 
 def _ingest(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -62,25 +68,30 @@ def _run(query) -> None:
 def tick_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live tick changes against each pair's previously arrived tick, alerts sent to the alert topic.
 
-    The last price per pair lives in the checkpointed state; a restart
+    The last price per pair is kept after every micro-batch; a restart
     continues from it.
     """
-    work = run_dir(spark, "tick-changes")
-    ticks = _stream_of(spark, table_path(base_dir, "ticks"), schemas.TICKS)
-    changes = tick_changes(ticks)
+    table = run_tick_changes(spark, table_path(base_dir, "ticks"), run_dir(spark, "tick-changes"))
+    return read_table_dir(spark, table).select("seq", "pair", "timestamp", "last", "change", "is_alert")
+
+
+def run_tick_changes(spark: SparkSession, ticks_path: str, work: str, max_files: int = FILES_PER_BATCH) -> str:
+    """Stream a folder of ticks into changes and alert messages under ``work``; returns the table of changes."""
+    ticks = canonical_pairs(_stream_of(spark, ticks_path, schemas.TICKS, max_files)).select("seq", "pair", "timestamp", "last")
     table, alerts = f"{work}/tick_changes", f"{work}/rawalert"
 
     def write(df, batch_id):
-        df = df.persist()
+        changes = batch_changes(df, batch_id, f"{work}/last_prices")
+        changes = changes.withColumn("is_alert", F.coalesce(F.abs("change") >= ALERT_THRESHOLD, F.lit(False))).persist()
         try:
-            encoded = encode_alerts(alert_rows(df), carry=["seq"])
-            append_once(df, [(table, df), (alerts, encoded)], ["seq"], "seq")
+            encoded = encode_alerts(alert_rows(changes), carry=["seq"])
+            append_once(changes, [(table, changes), (alerts, encoded)], ["seq"], "seq")
         finally:
-            df.unpersist()
+            changes.unpersist()
 
-    _run(changes.writeStream.queryName("tick_changes").option("checkpointLocation", f"{work}/_checkpoint")
+    _run(ticks.writeStream.queryName("tick_changes").option("checkpointLocation", f"{work}/_checkpoint")
          .foreachBatch(write).trigger(availableNow=True).start())
-    return read_table_dir(spark, table).select("seq", "pair", "timestamp", "last", "change", "is_alert")
+    return table
 
 
 def article_dedup_stream(spark: SparkSession, base_dir: str, horizon: str = "7 days") -> DataFrame:
@@ -203,30 +214,28 @@ def sustained_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def exchange_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw exchange frames streamed into ticker, trade and alert messages on their topics.
 
-    Ticker changes keep the last price per pair in checkpointed state; every
+    The last price per pair is kept after every micro-batch of tickers; every
     message is published as JSON keyed by pair (NULL fields kept) to a topic
     folder, each (topic, seq, pos) once. The ticker and trade queries run
     together and write to folders of their own.
     """
     from marketlens.plans.exchange import FEED_COLUMNS, encode_feed_messages, feed_rows, trade_rows
     from marketlens.sources.frames import classify_frames, ticker_frames, trade_frames
-    from marketlens.streaming.state import feed_ticker_changes
 
     work = run_dir(spark, "exchange-feed")
-    frames = _stream_of(spark, table_path(base_dir, "market_frames"), schemas.MARKET_FRAMES)
+    frames = _stream_of(spark, table_path(base_dir, "market_frames"), schemas.MARKET_FRAMES, FILES_PER_BATCH)
     classified = classify_frames(frames)
-    tickers = feed_ticker_changes(ticker_frames(classified).where(F.col("last").isNotNull()))
+    tickers = ticker_frames(classified).where(F.col("last").isNotNull())
     rows_dir, topic_dir = f"{work}/feed_rows", f"{work}/topics"
 
     def publish(df, batch_id):
-        df = df.persist()
+        rows = feed_rows(batch_changes(df, batch_id, f"{work}/last_prices"), None).persist()
         try:
-            rows = feed_rows(df, None)
             append_once(rows, [(f"{rows_dir}/source=tickers", rows),
                                (f"{topic_dir}/source=tickers", encode_feed_messages(rows))],
                         ["topic", "seq", "pos"], "seq")
         finally:
-            df.unpersist()
+            rows.unpersist()
 
     def publish_trades(df, batch_id):
         rows = trade_rows(df)

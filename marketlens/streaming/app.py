@@ -1,6 +1,6 @@
 """The streaming application: four ingest streams and two analytics streams.
 
-``run_app`` starts the ingest streams (ticker, trade, article, alert topics)
+``start_app`` keeps all six running. ``run_app`` processes what is there and ends: it starts the ingest streams (ticker, trade, article, alert topics)
 and the forecast stream together, each with its own checkpoint under
 ``work_dir``; when all available input is processed the sentiment stream
 runs over the article table they wrote. If any query fails, all are
@@ -19,10 +19,11 @@ from marketlens.sources import messages as M
 from marketlens.sources import schemas
 from marketlens.sources.tables import stream_source_path
 from marketlens.streaming import windows as SW
-from marketlens.streaming.ingest import INGESTS, TABLES, start_ingest
+from marketlens.streaming.ingest import TABLES, accepted, start_ingest
 from marketlens.streaming.sinks import read_table_dir
 
 OUTPUT_TABLES = ["ticker_data", "trade_data", "article_data", "alert_data", "sentiment_data", "prediction_data"]
+ANALYTICS = ["prediction_data", "sentiment_data"]
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
@@ -43,6 +44,41 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
                     raise RuntimeError(f"streaming query {q.name} failed") from q.exception()
 
 
+def _start_ingests(spark: SparkSession, records_path: str, work_dir: str, available_now: bool) -> list[StreamingQuery]:
+    return [start_ingest(M.read_topic(spark, topic, source="files", path=records_path), topic, f"{work_dir}/{table}",
+                         f"{work_dir}/{table}_rejects", f"{work_dir}/_checkpoints/{table}", available_now)
+            for topic, table in TABLES.items()]
+
+
+def _start_analytics(spark: SparkSession, name: str, ticks_path: str, work_dir: str, available_now: bool) -> StreamingQuery:
+    """Start the forecast stream over ticks or the sentiment stream over the article table."""
+    forecast = name == "prediction_data"
+    schema = SW.TICK_ROWS if forecast else SW.ARTICLE_ROWS
+    control = SW.control_stream(spark, f"{work_dir}/_control/{name}", schema)
+    if forecast:
+        rows = spark.readStream.schema(schemas.TICKS).parquet(stream_source_path(ticks_path))
+    else:
+        rows = spark.readStream.schema(schema).parquet(f"{work_dir}/article_data")
+    build = SW.forecast_stream if forecast else SW.sentiment_stream
+    return SW.start_windowed(build(rows.select(*control.columns).unionByName(control)), f"{work_dir}/{name}",
+                             f"{work_dir}/_checkpoints/{name}", name, available_now)
+
+
+def start_app(spark: SparkSession, records_path: str, ticks_path: str, work_dir: str) -> list[StreamingQuery]:
+    """Start all six streams together and keep them running as input arrives.
+
+    Pass the queries to ``await_all`` to wait on them: it stops all when one
+    fails. Stopped queries go on from their checkpoints when the application
+    is started again with the same ``work_dir``.
+    """
+    spark.streams.resetTerminated()  # failures of earlier queries are not this application's
+    # The sentiment stream needs the folder of the article table from the start.
+    records = spark.createDataFrame([], M.read_topic(spark, "rawarticle", source="files", path=records_path).schema)
+    accepted(records, "rawarticle").write.mode("append").parquet(f"{work_dir}/article_data")
+    return [*_start_ingests(spark, records_path, work_dir, False),
+            *(_start_analytics(spark, name, ticks_path, work_dir, False) for name in ANALYTICS)]
+
+
 def run_app(spark: SparkSession, records_path: str, ticks_path: str, work_dir: str,
             close_windows: bool = False) -> dict[str, str]:
     """Run the six streams over all available input; returns each output table's folder.
@@ -53,42 +89,17 @@ def run_app(spark: SparkSession, records_path: str, ticks_path: str, work_dir: s
     with an end-of-input marker; every later row would then be late, so it is
     only for a finite replay whose ``work_dir`` is not used again.
     """
-    tables = {t: f"{work_dir}/{t}" for t in OUTPUT_TABLES}
-    checkpoints = f"{work_dir}/_checkpoints"
-
-    def forecast(control):
-        ticks = (spark.readStream.schema(schemas.TICKS).parquet(stream_source_path(ticks_path))
-                 .select("seq", "timestamp", "pair", "last"))
-        return SW.forecast_stream(ticks.unionByName(control))
-
-    def sentiment(control):
-        cols = [c.split()[0] for c in SW.ARTICLE_ROWS.split(", ")]
-        arts = spark.readStream.schema(SW.ARTICLE_ROWS).parquet(tables["article_data"]).select(*cols)
-        return SW.sentiment_stream(arts.unionByName(control))
-
-    analytics = {"prediction_data": (forecast, SW.tick_marker(spark), SW.TICK_ROWS),
-                 "sentiment_data": (sentiment, SW.article_marker(spark), SW.ARTICLE_ROWS)}
-
-    def start_analytics(name):
-        build, _, schema = analytics[name]
-        control = SW.control_stream(spark, f"{work_dir}/_control/{name}", schema)
-        return SW.start_windowed(build(control), tables[name], f"{checkpoints}/{name}", name)
+    def analytics(name):
+        return _start_analytics(spark, name, ticks_path, work_dir, True)
 
     spark.streams.resetTerminated()  # failures of earlier queries are not this application's
-    queries = []
-    for topic in INGESTS:
-        records = M.read_topic(spark, topic, source="files", path=records_path)
-        table = TABLES[topic]
-        queries.append(start_ingest(records, topic, tables[table], f"{work_dir}/{table}_rejects",
-                                    f"{checkpoints}/{table}"))
-    queries.append(start_analytics("prediction_data"))
-    await_all(spark, queries)
-    await_all(spark, [start_analytics("sentiment_data")])
+    await_all(spark, [*_start_ingests(spark, records_path, work_dir, True), analytics("prediction_data")])
+    await_all(spark, [analytics("sentiment_data")])
     if close_windows:
-        for name, (_, marker, _) in analytics.items():
-            SW.close_input(spark, f"{work_dir}/_control/{name}", marker)
-        await_all(spark, [start_analytics(n) for n in analytics])
-    return tables
+        SW.close_input(spark, f"{work_dir}/_control/prediction_data", SW.tick_marker(spark))
+        SW.close_input(spark, f"{work_dir}/_control/sentiment_data", SW.article_marker(spark))
+        await_all(spark, [analytics(name) for name in ANALYTICS])
+    return {t: f"{work_dir}/{t}" for t in OUTPUT_TABLES}
 
 
 def table_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

@@ -1,8 +1,5 @@
 """Custom stateful streams with ``applyInPandasWithState``.
 
-* Tick changes: per pair, the last arrived price is kept in state, so each
-  tick's change is taken against the pair's previously arrived tick whatever
-  the micro-batch boundaries.
 * Feed entry de-duplication: per entry identity, the first sighting is kept
   in state until a horizon after it, so repeats across fetch cycles and
   restarts are dropped.
@@ -21,54 +18,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from marketlens.functions.timeutil import duration_seconds
 from marketlens.operators.news import entry_identity
 
-ALERT_THRESHOLD = 0.5
-
-TICK_CHANGE_SCHEMA = "seq LONG, pair STRING, timestamp TIMESTAMP, last DOUBLE, change DOUBLE, is_alert BOOLEAN"
-TICK_STATE_SCHEMA = "last_seq LONG, last_price DOUBLE"
-
-
-def _tick_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (pair,) = key
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    last_seq, last_price = state.get if state.exists else (None, None)
-    out_seq, out_ts, out_last, out_change = [], [], [], []
-    for seq, ts, price in zip(pdf["seq"], pdf["timestamp"], pdf["last"]):
-        if last_seq is not None and seq <= last_seq:
-            continue  # a redelivered tick
-        change = None
-        if last_price is not None and last_price != 0:
-            change = (price - last_price) / last_price * 100
-        out_seq.append(seq)
-        out_ts.append(ts)
-        out_last.append(price)
-        out_change.append(change)
-        last_seq, last_price = int(seq), float(price)
-    if last_seq is not None:
-        state.update((last_seq, last_price))
-    if out_seq:
-        ch = pd.Series(out_change, dtype="float64")
-        yield pd.DataFrame({"seq": out_seq, "pair": pair, "timestamp": out_ts, "last": out_last,
-                            "change": ch, "is_alert": ch.abs().ge(ALERT_THRESHOLD).fillna(False)})
-
-
-def tick_changes(ticks: DataFrame) -> DataFrame:
-    """Change of every tick against the pair's previously arrived tick (by ``seq``), with ``is_alert``.
-
-    The stream's ticks must arrive in ``seq`` order; within a micro-batch
-    each pair's ticks are sorted by ``seq`` first, so the result does not
-    depend on batch boundaries. Copies of a seen ``seq`` are skipped.
-    """
-    rows = canonical_pairs_expr(ticks).select("seq", "pair", "timestamp", "last")
-    return rows.groupBy("pair").applyInPandasWithState(
-        _tick_changes, TICK_CHANGE_SCHEMA, TICK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def canonical_pairs_expr(df: DataFrame) -> DataFrame:
-    from marketlens.functions.symbols import exchange_pair
-
-    return df.withColumn("pair", exchange_pair("pair"))
-
-
 ENTRY_SCHEMA = ("source STRING, fetched_at TIMESTAMP, pos INT, title STRING, link STRING, "
                 "published STRING, summary STRING")
 SEEN_SCHEMA = "first_seen TIMESTAMP"
@@ -135,14 +84,6 @@ def failure_streaks_stream(checks: DataFrame, n: int = 3) -> DataFrame:
         _streaks(n), STREAK_SCHEMA, STREAK_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def alert_rows(changes: DataFrame) -> DataFrame:
-    """Alert records for the changes that crossed the threshold (for the alert topic)."""
-    return changes.where("is_alert").select(
-        "seq", "pair", "timestamp", F.col("last").alias("last_price"),
-        F.col("change").alias("change_percent"), F.lit(ALERT_THRESHOLD).alias("threshold"),
-        F.when(F.col("change") > 0, "price_spike").otherwise("price_drop").alias("alert_type"))
-
-
 SUSTAINED_SCHEMA = "rule STRING, labels_key STRING, fired_at TIMESTAMP, severity STRING"
 SUSTAINED_STATE = "run_start TIMESTAMP, fired BOOLEAN, last_ts TIMESTAMP"
 
@@ -189,37 +130,3 @@ def sustained_alerts_stream(metrics: DataFrame, rules: DataFrame) -> DataFrame:
         .alias("_ok"))
     return rows.groupBy("rule", "labels_key").applyInPandasWithState(
         _sustained, SUSTAINED_SCHEMA, SUSTAINED_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-FEED_TICKER_SCHEMA = ("seq LONG, pair STRING, timestamp TIMESTAMP, last DOUBLE, bid DOUBLE, ask DOUBLE, "
-                      "volume_24h DOUBLE, change DOUBLE")
-FEED_STATE_SCHEMA = "last_seq LONG, last_price DOUBLE"
-
-
-def _feed_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (pair,) = key
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    last_seq, last_price = state.get if state.exists else (None, None)
-    keep, changes = [], []
-    for i, (seq, price) in enumerate(zip(pdf["seq"], pdf["last"])):
-        if last_seq is not None and seq <= last_seq:
-            continue  # a frame seen before
-        changes.append(None if last_price in (None, 0) else (price - last_price) / last_price * 100)
-        keep.append(i)
-        last_seq, last_price = int(seq), float(price)
-    if last_seq is not None:
-        state.update((last_seq, last_price))
-    if keep:
-        out = pdf.iloc[keep][["seq", "pair", "timestamp", "last", "bid", "ask", "volume_24h"]].copy()
-        out["change"] = pd.Series(changes, index=out.index, dtype="float64")
-        yield out
-
-
-def feed_ticker_changes(tickers: DataFrame) -> DataFrame:
-    """Ticker frames with their change against the pair's preceding ticker frame (by ``seq``).
-
-    The pair's last price is kept in checkpointed state, so a restart
-    continues where it stopped.
-    """
-    return tickers.groupBy("pair").applyInPandasWithState(
-        _feed_changes, FEED_TICKER_SCHEMA, FEED_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from marketlens.operators import rollups
 from marketlens.sources import feeds, frames, messages
 from marketlens.sources.tables import read_table, table_path
-from marketlens.streaming.app import run_app
+from marketlens.plans.streams import run_tick_changes
+from marketlens.streaming.app import run_app, start_app, table_counts
 
 
 def test_appends_to_one_day_add_up(spark, tmp_path):
@@ -86,3 +87,34 @@ def test_page_paragraphs_end_with_their_container(spark):
              f"<p>{long}<ul><li>x</li></ul> more": f"{long}x more", "": None}
     df = spark.createDataFrame([(p,) for p in [*pages, None]], "html string")
     assert [r[0] for r in df.select(feeds.extract_content(F.col("html"))).collect()] == [*pages.values(), None]
+
+
+def test_tick_changes_do_not_depend_on_the_batches(spark, tmp_path):
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, at, "BTC/USD" if i % 3 else "XBT/USD", 100.0 + i * i % 7, None, None, None) for i in range(12)]
+    # In pieces: a repeated row in the second, a row behind later ones in the third.
+    parts = [rows[:4], rows[3:6] + rows[7:8], [rows[6]] + rows[8:]]
+    schema = "seq long, timestamp timestamp, pair string, last double, bid double, ask double, volume_24h double"
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "ticks"))
+    got = {r.seq: r.change for r in spark.read.parquet(run_tick_changes(spark, str(tmp_path / "ticks"), str(tmp_path / "w"), 1)).collect()}
+    prices = [r[3] for r in rows]
+    before = {i: i - 1 for i in range(1, 12)} | {7: 5, 8: 7}
+    assert got == {0: None, 6: None} | {i: (prices[i] - prices[j]) / prices[j] * 100 for i, j in before.items() if i != 6}
+
+
+def test_running_application_stops_and_goes_on(spark, tmp_path):
+    from support import data_dir
+
+    base = data_dir("0.001")
+    paths = table_path(base, "topic_records"), table_path(base, "ticks")
+    expected = {r.table_name: r.row_count for r in table_counts(spark, run_app(spark, *paths, str(tmp_path / "once"))).collect()}
+    for _ in range(2):
+        queries = start_app(spark, *paths, str(tmp_path / "live"))
+        for query in queries:
+            query.processAllAvailable()
+        assert len(queries) == 6 and all(query.isActive for query in queries)
+        for query in queries:
+            query.stop()
+        got = {t: spark.read.parquet(str(tmp_path / "live" / t)).count() for t in expected}
+        assert got == expected
