@@ -186,6 +186,7 @@ def _search(docs: DataFrame, spark, rows: list):
     latent = np.stack([w @ basis[at] for at, w in vectors])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
     terms = (basis * weights[:, None]).astype(np.float32)
+    terms[0] = 0
     return spark.sparkContext.broadcast((items, np.asarray(held), terms, latent.astype(np.float32)))
 
 
@@ -199,14 +200,13 @@ def _matches(items: _Items, held: np.ndarray, terms: np.ndarray, latent: np.ndar
         return []
     step = np.arange(len(doc)) - np.repeat(np.cumsum(steps) - steps, steps)
     begin = first[doc] + step * STEP_WORDS
-    known = np.flatnonzero(words > 0)
-    at = np.searchsorted(known, np.append(begin, len(words)))
-    sums = np.zeros((len(doc) + 1, terms.shape[1]), np.float32)
-    full = np.flatnonzero(np.diff(at))
-    if not len(full):
-        return []
-    sums[full] = np.add.reduceat(terms[words[known]], at[full], axis=0)
-    passages = sums[:-1].copy()
+    # A step's words side by side; words of no item and places after the text's end take the empty term 0.
+    place = begin[:, None] + np.arange(STEP_WORDS)
+    beside = np.where(place < first[doc + 1][:, None], np.maximum(words, 0)[np.minimum(place, len(words) - 1)], 0)
+    sums = terms[beside[:, 0]]
+    for k in range(1, STEP_WORDS):
+        sums += terms[beside[:, k]]
+    passages = sums.copy()
     same = np.flatnonzero(doc[1:] == doc[:-1])
     passages[same] += sums[same + 1]
     norms = np.linalg.norm(passages, axis=1)
