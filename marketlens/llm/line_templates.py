@@ -7,9 +7,9 @@ fixes its first half and one that fixes its leading tokens and second half;
 the other half may vary. A short line is fixed as a whole.
 
 A template recurs if enough documents have it. The document with the smallest
-id keeps its lines, the others lose them. A document that shares most of its
-words, over several lines, with one earlier document is a copy of it as a
-whole, not a holder of boilerplate, and is left to near-duplicate removal.
+id keeps its lines, the others lose them. A document that is a near copy of
+that one as a whole, by the words of the lines they share, is not a holder of
+boilerplate and is left to near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.near_duplicates import SIMILAR_PERCENT
 from marketlens.llm.tables import stored
 
 LEADING_TOKENS = 3
@@ -40,11 +41,14 @@ def template_keys(tokens: Column) -> Column:
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, n, key``: one row per line and template."""
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    """``doc_id, words, line, n, key``: one row per line and template; ``words`` counts those of the text's distinct lines."""
+    distinct = F.array_join(F.array_distinct(F.split("text", "\n")), " ")
+    words = F.size(F.split(F.trim(distinct), r"\s+"))
+    lines = (docs.where("doc_id IS NOT NULL").select("doc_id", "text", words.alias("words"))
+             .select("doc_id", "words", F.posexplode(F.split("text", "\n")).alias("line", "raw")))
     fields = F.regexp_replace(F.trim(F.regexp_replace("raw", r"\s+", " ")), "[^ ]*[0-9][^ ]*", FIELD)
     return (lines.withColumn("tokens", F.split(fields, " ")).where(F.size("tokens") >= MIN_TOKENS)
-            .select("doc_id", "line", F.size("tokens").alias("n"), F.explode(template_keys(F.col("tokens"))).alias("key")))
+            .select("doc_id", "words", "line", F.size("tokens").alias("n"), F.explode(template_keys(F.col("tokens"))).alias("key")))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -57,18 +61,18 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     kept; one named ``lines_dropped`` is replaced.
     """
     keys = stored(docs.sparkSession, parsed_lines(docs), "line-templates")
-    seen = keys.groupBy("key", "doc_id").agg(F.max("n").alias("n"))
-    recurring = (seen.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"), F.max("n").alias("length"))
+    seen = keys.groupBy("key", "doc_id").agg(F.max("n").alias("n"), F.max("words").alias("words"))
+    recurring = (seen.groupBy("key").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "words")).alias("first"), F.max("n").alias("length"))
                  .where((F.col("documents") >= min_documents) | (F.col("documents") >= 2) & (F.col("length") > LONG_TOKENS))
                  .select("key", "first"))
-    hits = (keys.join(recurring, "key").where("doc_id <> first")
-            .groupBy("doc_id", "line").agg(F.max("n").alias("n"), F.min("first").alias("first")))
-    shared = (hits.groupBy("doc_id", "first").agg(F.collect_list("line").alias("lines"), F.sum("n").alias("words"))
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("_lines"),
-                                     F.max(F.when(F.size("lines") > 1, F.col("words"))).alias("_copied")))
+    hits = (keys.join(recurring, "key").where("doc_id <> first.doc_id")
+            .groupBy("doc_id", "line").agg(F.max("words").alias("words"), F.min("first").alias("first"), F.min(F.struct("key", "n")).alias("own")))
+    common = F.aggregate("own", F.lit(0), lambda total, x: total + x["n"])
+    copy = (F.size("lines") > 1) & (100 * common >= SIMILAR_PERCENT * (F.col("words") + F.col("first.words") - common))
+    shared = (hits.groupBy("doc_id", "first").agg(F.collect_list("line").alias("lines"), F.collect_set("own").alias("own"), F.max("words").alias("words"))
+              .groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("_lines"), F.max(copy).alias("_copy")))
     docs = docs.drop("lines_dropped")
-    words = F.size(F.split(F.trim("text"), r"\s+"))
-    boilerplate = F.col("_lines").isNotNull() & (2 * F.coalesce("_copied", F.lit(0)) < words)
+    boilerplate = F.col("_lines").isNotNull() & ~F.col("_copy")
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
     text = F.when(boilerplate, F.array_join(kept, "\n")).otherwise(F.col("text"))
     dropped = F.when(boilerplate, F.size("_lines")).otherwise(0)

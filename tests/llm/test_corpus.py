@@ -268,6 +268,14 @@ def test_recurring_lines(spark):
     assert line_templates.drop_recurring_lines(documents(spark, [])).count() == 0
 
 
+def test_recurring_lines_of_pages_that_are_mostly_boilerplate(spark):
+    # Made-up pages: a shared header and footer around a few words of their own.
+    head, foot = "Home News Sports Weather Contact and more pages", "All content belongs to the owners of this site"
+    data = [(i, f"{head}\n{'abcdef'[i] * 3} {'ghijkl'[i] * 4} story {'mnopqr'[i] * 5} {'stuvwx'[i] * 2} here today {'yzabcd'[i] * 6}\n{foot}") for i in range(6)]
+    found = {r["doc_id"]: r["text"] for r in rows(line_templates.drop_recurring_lines(documents(spark, data)))}
+    assert found == {i: t if i == 0 else t.split("\n")[1] for i, t in data}
+
+
 def test_benchmark_leaks(spark, sf_dir, docs):
     items = {r.item_id: r.text for r in read_table(spark, sf_dir, "benchmark").collect()}
     plain = lambda t: " " + " ".join(re.findall("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").lower())) + " "
