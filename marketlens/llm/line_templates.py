@@ -4,7 +4,8 @@ A line is parsed as log lines are: the first level of the tree is its number
 of tokens, the next its leading tokens, where tokens with digits stand for a
 variable field. Below that, a long line belongs to two templates, one that
 fixes its first half and one that fixes its leading tokens and second half;
-the other half may vary. A short line is fixed as a whole.
+the other half may vary. A short line is fixed as a whole; one of a few words
+can repeat by chance, so it must stand in more documents.
 
 A template recurs if enough documents have it. The document with the smallest
 id keeps its lines, the others lose them. A document that is a near copy of
@@ -24,6 +25,7 @@ LEADING_TOKENS = 3
 MIN_TOKENS = 5
 HALVED_FROM = 12
 MIN_DOCUMENTS = 3
+FEW_WORDS_DOCUMENTS = 10
 LONG_TOKENS = 50
 FIELD = "<*>"
 
@@ -35,35 +37,42 @@ def template_keys(tokens: Column) -> Column:
     fixed = lambda part: F.size(F.filter(part, lambda t: t != FIELD))
     halves = F.array(F.xxhash64(n, F.lit(1), front), F.xxhash64(n, F.lit(2), F.slice(tokens, 1, LEADING_TOKENS), back))
     whole = F.array(F.xxhash64(n, F.lit(0), tokens))
-    return (F.when(fixed(tokens) < MIN_TOKENS, F.array().cast("array<bigint>"))
-            .when((n >= HALVED_FROM) & (fixed(front) >= MIN_TOKENS) & (fixed(back) >= MIN_TOKENS), halves)
+    return (F.when((n >= HALVED_FROM) & (fixed(front) >= MIN_TOKENS) & (fixed(back) >= MIN_TOKENS), halves)
             .otherwise(whole))
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, words, line, n, key``: one row per line and template; ``words`` counts those of the text's distinct lines."""
+    """``doc_id, words, line, n, few, key``: one row per line and template.
+
+    ``words`` counts those of the text's distinct lines; ``few`` marks lines of under five fixed tokens.
+    """
     distinct = F.array_join(F.array_distinct(F.split("text", "\n")), " ")
     words = F.size(F.split(F.trim(distinct), r"\s+"))
     lines = (docs.where("doc_id IS NOT NULL").select("doc_id", "text", words.alias("words"))
              .select("doc_id", "words", F.posexplode(F.split("text", "\n")).alias("line", "raw")))
-    fields = F.regexp_replace(F.trim(F.regexp_replace("raw", r"\s+", " ")), "[^ ]*[0-9][^ ]*", FIELD)
-    return (lines.withColumn("tokens", F.split(fields, " ")).where(F.size("tokens") >= MIN_TOKENS)
-            .select("doc_id", "words", "line", F.size("tokens").alias("n"), F.explode(template_keys(F.col("tokens"))).alias("key")))
+    plain = F.trim(F.regexp_replace("raw", r"\s+", " "))
+    fields = F.regexp_replace("plain", "[^ ]*[0-9][^ ]*", FIELD)
+    # A line of nothing but fields, such as a table's row of numbers, is compared as it stands.
+    tokens = F.split(F.when(F.replace("fields", F.lit(FIELD), F.lit("")).rlike("[^ ]"), F.col("fields")).otherwise(F.col("plain")), " ")
+    few = F.size(F.filter("tokens", lambda t: t != FIELD)) < MIN_TOKENS
+    return (lines.withColumn("plain", plain).where("plain <> ''").withColumn("fields", fields).withColumn("tokens", tokens)
+            .select("doc_id", "words", "line", F.size("tokens").alias("n"), few.alias("few"), F.explode(template_keys(F.col("tokens"))).alias("key")))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents without their recurring lines, plus ``lines_dropped``.
 
-    Lines of fewer than five fixed tokens never recur. A template of over
-    fifty tokens recurs in two documents, others in ``min_documents``. Null
+    A template of over fifty tokens recurs in two documents, one of fewer than
+    five fixed tokens in ten, others in ``min_documents``. Null
     and empty texts stay as they are, and so do rows without ``doc_id``. Rows
     that repeat a ``doc_id`` count as one document. All other columns are
     kept; one named ``lines_dropped`` is replaced.
     """
     keys = stored(docs.sparkSession, parsed_lines(docs), "line-templates")
-    seen = keys.groupBy("key", "doc_id").agg(F.max("n").alias("n"), F.max("words").alias("words"))
-    recurring = (seen.groupBy("key").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "words")).alias("first"), F.max("n").alias("length"))
-                 .where((F.col("documents") >= min_documents) | (F.col("documents") >= 2) & (F.col("length") > LONG_TOKENS))
+    seen = keys.groupBy("key", "doc_id").agg(F.max("n").alias("n"), F.max("words").alias("words"), F.max("few").alias("few"))
+    least = F.when(F.max("few"), max(min_documents, FEW_WORDS_DOCUMENTS)).when(F.max("n") > LONG_TOKENS, min(min_documents, 2)).otherwise(min_documents)
+    recurring = (seen.groupBy("key").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "words")).alias("first"), least.alias("least"))
+                 .where("documents >= least")
                  .select("key", "first"))
     hits = (keys.join(recurring, "key").where("doc_id <> first.doc_id")
             .groupBy("doc_id", "line").agg(F.max("words").alias("words"), F.min("first").alias("first"), F.min(F.struct("key", "n")).alias("own")))

@@ -276,6 +276,13 @@ def test_recurring_lines_of_pages_that_are_mostly_boilerplate(spark):
     assert found == {i: t if i == 0 else t.split("\n")[1] for i, t in data}
 
 
+def test_recurring_lines_of_few_words(spark):
+    # Made-up pages: a footer of three words in twelve documents, a heading in four, one number in all.
+    data = [(100 + i, f"{'Intro' if i < 4 else 'x' * (i + 1)}\n{'abcdefghijkl'[i] * 7} stands only here\n{i + 5000}\nAll rights reserved.") for i in range(12)]
+    found = {r["doc_id"]: r["text"] for r in rows(line_templates.drop_recurring_lines(documents(spark, data)))}
+    assert found == {i: t if i == 100 else t.removesuffix("\nAll rights reserved.") for i, t in data}
+
+
 def test_benchmark_leaks(spark, sf_dir, docs):
     items = {r.item_id: r.text for r in read_table(spark, sf_dir, "benchmark").collect()}
     plain = lambda t: " " + " ".join(re.findall("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").lower())) + " "
