@@ -1,7 +1,8 @@
 """Licence notices in documents: exact phrases, and notices that a text block contains up to small changes.
 
-A line is a block and a notice template a set of words. The block contains the
-template if it holds at least a given share of the template's words. The join
+A block is a line with as many of the words after it as the longest notice
+has, since notices are usually wrapped, and a notice template is a set of words.
+The block contains the template if it holds at least a given share of the template's words. The join
 that finds all such pairs orders words by how often the blocks have them and
 compares only the rare ones first: a pair that is similar enough must share a
 word among the first few of both (prefix filter), the block must be long
@@ -53,6 +54,18 @@ def _count(words: Column) -> Column:
     return F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1).cast("long")
 
 
+def text_blocks(docs: DataFrame, following: int) -> DataFrame:
+    """``doc_id, text_id, words``: every line that has words, with the ``following`` words after it."""
+    lines = F.filter(F.transform(F.split(normal_words(F.col("text"), GAP_IN_LINE), "\n"), F.trim), lambda line: line != "")
+
+    def block(line: Column, i: Column) -> Column:
+        after = F.transform(F.slice("lines", i + 2, following), lambda x: F.substring_index(x, " ", following))
+        return F.concat_ws(" ", line, F.substring_index(F.array_join(after, " "), " ", following))
+
+    return (docs.where("text IS NOT NULL").select("doc_id", "text_id", lines.alias("lines"))
+            .select("doc_id", "text_id", F.explode(F.transform("lines", block)).alias("words")))
+
+
 def template_matches(blocks: DataFrame, notices: list[tuple[str, str]], contained: float = CONTAINED) -> DataFrame:
     """``doc_id, text_id, label, score`` for every block (column ``words``) and notice it contains.
 
@@ -70,7 +83,7 @@ def template_matches(blocks: DataFrame, notices: list[tuple[str, str]], containe
     counts = dict(blocks.select(F.explode("words").alias("w")).groupBy("w").count().collect())  # one row a notice word
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    ordered = blocks.select("doc_id", "text_id", "line", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("block"))
+    ordered = blocks.select("doc_id", "text_id", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("block"))
 
     rows = []
     for number, ((label, words), need) in enumerate(zip(sets, needs)):
@@ -99,8 +112,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    lines = docs.where("text IS NOT NULL").select("doc_id", "text_id", F.posexplode(F.split(normal_words(F.col("text"), GAP_IN_LINE), "\n")).alias("line", "words"))
-    matches = (template_matches(lines, notices, contained).groupBy("doc_id", "text_id")
+    longest = max(len("".join(c if c.isalnum() else " " for c in text).split()) for _, text in notices)
+    matches = (template_matches(text_blocks(docs, longest), notices, contained).groupBy("doc_id", "text_id")
                .agg(F.collect_set("label").alias("more"), F.max("score").alias("best")))
 
     words = F.col("words")

@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -210,8 +211,11 @@ def check_licenses(found, texts):
         assert (r["first_word"], r["last_word"]) == ((every[0], every[-1]) if every else (None, None))
         assert r["base_labels"] == ",".join(base) and set(base) <= set(r["labels"].split(",")) | set()
         more = set()
-        for line in (texts[r["doc_id"]] or "").lower().split("\n"):
-            own = set(GAP.findall(line))
+        lines = [GAP.findall(line) for line in (texts[r["doc_id"]] or "").lower().split("\n")]
+        longest = max(len(GAP.findall(notice.lower())) for _, notice in licenses.NOTICES)
+        lines = [line for line in lines if line]
+        for i, line in enumerate(lines):
+            own = {*line, *[w for after in lines[i + 1:i + 1 + longest] for w in after][:longest]}
             for label, notice in licenses.NOTICES:
                 wanted = set(GAP.findall(notice.lower()))
                 if len(own & wanted) >= 0.8 * len(wanted):
@@ -235,6 +239,13 @@ def test_licenses_of_odd_rows(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    data = [(k, "\n".join(f" * {line}" for line in textwrap.wrap("Copyright of the authors. " + notice, width)))
+            for k, (width, (_, notice)) in enumerate((w, n) for w in (20, 50, 75) for n in licenses.NOTICES)]
+    found = {r["doc_id"]: r["labels"].split(",") for r in rows(licenses.scan_licenses(documents(spark, data)))}
+    assert all(licenses.NOTICES[k % len(licenses.NOTICES)][0] in found[k] for k, _ in data)
+
+
 def test_language_accuracy(spark, sf_dir, docs):
     found = rows(queries.document_languages(spark, sf_dir))
     held = [r for r in found if r["held_out"]]
