@@ -15,9 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.tables import stored
 from marketlens.llm.words import buffers, row_groups
 
 BINS = 4096
@@ -66,33 +67,34 @@ class LanguageModel:
         return _unit(np.log1p(trigram_counts(texts, len(self.weights))) * self.weights)
 
 
+def _sample(docs: DataFrame, per_language: int) -> DataFrame:
+    """``lang, order, text``: the ``per_language`` different texts of each language with the smallest hashes, at most."""
+    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", F.xxhash64("text").alias("order"), "text")
+    different = stored(docs.sparkSession, labelled.select("lang", "order").distinct(), "language-texts")
+    # Only hashes that can be among the smallest are ranked: the range is that of 1.3 times as many texts.
+    share = 1.3 * per_language / F.col("n") + 20 / F.col("n")
+    low = different.join(F.broadcast(different.groupBy("lang").agg(F.count("*").alias("n"))), "lang").where(
+        F.col("order") / 2.0**64 + 0.5 <= share)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    chosen = low.select("lang", "order", rank.alias("rank")).where(F.col("rank") <= per_language).drop("rank")
+    return labelled.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
+
+
 def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS,
                        seed: int = 7) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``per_language`` labelled documents a language.
+    """Learn from ``text`` and ``lang`` of at most ``per_language`` different labelled texts a language.
 
-    The sample is the documents with the smallest text hashes, whatever their
-    order. Rows without text or label are not used.
+    The sample is the texts with the smallest hashes, whatever their order or
+    number of copies. Rows without text or label are not used.
     """
-    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
-    counts = dict(labelled.groupBy("lang").count().collect())
-    shares = {k: min(1.0, 1.3 * per_language / n + 20 / n) for k, n in counts.items()}
-    share = F.create_map(*[F.lit(x) for kv in shares.items() for x in kv])[F.col("lang")] if shares else F.lit(1.0)
-    order = F.xxhash64("text")
-    sample = (labelled.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000)
-              .withColumn("order", order).toPandas() if shares else None)
-    texts, langs = [], []
-    for lang in sorted(shares):
-        rows = sample[sample.lang == lang].sort_values(["order", "text"]).head(per_language)
-        texts += list(rows.text)
-        langs += [lang] * len(rows)
+    sample = _sample(docs, per_language).toPandas().sort_values(["lang", "order"])
+    texts, langs = list(sample.text), list(sample.lang)
     counts = trigram_counts(pa.array(texts, pa.string()))
     weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     vectors, langs = _unit(np.log1p(counts) * weights), np.asarray(langs)
     rng, names, found, reached = np.random.default_rng(seed), [], [], []
-    for lang in sorted(shares):
+    for lang in sorted(set(langs)):
         own = vectors[langs == lang]
-        if not len(own):
-            continue
         means = own[rng.choice(len(own), min(centroids, len(own)), replace=False)]
         for _ in range(10):
             nearest = np.argmax(own @ means.T, axis=1)

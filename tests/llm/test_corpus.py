@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import (decontaminate, language, licenses, line_templates, near_duplicates, packing, quality, queries,
                             token_files, transcripts)
@@ -254,6 +255,15 @@ def test_language_accuracy(spark, sf_dir, docs):
     assert np.mean([r["rejected"] for r in found]) < 0.01
 
 
+def test_language_sample_holds_each_text_once(spark):
+    texts = [(f"{a} {b} {a}{b} {b}{a}", "en") for a in ("sun", "moon", "rain", "wind", "snow") for b in ("hill", "lake", "road", "tree")]
+    known = spark.createDataFrame(texts, "text string, lang string")
+    first = known.orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(300)).drop("id")
+    model = language.fit_language_model(known.union(copies), per_language=10)
+    assert len({tuple(c) for c in model.centroids.round(4).tolist()}) == 3
+
+
 def test_language_of_odd_rows(spark):
     none = language.fit_language_model(documents(spark, ODD))
     assert {r.lang_pred for r in language.identify_language(documents(spark, ODD), none).collect()} == {"und"}
