@@ -4,7 +4,8 @@ A text is the TF-IDF vector of its hashed byte trigrams, scaled to length 1.
 Each language has several centroids (spherical k-means over a bounded sample
 of labelled texts), since one language holds several kinds of text. A text
 gets the language of the centroid with the highest cosine, and is rejected if
-it is farther from all centroids than nearly every sampled text.
+it is farther from all centroids than nearly every sampled text of its length:
+short texts hold few of their language's trigrams and lie far from any centroid.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from marketlens.llm.words import buffers, row_groups
 BINS = 4096
 CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 1500
-# Rejected: a cosine below this share of the one that all but one in a thousand sampled texts reach.
-REJECT_SHARE = 0.5
+# Rejected: a cosine below the one that all but this share of the sampled texts of similar length reach.
+REJECTED_SHARE = 0.004
+LEAST_TEXTS = 50
 UNKNOWN = "und"
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -56,15 +58,44 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each) with their languages, term weights and the least accepted cosine."""
+    """Centroids (one row each) with their languages, term weights and the least accepted cosine by text length."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least: float
-
-    def vectors(self, texts: pa.Array) -> np.ndarray:
-        return _unit(np.log1p(trigram_counts(texts, len(self.weights))) * self.weights)
+    lengths: np.ndarray
+    least: np.ndarray
+
+    def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's nearest centroid, the cosine to it, and whether that is too low for the text's length."""
+        counts = trigram_counts(texts, len(self.weights))
+        cosine = _unit(np.log1p(counts) * self.weights) @ self.centroids.T
+        score = cosine.max(axis=1)
+        return cosine.argmax(axis=1), score, score < np.interp(np.log2(1 + counts.sum(axis=1)), self.lengths, self.least)
+
+
+def _reached(own: np.ndarray, means: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+    """The highest cosine of each text to its language's centroids, as they would be without this text."""
+    sums = np.stack([own[nearest == i].sum(axis=0, dtype=np.float64) for i in range(len(means))])
+    along = (own * sums[nearest]).sum(axis=1)
+    rest = (sums ** 2).sum(axis=1)[nearest] - 2 * along + 1
+    cosine = own @ means.T
+    cosine[np.arange(len(own)), nearest] = np.where(rest > 1e-6, (along - 1) / np.sqrt(np.maximum(rest, 1e-6)), 0)
+    return cosine.max(axis=1)
+
+
+def least_cosines(lengths: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths (binary logarithms) and the cosine that nearly all sampled texts of about that length reach."""
+    order = np.argsort(lengths, kind="stable")
+    lengths, reached = lengths[order], reached[order]
+    at, least, i = [], [], 0
+    while i < len(lengths):
+        j = max(i + LEAST_TEXTS, int(np.searchsorted(lengths, lengths[i] + 1)))
+        j = len(lengths) if len(lengths) - j < LEAST_TEXTS else j
+        at.append(float(np.median(lengths[i:j])))
+        least.append(float(np.quantile(reached[i:j], REJECTED_SHARE)))
+        i = j
+    return np.array(at or [0.0]), np.array(least or [0.0])
 
 
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
@@ -91,8 +122,8 @@ def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     texts, langs = list(sample.text), list(sample.lang)
     counts = trigram_counts(pa.array(texts, pa.string()))
     weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors, langs = _unit(np.log1p(counts) * weights), np.asarray(langs)
-    rng, names, found, reached = np.random.default_rng(seed), [], [], []
+    vectors, langs, sizes = _unit(np.log1p(counts) * weights), np.asarray(langs), counts.sum(axis=1)
+    rng, names, found, reached, lengths = np.random.default_rng(seed), [], [], [], []
     for lang in sorted(set(langs)):
         own = vectors[langs == lang]
         means = own[rng.choice(len(own), min(centroids, len(own)), replace=False)]
@@ -100,11 +131,13 @@ def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
             nearest = np.argmax(own @ means.T, axis=1)
             means = _unit(np.stack([own[nearest == k].sum(axis=0) if (nearest == k).any() else means[k]
                                     for k in range(len(means))]))
+        nearest = np.argmax(own @ means.T, axis=1)
         names += [lang] * len(means)
         found.append(means)
-        reached.append((own @ means.T).max(axis=1))
-    least = REJECT_SHARE * float(np.quantile(np.concatenate(reached), 0.001)) if reached else 0.0
-    return LanguageModel(names, np.concatenate(found) if found else np.zeros((0, len(weights)), np.float32), weights, least)
+        reached.append(_reached(own, means, nearest))
+        lengths.append(np.log2(1 + sizes[langs == lang]))
+    at, least = least_cosines(np.concatenate([np.zeros(0), *lengths]), np.concatenate([np.zeros(0), *reached]))
+    return LanguageModel(names, np.concatenate(found) if found else np.zeros((0, len(weights)), np.float32), weights, at, least)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,16 +153,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").fill_null("")
-            best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+            best, score, far = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts), bool)
             for i in range(0, len(texts) if model.languages else 0, 256):
-                part = texts.slice(i, 256)
-                cosine = model.vectors(part) @ model.centroids.T
-                best[i:i + 256], score[i:i + 256] = cosine.argmax(axis=1), cosine.max(axis=1)
+                best[i:i + 256], score[i:i + 256], far[i:i + 256] = model.nearest(texts.slice(i, 256))
             lettered = np.asarray(pc.match_substring_regex(texts, r"\p{L}"), bool) if len(texts) else np.zeros(0, bool)
             best[~lettered], score[~lettered] = len(names) - 1, 0
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1)),
-                 pa.array((score < model.least) | (best == len(names) - 1))],
+                 pa.array(far | (best == len(names) - 1))],
                 [*batch.schema.names, "lang_pred", "score", "rejected"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -255,6 +255,17 @@ def test_language_accuracy(spark, sf_dir, docs):
     assert np.mean([r["rejected"] for r in found]) < 0.01
 
 
+def test_unlearned_languages_are_rejected(spark, sf_dir):
+    docs = read_table(spark, sf_dir, "documents").cache()
+    for left_out in ("fr", "de", "es", "en"):
+        model = language.fit_language_model(docs.where(F.col("lang") != left_out).where("doc_id % 4 <> 0"))
+        found = language.identify_language(docs.where(f"lang = '{left_out}' OR doc_id % 4 = 0"), model)
+        share = {r.new: r.share for r in found.groupBy((F.col("lang") == left_out).alias("new")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+        # Without English under 300 texts are left to learn from, so one outlier can lower the limit for its length.
+        assert share[True] > (0.8 if left_out == "en" else 0.9) and share[False] < 0.03, (left_out, share)
+    docs.unpersist()
+
+
 def test_language_sample_holds_each_text_once(spark):
     texts = [(f"{a} {b} {a}{b} {b}{a}", "en") for a in ("sun", "moon", "rain", "wind", "snow") for b in ("hill", "lake", "road", "tree")]
     known = spark.createDataFrame(texts, "text string, lang string")
