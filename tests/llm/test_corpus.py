@@ -337,6 +337,16 @@ def test_reworded_leaks_and_odd_rows(spark, sf_dir):
     assert decontaminate.find_leaks(documents(spark, []), bench).count() == 0
 
 
+def test_leaks_of_any_length(spark):
+    # Made-up items and texts of the same random words.
+    rng = np.random.default_rng(4)
+    text = lambda n: " ".join(f"w{k}" for k in rng.integers(0, 3000, n))
+    items = [(k, text([5, 10, 30, 400][k % 4])) for k in range(600)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_leaks(documents(spark, [(k, f"{text(37)} {t} {text(40)}") for k, t in items]), bench)
+    assert [r.doc_id for r in found.collect() if [x.item_id for x in r.leaks] != [r.doc_id]] == []
+
+
 def test_fixity_audit(spark, sf_dir):
     ours = archive_records(read_table(spark, sf_dir, "pages"), 1 << 17).cache()
     tree = merkle_tree(ours)
