@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontaminate, language, licenses, line_templates, near_duplicates, packing, quality, token_files
+from marketlens.llm import (decontaminate, language, licenses, line_templates, near_duplicates, neighbours, packing, quality, token_files,
+                            vector_codes, whitening)
 from marketlens.llm.tables import stored
 from marketlens.llm.tokens import word_tokenizer_path
 from marketlens.session import run_dir
@@ -73,3 +74,28 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where("NOT held_out"))
     found = language.identify_language(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def vector_code_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as a four-byte code, with its error and the errors' sum over rows of the same label."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = stored(spark, coded, "vector-codes")
+    return with_label_error(coded).withColumn("codebooks_sha256", F.lit(vector_codes.books_digest(books)))
+
+
+def with_label_error(coded: DataFrame, salts: int = 32) -> DataFrame:
+    """Add the sum of ``error`` over rows of equal ``label``, nulls together; a frequent label's rows are spread over tasks."""
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = coded.withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(salts)).cast("int")).alias("c")
+    same = F.col("c.label").eqNullSafe(F.col("t.label")) & (F.col("c.salt") == F.col("t.salt"))
+    return salted.join(totals.alias("t"), same).select("vec_id", "code", "error", "label_error")
+
+
+def best_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner products for every fiftieth id, against all others."""
+    return neighbours.nearest_vectors(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the sixteen directions of largest variance, each scaled to variance 1."""
+    return whitening.whiten_vectors(read_table(spark, base_dir, "embeddings"))
