@@ -17,15 +17,21 @@ from marketlens.llm.tables import stored
 
 FILE_BYTES = 8 << 20
 RANGE_BYTES = 1 << 18
+TASK_BYTES = 32 << 20
 FAN_OUT = 64
 
 
-def archive_records(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
+def archive_records(pages: DataFrame, file_bytes: int = FILE_BYTES, files: int | None = None) -> DataFrame:
     """WARC records of ``pages`` (``page_id, url, html``): ``page_id, file, offset, length, record``.
 
-    Pages are dealt to files by a hash of their content, so that files have
-    about ``file_bytes`` whatever the ids. Null fields are written as empty;
-    rows that repeat a page give a record each.
+    Records are dealt to files by a hash of their content and stand there in
+    the order of ``page_id`` and hash, so the same pages give the same archive
+    however they are read. Null fields are written as empty; rows that repeat a
+    page give a record each; a page longer than ``file_bytes`` makes its file
+    longer. Other columns are not read.
+
+    The number of files follows from the size. To compare archives of different
+    sizes record by record, give both the same number in ``files``.
     """
     body = F.coalesce("html", F.lit(""))
     records = pages.select("page_id", F.concat(
@@ -33,11 +39,13 @@ def archive_records(pages: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
         F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n")).alias("record"))
     total = records.select(F.sum(F.octet_length("record"))).first()[0] or 0
-    key = F.xxhash64("page_id", F.monotonically_increasing_id())
-    dealt = records.withColumn("key", key).withColumn("length", F.octet_length("record").cast("long"))
-    dealt = dealt.withColumn("file", F.pmod("key", F.lit(-(-total // file_bytes) or 1)))
+    dealt = records.withColumn("key", F.xxhash64("page_id", "record")).withColumn("length", F.octet_length("record").cast("long"))
+    dealt = dealt.withColumn("file", F.pmod("key", F.lit(files or -(-total // file_bytes) or 1)))
+    # Tasks get about as many bytes each at any size.
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
     order = Window.partitionBy("file").orderBy("page_id", "key").rowsBetween(Window.unboundedPreceding, -1)
-    return dealt.select("page_id", "file", F.coalesce(F.sum("length").over(order), F.lit(0)).alias("offset"), "length", "record")
+    return dealt.repartition(int(tasks), "file").select(
+        "page_id", "file", F.coalesce(F.sum("length").over(order), F.lit(0)).alias("offset"), "length", "record")
 
 
 def _up(level: DataFrame, keys: list[str], order: str) -> DataFrame:

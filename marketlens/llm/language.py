@@ -3,9 +3,10 @@
 A text is the TF-IDF vector of its hashed byte trigrams, scaled to length 1.
 Each language has several centroids (spherical k-means over a bounded sample
 of labelled texts), since one language holds several kinds of text. A text
-gets the language of the centroid with the highest cosine, and is rejected if
-it is farther from all centroids than nearly every sampled text of its length:
-short texts hold few of their language's trigrams and lie far from any centroid.
+gets the language of the centroid with the highest cosine. It is rejected if
+it lies about as far from all centroids as learned texts of its length lie from
+other languages' centroids: short texts hold few of their language's trigrams
+and lie far from any.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ from marketlens.llm.words import buffers, row_groups
 BINS = 4096
 CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 1500
-# Rejected: a cosine below the one that all but this share of the sampled texts of similar length reach.
-REJECTED_SHARE = 0.004
-LEAST_TEXTS = 50
+# A centroid stands for at least this share of its language's texts; single odd texts get none.
+LEAST_SHARE = 0.02
+# Rejected: below this share of the way from the cosine that foreign texts typically reach to that of a language's own.
+ACCEPTED_FROM = 0.15
+# Lengths are taken together until so many texts show what is typical.
+LEAST_TEXTS = 30
 UNKNOWN = "und"
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -56,6 +60,10 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
+def _lengths(counts: np.ndarray) -> np.ndarray:
+    return np.log2(1 + counts.sum(axis=1))
+
+
 @dataclass
 class LanguageModel:
     """Centroids (one row each) with their languages, term weights and the least accepted cosine by text length."""
@@ -66,36 +74,16 @@ class LanguageModel:
     lengths: np.ndarray
     least: np.ndarray
 
+    def cosines(self, counts: np.ndarray) -> np.ndarray:
+        """Each text's cosine to every centroid, from its trigram counts."""
+        return _unit(np.log1p(counts) * self.weights) @ self.centroids.T
+
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's nearest centroid, the cosine to it, and whether that is too low for the text's length."""
         counts = trigram_counts(texts, len(self.weights))
-        cosine = _unit(np.log1p(counts) * self.weights) @ self.centroids.T
+        cosine = self.cosines(counts)
         score = cosine.max(axis=1)
-        return cosine.argmax(axis=1), score, score < np.interp(np.log2(1 + counts.sum(axis=1)), self.lengths, self.least)
-
-
-def _reached(own: np.ndarray, means: np.ndarray, nearest: np.ndarray) -> np.ndarray:
-    """The highest cosine of each text to its language's centroids, as they would be without this text."""
-    sums = np.stack([own[nearest == i].sum(axis=0, dtype=np.float64) for i in range(len(means))])
-    along = (own * sums[nearest]).sum(axis=1)
-    rest = (sums ** 2).sum(axis=1)[nearest] - 2 * along + 1
-    cosine = own @ means.T
-    cosine[np.arange(len(own)), nearest] = np.where(rest > 1e-6, (along - 1) / np.sqrt(np.maximum(rest, 1e-6)), 0)
-    return cosine.max(axis=1)
-
-
-def least_cosines(lengths: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lengths (binary logarithms) and the cosine that nearly all sampled texts of about that length reach."""
-    order = np.argsort(lengths, kind="stable")
-    lengths, reached = lengths[order], reached[order]
-    at, least, i = [], [], 0
-    while i < len(lengths):
-        j = max(i + LEAST_TEXTS, int(np.searchsorted(lengths, lengths[i] + 1)))
-        j = len(lengths) if len(lengths) - j < LEAST_TEXTS else j
-        at.append(float(np.median(lengths[i:j])))
-        least.append(float(np.quantile(reached[i:j], REJECTED_SHARE)))
-        i = j
-    return np.array(at or [0.0]), np.array(least or [0.0])
+        return cosine.argmax(axis=1), score, score < np.interp(_lengths(counts), self.lengths, self.least)
 
 
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
@@ -111,33 +99,101 @@ def _sample(docs: DataFrame, per_language: int) -> DataFrame:
     return labelled.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, order, bins, counts`` of sampled texts: the trigrams that occur and how often."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 256):
+            part = batch.slice(i, 256)
+            counts = trigram_counts(part.column(2))
+            found = [np.flatnonzero(c) for c in counts]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array(found, pa.list_(pa.int32())),
+                 pa.array([c[f] for c, f in zip(counts, found)], pa.list_(pa.float32()))], ["lang", "order", "bins", "counts"])
+
+
+def _dense(bins: pa.Array, counts: pa.Array) -> np.ndarray:
+    out = np.zeros((len(bins), BINS), np.float32)
+    sizes = pc.list_value_length(bins).to_numpy(zero_copy_only=False)
+    out[np.repeat(np.arange(len(bins)), sizes), bins.flatten().to_numpy()] = counts.flatten().to_numpy()
+    return out
+
+
+def _documents_per_bin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(BINS, np.int64)
+    for batch in batches:
+        total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=BINS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BINS)), pa.array(total)], ["bin", "n"])
+
+
+def spherical_means(vectors: np.ndarray, most: int, seed: int) -> np.ndarray:
+    """Up to ``most`` centroids of unit vectors; one with few vectors is dropped."""
+    rng = np.random.default_rng(seed)
+    means = vectors[rng.choice(len(vectors), min(most, len(vectors)), replace=False)]
+    for _ in range(10):
+        nearest = np.argmax(vectors @ means.T, axis=1)
+        sizes = np.bincount(nearest, minlength=len(means))
+        means = _unit(np.stack([vectors[nearest == k].sum(axis=0) for k in np.flatnonzero(sizes >= LEAST_SHARE * len(vectors)) if sizes[k]]))
+    return means
+
+
+def least_cosines(typical: list[tuple[int, float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and their least accepted cosines, from ``(texts, length, own, foreign)`` of rising lengths."""
+    at, least, held = [0.0], [0.0], []
+    for k, row in enumerate(typical):
+        held.append(row)
+        left = sum(r[0] for r in typical[k + 1:])
+        if k + 1 == len(typical) or (sum(r[0] for r in held) >= LEAST_TEXTS and left >= LEAST_TEXTS):
+            length, own, foreign = np.average([r[1:] for r in held], axis=0, weights=[r[0] for r in held])
+            at.append(float(length))
+            least.append(float(foreign + ACCEPTED_FROM * max(0.0, own - foreign)))
+            held = []
+    return np.asarray(at), np.asarray(least)
+
+
 def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS,
                        seed: int = 7) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` different labelled texts a language.
 
     The sample is the texts with the smallest hashes, whatever their order or
-    number of copies. Rows without text or label are not used.
+    number of copies. Rows without text or label are not used. Texts are
+    counted and each language's centroids found on the executors; the driver
+    gets the centroids, the term weights and a row for each text length.
     """
-    sample = _sample(docs, per_language).toPandas().sort_values(["lang", "order"])
-    texts, langs = list(sample.text), list(sample.lang)
-    counts = trigram_counts(pa.array(texts, pa.string()))
-    weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors, langs, sizes = _unit(np.log1p(counts) * weights), np.asarray(langs), counts.sum(axis=1)
-    rng, names, found, reached, lengths = np.random.default_rng(seed), [], [], [], []
-    for lang in sorted(set(langs)):
-        own = vectors[langs == lang]
-        means = own[rng.choice(len(own), min(centroids, len(own)), replace=False)]
-        for _ in range(10):
-            nearest = np.argmax(own @ means.T, axis=1)
-            means = _unit(np.stack([own[nearest == k].sum(axis=0) if (nearest == k).any() else means[k]
-                                    for k in range(len(means))]))
-        nearest = np.argmax(own @ means.T, axis=1)
-        names += [lang] * len(means)
-        found.append(means)
-        reached.append(_reached(own, means, nearest))
-        lengths.append(np.log2(1 + sizes[langs == lang]))
-    at, least = least_cosines(np.concatenate([np.zeros(0), *lengths]), np.concatenate([np.zeros(0), *reached]))
-    return LanguageModel(names, np.concatenate(found) if found else np.zeros((0, len(weights)), np.float32), weights, at, least)
+    spark = docs.sparkSession
+    sample = stored(spark, _sample(docs, per_language).mapInArrow(_counted, "lang string, order long, bins array<int>, counts array<float>"),
+                    "language-sample")
+    held = np.zeros(BINS, np.int64)
+    for r in sample.select("bins").mapInArrow(_documents_per_bin, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).collect():
+        held[r.bin] = r.n
+    weights = np.log((1 + sample.count()) / (1 + held)).astype(np.float32) + 1
+
+    def centre(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("order").combine_chunks()
+        vectors = _unit(np.log1p(_dense(texts["bins"].chunk(0), texts["counts"].chunk(0))) * weights)
+        means = spherical_means(vectors, centroids, seed).astype(np.float32)
+        return pa.table({"lang": pa.array([texts["lang"][0].as_py()] * len(means), pa.string()),
+                         "centroid": pa.array([m.tobytes() for m in means], pa.binary())})
+
+    found = sample.groupBy("lang").applyInArrow(centre, "lang string, centroid binary").orderBy("lang", "centroid").collect()
+    names = [r.lang for r in found]
+    means = np.stack([np.frombuffer(r.centroid, np.float32) for r in found]) if found else np.zeros((0, BINS), np.float32)
+    model = LanguageModel(names, means, weights, np.zeros(1), np.zeros(1))
+
+    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 256):
+                part = batch.slice(i, 256)
+                counts = _dense(part.column(1), part.column(2))
+                cosine, own = model.cosines(counts), np.asarray(part.column(0).to_pylist(), object)[:, None] == np.asarray(names, object)[None, :]
+                best = lambda which: np.where(which, cosine, 0).max(axis=1).astype(float)
+                yield pa.RecordBatch.from_arrays([pa.array(_lengths(counts).astype(float)), pa.array(best(own)), pa.array(best(~own))],
+                                                 ["length", "own", "foreign"])
+
+    lengths = sample.select("lang", "bins", "counts").mapInArrow(reached, "length double, own double, foreign double")
+    typical = lengths.groupBy(F.floor("length").alias("at")).agg(
+        F.count("*").alias("n"), F.avg("length").alias("length"), F.median("own").alias("own"), F.median("foreign").alias("foreign"))
+    model.lengths, model.least = least_cosines([(r.n, r.length, r.own, r.foreign) for r in typical.orderBy("at").collect()])
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

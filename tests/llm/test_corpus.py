@@ -252,7 +252,7 @@ def test_language_accuracy(spark, sf_dir, docs):
     held = [r for r in found if r["held_out"]]
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 4 == 2) for r in found)
     assert np.mean([r["lang_pred"] == docs[r["doc_id"]].lang for r in held]) > 0.98
-    assert np.mean([r["rejected"] for r in found]) < 0.01
+    assert np.mean([r["rejected"] for r in found]) < 0.005
 
 
 def test_unlearned_languages_are_rejected(spark, sf_dir):
@@ -261,8 +261,7 @@ def test_unlearned_languages_are_rejected(spark, sf_dir):
         model = language.fit_language_model(docs.where(F.col("lang") != left_out).where("doc_id % 4 <> 0"))
         found = language.identify_language(docs.where(f"lang = '{left_out}' OR doc_id % 4 = 0"), model)
         share = {r.new: r.share for r in found.groupBy((F.col("lang") == left_out).alias("new")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
-        # Without English under 300 texts are left to learn from, so one outlier can lower the limit for its length.
-        assert share[True] > (0.8 if left_out == "en" else 0.9) and share[False] < 0.03, (left_out, share)
+        assert share[True] > 0.97 and share[False] < 0.01, (left_out, share)
     docs.unpersist()
 
 
@@ -351,19 +350,39 @@ def test_fixity_audit(spark, sf_dir):
     ours = archive_records(read_table(spark, sf_dir, "pages"), 1 << 17).cache()
     tree = merkle_tree(ours)
     assert audit(tree, merkle_tree(ours)).count() == 0
-    lost, changed = [tuple(r) for r in ours.orderBy("page_id").select("file", "offset").limit(2).collect()]
-    at = lambda k: f"(file = {k[0]} AND offset = {k[1]})"
-    # One record is removed and one overwritten, to stand for damage.
-    theirs = ours.where(f"NOT {at(lost)}").selectExpr("page_id", "file", "offset", "length", f"IF({at(changed)}, 'damaged', record) AS record")
-    expected = {(*lost, "missing"), (*changed, "altered")}
-    assert {(r.file, r.offset, r.status) for r in audit(tree, merkle_tree(theirs)).collect()} == expected
-    back = {(r.file, r.offset, r.status) for r in audit(merkle_tree(theirs), tree).collect()}
-    assert back == {(*lost, "surplus"), (*changed, "altered")}
-    odd = spark.createDataFrame([(1, None, None), (1, None, None), (None, "u", "h")], "page_id long, url string, html string")
-    assert archive_records(odd).count() == 3 and audit(merkle_tree(archive_records(odd.limit(0))), merkle_tree(archive_records(odd))).count() == 3
+    # One record in 23 is removed, one in 19 overwritten and one in 29 added, to stand for damage.
+    lost, changed, added = "file * 7 + offset % 23 = 5", "(file + offset) % 19 = 4", "(file + offset) % 29 = 3"
+    theirs = ours.where(f"NOT ({lost})").selectExpr("page_id", "file", "offset", "length", f"IF({changed}, concat('damaged', record), record) AS record")
+    theirs = theirs.union(ours.where(added).selectExpr("page_id", "file", "offset + 1", "length", "record"))
+    held = [{(r.file, r.offset): (r.page_id, r.record) for r in x.collect()} for x in (ours, theirs)]
+    expected = {(*k, held[0].get(k, held[1].get(k))[0], "missing" if k not in held[1] else "surplus" if k not in held[0] else "altered")
+                for k in held[0].keys() | held[1].keys() if held[0].get(k) != held[1].get(k)}
+    found = lambda x: {(r.file, r.offset, r.page_id, r.status) for r in x.collect()}
+    assert found(audit(tree, merkle_tree(theirs))) == expected and {e[3] for e in expected} == {"missing", "surplus", "altered"}
+    turned = {"missing": "surplus", "surplus": "missing", "altered": "altered"}
+    assert found(audit(merkle_tree(theirs), tree)) == {(*e[:3], turned[e[3]]) for e in expected}
     ours.unpersist()
 
 
+def test_archives_built_apart_are_equal(spark, sf_dir):
+    pages = read_table(spark, sf_dir, "pages")
+    pages = pages.union(pages.where("page_id % 7 = 0"))  # pages captured twice
+    one, other = (merkle_tree(archive_records(x, 1 << 17)) for x in (pages.repartition(3), pages.orderBy(F.desc("url")).repartition(11, "html")))
+    assert audit(one, other).count() == 0 and one["records"].count() == pages.count()
+
+
+def test_fixity_of_odd_rows(spark):
+    # Made-up pages: nulls, a repeated row, a very long page, and columns named like the operator's own.
+    kind = "page_id long, url string, html string, file string, offset string, record string, key string, length string"
+    pages = [(1, None, None), (1, None, None), (None, "u", "h"), (2, "", ""), (3, "long", "<p>word</p>" * 300_000)]
+    odd = spark.createDataFrame([(*p, "f", "o", "r", "k", "l") for p in pages], kind)
+    records = archive_records(odd)
+    assert records.columns == ["page_id", "file", "offset", "length", "record"] and records.count() == 5
+    assert max(r.length for r in records.collect()) > 3_300_000
+    assert audit(merkle_tree(archive_records(odd.limit(0))), merkle_tree(records)).count() == 5
+    assert audit(merkle_tree(archive_records(odd.limit(0))), merkle_tree(archive_records(odd.limit(0)))).count() == 0
+
+
 def test_transcript_roles(spark):
     # Made-up chats; every seventh turn lacks its speaker marker.
     def chat(i):
@@ -398,10 +417,29 @@ def test_pipeline(spark, sf_dir):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
         sizes.append(docs.count())
     assert sizes == sorted(sizes, reverse=True) and sizes[0] > 990 and sizes[-1] > 800
+    assert docs.where("n_chars <> char_length(text)").count() == 0
     last = corpus_pipeline.STAGES[-1][1](spark, docs, sf_dir)
     assert last.select("doc_id").distinct().count() == sizes[-1]
 
 
+def test_pipeline_stages_on_odd_rows(spark, sf_dir):
+    import corpus_pipeline
+
+    kind = "doc_id long, text string, lang string, source string, n_chars long"
+    row = lambda i, t: (i, t, "en" if t else None, None, len(t or ""))
+    data = [row(i, t) for i, t in ODD] + [row(None, "another story without a number, told by nobody here")]
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, spark.createDataFrame([], kind), sf_dir).count() == 0, name
+    known = corpus_pipeline.known_language(spark, spark.createDataFrame(data, kind), sf_dir).collect()
+    assert {0, 1, 2, 4} & {r.doc_id for r in known} == set() and sum(r.doc_id == 5 for r in known) == 2
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(data, kind), sf_dir).collect()
+    # Documents 6 and 8 have nearly the same shingles as 5.
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept) == [-1, -1, 0, 1, 2, 3, 4, 5, 7, 9]
+    assert [r.text for r in kept if r.doc_id == 5] == [PROSE]
+    unchanged = corpus_pipeline.without_benchmarks(spark, spark.createDataFrame(data, kind), sf_dir)
+    assert sorted(map(str, unchanged.collect())) == sorted(map(str, spark.createDataFrame(data, kind).collect()))
+
+
 def test_encoder_matches_whole_texts():
     rng = np.random.default_rng(3)
     signs = list("abcXYZéÉßµªº¼ \n\t.,'s.'t!?012ǅΣσİı́\x1c\x85漢")
