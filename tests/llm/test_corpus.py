@@ -314,6 +314,68 @@ def test_recurring_lines_of_few_words(spark):
     assert found == {i: t if i == 100 else t.removesuffix("\nAll rights reserved.") for i, t in data}
 
 
+def brute_recurring(texts):
+    """Lines to drop by comparing, within each leaf, every line with all others that differ in up to two blocks of positions."""
+    leaves, words = defaultdict(lambda: defaultdict(set)), {}
+    lines = {}
+    for doc, text in texts.items():
+        for k, line in enumerate((text or "").split("\n")):
+            tokens = line.split()
+            fielded = ["<*>" if re.search("[0-9]", t) else t for t in tokens]
+            tokens = tuple(tokens if set(fielded) == {"<*>"} else fielded)
+            if tokens:
+                leaves[len(tokens), tokens[:2]][tokens].add(doc)
+                lines[doc, k] = tokens
+        words[doc] = sum(map(len, {t for (d, _), t in lines.items() if d == doc}))
+    edges = lambda n: [n * b // 8 for b in range(9)]
+    first = {}
+    for (n, _), held in leaves.items():
+        if len(set().union(*held.values())) < 2:
+            continue
+        templates = defaultdict(lambda: [set(), 0, set()])
+        parts = [range(i, j) for i, j in zip(edges(n), edges(n)[1:])]
+        for tokens, docs in held.items():
+            for open_ in [(), *((b,) for b in range(8)), *((a, b) for a in range(8) for b in range(a))]:
+                left = {i for b in open_ for i in parts[b]}
+                if all(len(parts[b]) for b in open_) and 100 * (n - len(left)) >= 70 * n:
+                    t = templates[open_, tuple(None if i in left else w for i, w in enumerate(tokens))]
+                    t[0] |= docs
+                    t[1] = max(t[1], sum(w != "<*>" for w in tokens) - len(left))
+                    t[2].add((tokens, len(left) - n))
+        for docs, fixed, members in templates.values():
+            if len(docs) >= (10 if fixed < 5 else 2 if fixed > 50 else 3):
+                for tokens, same in members:
+                    first[tokens] = min(first.get(tokens, (min(docs), 0)), (min(docs), same))
+    dropped, shared = defaultdict(set), defaultdict(set)
+    for (doc, k), tokens in lines.items():
+        if first.get(tokens, (doc,))[0] != doc:
+            dropped[doc].add(k)
+            shared[doc, first[tokens][0]].add((k, tokens))
+    for (doc, other), own in shared.items():
+        common = -sum(first[t][1] for t in {t for _, t in own})
+        if len(own) > 1 and 100 * common >= 75 * (words[doc] + words[other] - common):
+            dropped.pop(doc, None)
+    return {doc: "\n".join(x for k, x in enumerate((text or "").split("\n")) if k not in dropped[doc]) if dropped.get(doc) else text
+            for doc, text in texts.items()}
+
+
+def test_recurring_lines_by_brute_force(spark, sf_dir, docs):
+    texts = {i: r.text for i, r in docs.items()}
+    found = {r["doc_id"]: r["text"] for r in rows(queries.document_lines(spark, sf_dir))}
+    expected = brute_recurring(texts)
+    assert [i for i in texts if found[i] != expected[i]] == [] and sum(found[i] != texts[i] for i in texts) > 50
+
+
+def test_recurring_lines_in_which_names_change(spark):
+    # Made-up bylines; the last lines share only some words.
+    names = ["Anna", "Bo", "Carla", "Dov", "Ewa", "Finn", "Gita", "Hugo", "Ines", "Jan", "Kim", "Lea"]
+    own = lambda i: f"{'abcdefghijkl'[i] * 6} stands only here"
+    data = [(i, f"{own(i)}\nPosted by {name} in the sports section of this site") for i, name in enumerate(names)]
+    data += [(50 + i, f"{own(i)}x\nPosted by {' '.join(x * (i + 3) for x in 'mnop')} of this site") for i in range(6)]
+    found = {r["doc_id"]: r["text"] for r in rows(line_templates.drop_recurring_lines(documents(spark, data)))}
+    assert found == {i: t if i == 0 or i >= 50 else own(i) for i, t in data}
+
+
 def test_benchmark_leaks(spark, sf_dir, docs):
     items = {r.item_id: r.text for r in read_table(spark, sf_dir, "benchmark").collect()}
     plain = lambda t: " " + " ".join(re.findall("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").lower())) + " "
