@@ -96,17 +96,34 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(parse, LINES)
 
 
+def _salted_blocks(blocks: pa.Array) -> np.ndarray:
+    """Block hashes that also tell the block's place."""
+    found = np.frombuffer(b"".join(blocks.to_pylist()), "<u4").reshape(-1, BLOCKS).astype(np.uint64)
+    return mix(found + np.arange(1, BLOCKS + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+
+
+def _thirds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``third, whole`` of ``whole, leaf, blocks``: lines that differ in up to two blocks agree on one third of them at least."""
+    for batch in batches:
+        leaf, blocks = batch.column(1).to_numpy().view(np.uint64), _salted_blocks(batch.column(2))
+        for number, own in enumerate(np.array_split(np.arange(BLOCKS), OPEN_BLOCKS + 1)):
+            third = mix(leaf + blocks[:, own].sum(axis=1, dtype=np.uint64) + np.uint64(number))
+            yield pa.RecordBatch.from_arrays([pa.array(third.view(np.int64)), batch.column(0)], ["third", "whole"])
+
+
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The templates of ``whole, leaf, n, fixed, blocks, doc_id, words``: ``key, fixed, same, whole, doc_id, words``."""
+    """``key, fixed, same, whole, doc_id, words``: the templates of the lines ``whole, leaf, n, fixed, blocks, doc_id, words, alike``.
+
+    A line that none is like has only the one that fixes all of it.
+    """
     for batch in batches:
+        alike = np.asarray(batch.column(7), bool)
         whole, leaf, n, fixed = (batch.column(i).to_numpy() for i in range(4))
-        blocks = np.frombuffer(b"".join(batch.column(4).to_pylist()), "<u4").reshape(-1, BLOCKS).astype(np.uint64)
-        sizes = np.diff(_edges(n), axis=1)
-        salted = mix(blocks + np.arange(1, BLOCKS + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+        sizes, salted = np.diff(_edges(n), axis=1), _salted_blocks(batch.column(4))
         for number, open_ in enumerate(_CHOICES):
             opened = sizes[:, open_].sum(axis=1)
             # Fields may be in the open blocks or not; the fewest fixed tokens possible count.
-            fits = np.flatnonzero((100 * (n - opened) >= FIXED_PERCENT * n) & (sizes[:, open_] > 0).all(axis=1))
+            fits = np.flatnonzero((100 * (n - opened) >= FIXED_PERCENT * n) & (sizes[:, open_] > 0).all(axis=1) & (alike | (not open_)))
             key = mix(leaf.view(np.uint64)[fits] + salted[fits][:, [b for b in range(BLOCKS) if b not in open_]].sum(axis=1, dtype=np.uint64)
                       + np.uint64(number))
             rest = batch.take(pa.array(fits))
@@ -132,24 +149,30 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     most = max(min_documents, FEW_TOKENS_DOCUMENTS)
     seen = lines.groupBy("whole", "leaf", "n", "fixed", "blocks", "doc_id").agg(F.max("words").alias("words"))
     rank = F.row_number().over(Window.partitionBy("whole").orderBy("doc_id"))
-    holders = seen.withColumn("rank", rank).where(F.col("rank") <= most)
-    keys = stored(docs.sparkSession, holders.select("whole", "leaf", "n", "fixed", "blocks", "doc_id", "words").mapInArrow(
+    holders = stored(docs.sparkSession, seen.withColumn("rank", rank).where(F.col("rank") <= most), "line-holders")
+    thirds = stored(docs.sparkSession, holders.where("rank = 1").select("whole", "leaf", "blocks").mapInArrow(_thirds, "third long, whole long"), "line-thirds")
+    several = thirds.groupBy("third").agg(F.min("whole").alias("one"), F.max("whole").alias("other")).where("one <> other").select("third")
+    alike = thirds.join(several, "third").select("whole").distinct().withColumn("alike", F.lit(True))
+    holders = holders.join(alike, "whole", "left").withColumn("alike", F.coalesce("alike", F.lit(False)))
+    keys = stored(docs.sparkSession, holders.select("whole", "leaf", "n", "fixed", "blocks", "doc_id", "words", "alike").mapInArrow(
         _templates, "key long, fixed int, same int, whole long, doc_id long, words long"), "line-templates")
     least = (F.when(F.max("fixed") < FEW_TOKENS, most).when(F.max("fixed") > LONG_TOKENS, min(min_documents, LONG_TOKENS_DOCUMENTS))
              .otherwise(min_documents))
     recurring = (keys.groupBy("key", "doc_id").agg(F.max("fixed").alias("fixed"), F.max("words").alias("words"))
-                 .groupBy("key").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "words")).alias("first"), least.alias("least"))
-                 .where("documents >= least").select("key", "first"))
+                 .groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"),
+                                     F.min_by("words", "doc_id").alias("first_words"), least.alias("least"))
+                 .where("documents >= least").select("key", "first", "first_words"))
     # The line's first document, and how many of its tokens a template that this document has keeps fixed at most.
-    firsts = (keys.select("key", "whole", "same").distinct().join(recurring, "key").groupBy("whole")
-              .agg(F.min(F.struct("first", -F.col("same"))).alias("best")).select("whole", "best.first", (-F.col("best.col2")).alias("same")))
+    best = F.col("first").cast("decimal(38,0)") * F.lit(1 << 32).cast("decimal(10,0)") - F.col("same")
+    firsts = (keys.select("key", "whole", "same").distinct().join(recurring, "key").withColumn("best", best).groupBy("whole")
+              .agg(*[F.min_by(c, "best").alias(c) for c in ("first", "first_words", "same")]))
     # A frequent line's rows are spread over tasks.
     firsts = firsts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = lines.select("doc_id", "line", "words", "whole", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
-    hits = salted.join(firsts, ["whole", "salt"]).where("doc_id <> first.doc_id")
+    hits = salted.join(firsts, ["whole", "salt"]).where("doc_id <> first")
     common = F.aggregate("own", F.lit(0), lambda total, x: total + x["same"])
-    copy = (F.size("lines") > 1) & (100 * common >= SIMILAR_PERCENT * (F.col("words") + F.col("first.words") - common))
-    found = (hits.groupBy("doc_id", "first").agg(F.collect_set("line").alias("lines"), F.collect_set(F.struct("whole", "same")).alias("own"), F.max("words").alias("words"))
+    copy = (F.size("lines") > 1) & (100 * common >= SIMILAR_PERCENT * (F.col("words") + F.col("first_words") - common))
+    found = (hits.groupBy("doc_id", "first", "first_words").agg(F.collect_set("line").alias("lines"), F.collect_set(F.struct("whole", "same")).alias("own"), F.max("words").alias("words"))
              .groupBy("doc_id").agg(F.flatten(F.collect_list("lines")).alias("_lines"), F.max(copy).alias("_copy")))
     docs = docs.drop("lines_dropped")
     boilerplate = F.col("_lines").isNotNull() & ~F.col("_copy")
