@@ -8,7 +8,7 @@ as a distributed ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timeutil import time_range, utc_iso
@@ -53,6 +53,25 @@ def history(df: DataFrame, key_filter=None, *, period: str | None = None, start=
     return newest(df, limit, cols)
 
 
+def newest_stored(spark: SparkSession, table: str, limit: int, key_filter: Column | None = None,
+                  cols: list[str] | None = None) -> DataFrame:
+    """``newest`` over a catalog table partitioned by the UTC ``date`` of its timestamps, read from the newest day back.
+
+    Days are taken in ever longer steps until they hold ``limit`` distinct
+    rows, so the cost follows the limit and not the table's age.
+    """
+    dates = sorted((r[0].split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()), reverse=True)
+    rows = spark.table(table) if key_filter is None else spark.table(table).where(key_filter)
+    rows = rows.select(*(cols or [c for c in rows.columns if c != "date"]), "date")
+    since = lambda n: F.col("date") >= F.lit(dates[n - 1]).cast("date")
+    days, step, found = 0, 1, 0
+    while days < len(dates) and found < limit:
+        before, days, step = days, min(len(dates), days + step), 2 * step
+        own = rows.where(since(days) & (~since(before) if before else F.lit(True)))
+        found += own.distinct().limit(limit - found).count()
+    return newest((rows.where(since(days)) if days else rows).drop("date"), limit)
+
+
 def export_envelope(ranked: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """Pack a ranked history into one row: ``key``, ``count`` and a JSON ``body``.
 

@@ -12,9 +12,9 @@ ENTRY_COLUMNS = ["source", "fetched_at", "pos", "title", "link", "published", "s
 
 
 def entry_identity() -> F.Column:
-    """An entry's identity: its link, or (source, title) when it has none."""
-    return F.when(F.col("link") != "", F.concat(F.lit("L|"), F.col("link"))) \
-        .otherwise(F.concat(F.lit("T|"), F.col("source"), F.lit("|"), F.col("title")))
+    """An entry's identity: its link, or (source, title) when it has none, as one text without ambiguity."""
+    linked = F.col("link") != ""
+    return F.to_json(F.when(linked, F.array("link")).otherwise(F.array("source", "title")))
 
 
 def first_sightings(entries: DataFrame) -> DataFrame:
@@ -44,8 +44,9 @@ def article_messages(entries: DataFrame, pages: DataFrame) -> DataFrame:
 def enrich_entries(firsts: DataFrame, pages: DataFrame) -> DataFrame:
     """Article messages from first-seen feed entries (a table or a stream) and fetched pages.
 
-    ``id`` is the link, or the scrape time in epoch seconds when there is
-    none; ``content`` is ``{text: ...}`` when the page gave text; tags and
+    ``id`` is the link; when there is none, the scrape time in epoch seconds
+    and a number made from source and title, since one fetch can hold several
+    such entries; ``content`` is ``{text: ...}`` when the page gave text; tags and
     sentiment come from the title and the cleaned summary.
     """
     page_text = latest_pages(pages).select(
@@ -61,7 +62,7 @@ def enrich_entries(firsts: DataFrame, pages: DataFrame) -> DataFrame:
     tags = keyword_tags(text)
     return e.select(
         F.when(F.col("link") != "", F.col("link"))
-        .otherwise(F.floor(F.unix_seconds("fetched_at")).cast("string")).alias("id"),
+        .otherwise(F.concat_ws("-", F.unix_seconds("fetched_at"), F.crc32(entry_identity()))).alias("id"),
         "title", F.col("link").alias("url"), F.col("source").alias("website"),
         F.col("summary_text").alias("summary"),
         F.when(F.col("content_text").isNotNull(),

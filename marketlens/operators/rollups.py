@@ -3,13 +3,16 @@
 Tables are plain Parquet folders partitioned by UTC date, and writes append to
 them. Refresh and retention work on the folder's external table in the
 session's catalog: rewritten days get new files and their partitions point
-there, expired days are dropped from the table. Files are never deleted;
-those that no partition names are left to the storage's lifecycle rules, so
-read a maintained table by its name (``spark.table``).
+there, expired days are dropped from the table. Each such change is also noted
+in a small log beside the folder, which ``register_table`` applies again, so it
+holds in every later session. Files are never deleted; those that no partition
+names are left to the storage's lifecycle rules, so read a maintained table by
+its name (``spark.table``).
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from datetime import date, timedelta, timezone
@@ -19,8 +22,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import exchange_pair
 from marketlens.functions.timeutil import duration_seconds, ts_lit, utc, utc_date
+from marketlens.sources.tables import read_existing
 
 BUCKET_PARTITION = "bucket_date"
+# Where a changed day's files are now; no location if the day was dropped.
+CHANGES = "column STRING, day DATE, location STRING, changed_at BIGINT"
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
@@ -45,28 +51,54 @@ def write_timeseries(df: DataFrame, path: str, key: str = "pair") -> None:
 
 
 def register_table(spark: SparkSession, path: str, name: str) -> str:
-    """Make a partitioned Parquet folder an external table of the catalog; returns its name."""
+    """Make a partitioned Parquet folder an external table of the catalog; returns its name.
+
+    Days that an earlier refresh or sweep has changed are as it left them.
+    """
     spark.catalog.createTable(name, path=path, source="parquet")
     spark.catalog.recoverPartitions(name)
+    changes = read_existing(spark, _changes_path(_location(spark, name)), CHANGES)
+    if changes is not None:  # one row for each day ever changed
+        latest = changes.groupBy("column", "day").agg(F.max_by(F.struct("location"), "changed_at").alias("now"))
+        _point_days(spark, name, [(r["column"], r["day"], r["now"]["location"]) for r in latest.collect()])
     return name
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _changes_path(location: str) -> str:
+    return f"{location}-changes"
+
+
+def _point_days(spark: SparkSession, table: str, days: list[tuple[str, date, str | None]]) -> None:
+    """Let the partition of each day name the given folder, or drop it if there is none."""
+    for column, day, path in days:
+        partition = f"PARTITION ({column} = DATE '{day}')"
+        if path:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}'")
+    if gone := [f"PARTITION ({column} = DATE '{day}')" for column, day, path in days if not path]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(gone)}")
+
+
+def _change_days(spark: SparkSession, table: str, days: list[tuple[str, date, str | None]]) -> None:
+    """Note the changes beside the table's folder, then make them: a session that stops in between has made them too."""
+    rows = spark.createDataFrame([(*d, time.time_ns()) for d in days], CHANGES)
+    rows.coalesce(1).write.mode("append").parquet(_changes_path(_location(spark, table)))
+    _point_days(spark, table, days)
+
+
 def replace_days(spark: SparkSession, table: str, column: str, days: list[date], rows: DataFrame) -> None:
     """Let the partitions of ``days`` hold ``rows`` instead; days without rows are dropped.
 
     ``rows`` may read the table itself: they go to a new folder beside it first.
     """
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
-    path = f"{location}-{uuid.uuid4().hex[:12]}"
+    path = f"{_location(spark, table)}-{uuid.uuid4().hex[:12]}"
     rows.write.partitionBy(column).parquet(path)
     filled = {r[0] for r in spark.read.schema(rows.schema).parquet(path).select(column).distinct().collect()}
-    for day in days:
-        partition = f"PARTITION ({column} = DATE '{day}')"
-        if day in filled:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}/{column}={day}'")
-            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}/{column}={day}'")
-        else:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+    _change_days(spark, table, [(column, day, f"{path}/{column}={day}" if day in filled else None) for day in days])
 
 
 def refresh_rollup(spark: SparkSession, base: DataFrame, table: str, aggregate: Callable[[DataFrame], DataFrame],
@@ -108,6 +140,6 @@ def apply_retention(spark: SparkSession, table: str, now, keep: str = "90 days")
     if cut_date in expired:
         edge = rows.where((F.col("date") == F.lit(cut_date)) & (F.col("timestamp") >= ts_lit(cutoff)))
         replace_days(spark, table, "date", [cut_date], edge)
-    if old := [f"PARTITION (date = DATE '{day}')" for day in sorted(expired) if day < cut_date]:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(old)}")
+    if old := [("date", day, None) for day in sorted(expired) if day < cut_date]:
+        _change_days(spark, table, old)
     return {"kept_rows": spark.table(table).count(), "removed_rows": sum(expired.values())}

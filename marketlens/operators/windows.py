@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import base_symbol
 from marketlens.functions.text import exact_mean, sentiment_label
+from marketlens.functions.timeutil import bucket_start, duration_seconds
 
 SENTIMENT_WINDOW = "3 minutes"
 PRICE_WINDOW = "3 minutes"
@@ -50,8 +51,11 @@ def price_windows(ticks: DataFrame, size: str = PRICE_WINDOW, slide: str = PRICE
     """Sliding count, mean, sample deviation, min and max of ``last`` per pair.
 
     Each tick falls in ``size / slide`` windows; the deviation is NULL for a
-    window with one tick.
+    window with one tick. In a table, ticks are first reduced to one row for
+    each slide, and windows are put together from those.
     """
+    if not ticks.isStreaming and duration_seconds(size) % duration_seconds(slide) == 0:
+        return _windows_of_slides(ticks, size, slide)
     agg = (ticks.groupBy(F.window("timestamp", size, slide).alias("w"), "pair")
            .agg(F.count(F.lit(1)).alias("ticks"),
                 F.avg("last").alias("avg_price"),
@@ -63,6 +67,24 @@ def price_windows(ticks: DataFrame, size: str = PRICE_WINDOW, slide: str = PRICE
                       "price_stddev", "min_price", "max_price")
 
 
+def _windows_of_slides(ticks: DataFrame, size: str, slide: str) -> DataFrame:
+    step = duration_seconds(slide)
+    slides = (ticks.groupBy(bucket_start("timestamp", slide).alias("start"), "pair")
+              .agg(F.count(F.lit(1)).alias("ticks"), F.count("last").alias("n"), F.avg("last").alias("mean"), F.var_pop("last").alias("variance"),
+                   F.min("last").alias("low"), F.max("last").alias("high")))
+    later = F.explode(F.sequence(F.lit(1), F.lit(int(duration_seconds(size) / step))))
+    ends = slides.withColumn("later", later).withColumn(
+        "window_end", F.timestamp_micros(F.unix_micros("start") + F.col("later") * F.lit(int(step * 1_000_000))))
+    agg = ends.groupBy("window_end", "pair").agg(
+        F.sum("ticks").alias("ticks"), F.sum("n").alias("n"), F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("avg_price"),
+        F.collect_list(F.struct("n", "mean", "variance")).alias("slides"), F.min("low").alias("min_price"), F.max("high").alias("max_price"))
+    # Squares about the window's own mean: no digits are lost where prices are high and moves small.
+    squares = F.aggregate("slides", F.lit(0.0), lambda total, s: total + F.when(
+        s["n"] > 0, s["n"] * (s["variance"] + (s["mean"] - F.col("avg_price")) * (s["mean"] - F.col("avg_price")))).otherwise(0.0))
+    return agg.select("window_end", "pair", base_symbol("pair").alias("crypto_symbol"), "ticks", "avg_price",
+                      F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))).alias("price_stddev"), "min_price", "max_price")
+
+
 def moving_average_forecast(windows: DataFrame) -> DataFrame:
     """Forecast rows from price windows: mean as the prediction, a one-deviation band."""
     return windows.select(

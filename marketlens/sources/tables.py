@@ -8,6 +8,7 @@ rows evenly whatever the skew of pairs or symbols.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The six stored time-series tables.
@@ -23,6 +24,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None if nothing has been written there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count redelivered rows once.
 

@@ -1,9 +1,10 @@
 """The streaming application: four ingest streams and two analytics streams.
 
-``start_app`` keeps all six running. ``run_app`` processes what is there and ends: it starts the ingest streams (ticker, trade, article, alert topics)
-and the forecast stream together, each with its own checkpoint under
-``work_dir``; when all available input is processed the sentiment stream
-runs over the article table they wrote. If any query fails, all are
+``start_app`` keeps all six running on the topics. ``run_app`` processes what
+is there and ends: it starts the ingest streams (ticker, trade, article, alert
+topics) and the forecast stream over stored ticks together, each with its own
+checkpoint under ``work_dir``; when all available input is processed the
+sentiment stream runs over the article table they wrote. If any query fails, all are
 stopped and the failure is raised. Running again with the same
 ``work_dir`` resumes from the checkpoints: batch outputs are idempotent, so
 nothing is lost or written twice.
@@ -13,13 +14,15 @@ from __future__ import annotations
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.functions.timeutil import utc_date
 from marketlens.sources import messages as M
 from marketlens.sources import schemas
-from marketlens.sources.tables import stream_source_path
+from marketlens.sources.tables import read_existing, stream_source_path
 from marketlens.streaming import windows as SW
-from marketlens.streaming.ingest import TABLES, accepted, start_ingest
+from marketlens.streaming.ingest import TABLES, start_ingest
 from marketlens.streaming.sinks import read_table_dir
 
 OUTPUT_TABLES = ["ticker_data", "trade_data", "article_data", "alert_data", "sentiment_data", "prediction_data"]
@@ -64,19 +67,32 @@ def _start_analytics(spark: SparkSession, name: str, ticks_path: str, work_dir:
                              f"{work_dir}/_checkpoints/{name}", name, available_now)
 
 
-def start_app(spark: SparkSession, records_path: str, ticks_path: str, work_dir: str) -> list[StreamingQuery]:
-    """Start all six streams together and keep them running as input arrives.
+def start_app(spark: SparkSession, records_path: str, work_dir: str) -> list[StreamingQuery]:
+    """Start all six streams on the topics together and keep them running as records arrive.
+
+    The forecast and sentiment streams follow the ticker and article topics
+    and count the records that the ingest streams accept. A window is stored
+    once it is 2 minutes behind the latest time among its stream's rows.
 
     Pass the queries to ``await_all`` to wait on them: it stops all when one
     fails. Stopped queries go on from their checkpoints when the application
     is started again with the same ``work_dir``.
     """
     spark.streams.resetTerminated()  # failures of earlier queries are not this application's
-    # The sentiment stream needs the folder of the article table from the start.
-    records = spark.createDataFrame([], M.read_topic(spark, "rawarticle", source="files", path=records_path).schema)
-    accepted(records, "rawarticle").write.mode("append").parquet(f"{work_dir}/article_data")
+    topic = lambda name: M.read_topic(spark, name, source="files", path=records_path)
+    windowed = {"prediction_data": SW.accepted_forecasts(topic("rawticker")), "sentiment_data": SW.accepted_sentiment(topic("rawarticle"))}
     return [*_start_ingests(spark, records_path, work_dir, False),
-            *(_start_analytics(spark, name, ticks_path, work_dir, False) for name in ANALYTICS)]
+            *(SW.start_windowed(rows, f"{work_dir}/{name}", f"{work_dir}/_checkpoints/{name}", name, False) for name, rows in windowed.items())]
+
+
+def daily_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """``table_name, day, row_count``: rows of the application's tables per UTC day of their time."""
+    counts = spark.createDataFrame([], "table_name STRING, day DATE, row_count BIGINT")
+    for name in OUTPUT_TABLES:
+        rows = read_existing(spark, f"{work_dir}/{name}", "timestamp TIMESTAMP")
+        if rows is not None:
+            counts = counts.union(rows.groupBy(F.lit(name), utc_date("timestamp").alias("day")).count())
+    return counts
 
 
 def run_app(spark: SparkSession, records_path: str, ticks_path: str, work_dir: str,

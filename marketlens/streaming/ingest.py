@@ -7,10 +7,9 @@ others are appended to the table.
 
 Redelivered records (same topic, partition and offset) are written once
 without keyed state: each micro-batch is de-duplicated on its own, then
-anti-joined with the keys already written, read only for the offset range
-of each broker partition the batch touches (Parquet statistics skip the
-rest). A watermark would instead drop records that lag behind other
-partitions, losing them.
+anti-joined with the keys already written (see ``marketlens.streaming.sinks``).
+A watermark would instead drop records that lag behind other partitions,
+losing them.
 """
 
 from __future__ import annotations
@@ -73,8 +72,7 @@ def start_ingest(records: DataFrame, topic: str, table_dir: str, reject_dir: str
     checked = checked_records(records, topic)
     writer = (checked.writeStream.queryName(f"ingest_{topic}")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(split_writer(table_dir, reject_dir, ["partition", "offset"], "offset",
-                                         "partition")))
+              .foreachBatch(split_writer(table_dir, reject_dir)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import windows as W
 from marketlens.operators.prices import canonical_pairs
+from marketlens.streaming.ingest import accepted
 from marketlens.streaming.sinks import file_sink
 
 WATERMARK = "2 minutes"
@@ -57,6 +58,27 @@ def forecast_stream(ticks: DataFrame, watermark: str = WATERMARK, size: str = W.
     return W.moving_average_forecast(W.price_windows(canonical_pairs(rows), size, slide))
 
 
+def accepted_forecasts(records: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Forecasts from the accepted records of a ticker topic stream; a redelivered record counts once."""
+    tickers = accepted(records, "rawticker")
+    return forecast_stream(tickers.withColumn("seq", record_number()), watermark)
+
+
+def accepted_sentiment(records: DataFrame, watermark: str = WATERMARK, size: str = W.SENTIMENT_WINDOW) -> DataFrame:
+    """Sentiment means from the accepted records of an article topic stream; a redelivered record counts once.
+
+    Only mentions with a score move the watermark, since only they enter windows.
+    """
+    mentions = W.article_mentions(accepted(records, "rawarticle").withColumn("seq", record_number()))
+    scored = mentions.where(F.col("sentiment_score").isNotNull()).withWatermark("timestamp", watermark)
+    return W.sentiment_windows(scored.dropDuplicates(["seq", "pos", "timestamp"]), size)
+
+
+def record_number() -> Column:
+    """One number for a topic's ``(partition, offset)``."""
+    return F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")
+
+
 def start_windowed(result: DataFrame, table_dir: str, checkpoint: str, name: str,
                    available_now: bool = True) -> StreamingQuery:
     """Append closed windows to ``table_dir`` through the exactly-once file sink."""

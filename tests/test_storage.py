@@ -56,3 +56,21 @@ def test_rollup_refresh_only_touches_its_range(spark, sf_dir):
         b = df["bucket"].astype("datetime64[us]")
         return df[(b >= lo) & (b < hi)]
     assert_frames_match(inside(once), inside(full))
+
+
+def test_newest_rows_are_read_from_the_newest_day_back(spark, sf_dir, tmp_path):
+    from marketlens.operators.history import newest, newest_stored
+
+    ticks = spark.read.parquet(f"{sf_dir}/ticks.parquet")
+    path = str(tmp_path / "ticks")
+    RU.write_timeseries(ticks, path)
+    table = RU.register_table(spark, path, "ticks_by_day")
+    rows = lambda df: [tuple(r) for r in df.orderBy("rank").collect()]
+    rare = F.col("pair") == ticks.groupBy("pair").count().orderBy("count", "pair").first().pair
+    for limit, key in ((5, None), (700, None), (3, rare), (10**6, rare)):
+        assert rows(newest_stored(spark, table, limit, key)) == rows(newest(ticks if key is None else ticks.where(key), limit))
+    # A broken file in the oldest day, made for the test, would end any query that reads it.
+    oldest = min((tmp_path / "ticks").glob("date=*"))
+    (oldest / "part-broken.parquet").write_bytes(b"no Parquet file")
+    spark.catalog.refreshTable(table)
+    assert rows(newest_stored(spark, table, 700)) == rows(newest(ticks, 700))
