@@ -23,6 +23,7 @@ def asof_latest(events: DataFrame, quotes: DataFrame, key: str = "pair", value:
 
     ``events`` need ``key, timestamp, seq`` (plus any columns, kept);
     ``quotes`` need ``key, timestamp, seq, value``; repeated quotes do no harm.
+    Quotes with a NULL ``value`` are passed over; a struct of NULLs is not.
     """
     if slice_width is None:
         from marketlens.operators.prices import slice_width_for
@@ -30,7 +31,7 @@ def asof_latest(events: DataFrame, quotes: DataFrame, key: str = "pair", value:
         slice_width = slice_width_for(quotes, key)
     ev_cols = events.columns
     q = quotes.select(key, "timestamp", "seq", F.col(value).alias("_v"), F.lit(0).alias("_kind"))
-    ev = events.select(key, "timestamp", "seq", F.lit(None).cast("double").alias("_v"),
+    ev = events.select(key, "timestamp", "seq", F.lit(None).cast(q.schema["_v"].dataType).alias("_v"),
                        F.lit(1).alias("_kind"), F.struct(*ev_cols).alias("_event"))
     q = q.withColumn("_event", F.lit(None).cast(ev.schema["_event"].dataType))
     both = q.unionByName(ev).withColumn("_slice", bucket_start("timestamp", slice_width))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 MOMENTUM_SCHEMA = ("bucket TIMESTAMP, pair STRING, ema_12 DOUBLE, ema_26 DOUBLE, macd DOUBLE, "
                    "signal DOUBLE, rsi_14 DOUBLE")
+STRATEGY_SCHEMA = "pair STRING, candles BIGINT, buys BIGINT, growth DOUBLE, hold_growth DOUBLE, lowest_of_peak DOUBLE"
 AR_SCHEMA = ("pair STRING, next_bucket TIMESTAMP, predicted_close DOUBLE, c DOUBLE, a1 DOUBLE, "
              "a2 DOUBLE, a3 DOUBLE")
 
@@ -64,6 +65,31 @@ def momentum(candles: DataFrame) -> DataFrame:
             .groupBy("pair").applyInPandas(_momentum, MOMENTUM_SCHEMA))
 
 
+def _follow_macd(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("bucket")
+    close = pdf["close"].to_numpy(dtype=float)
+    macd = ema(close, 12) - ema(close, 26)
+    # The tolerance keeps rounding errors of a flat price from counting as a signal.
+    held = (macd - ema(macd, 9) > close / 1e9)[:-1]
+    equity = np.concatenate([[1.0], np.cumprod(np.where(held, close[1:] / close[:-1], 1.0))])
+    buys = np.count_nonzero(held & ~np.concatenate([[False], held[:-1]])[:len(held)])
+    return pd.DataFrame([{"pair": pdf["pair"].iloc[0], "candles": len(close), "buys": buys, "growth": equity[-1],
+                          "hold_growth": close[-1] / close[0], "lowest_of_peak": (equity / np.maximum.accumulate(equity)).min()}])
+
+
+def macd_strategy(candles: DataFrame) -> DataFrame:
+    """What following the MACD would have earned on each pair, beside holding it throughout.
+
+    The asset is held from a candle to the next one while the MACD is above its
+    signal line, otherwise cash; there are no fees. ``growth`` and
+    ``hold_growth`` are final over initial worth, ``buys`` counts the entries
+    and ``lowest_of_peak`` is the worst fall from an earlier high. Candles
+    without a positive close are left out, gaps are ignored.
+    """
+    rows = candles.where(F.col("close") > 0).select("bucket", "pair", "close")
+    return rows.groupBy("pair").applyInPandas(_follow_macd, STRATEGY_SCHEMA)
+
+
 def _fit_ar3(pdf: pd.DataFrame, min_candles: int) -> pd.DataFrame:
     pdf = pdf.sort_values("bucket")
     pair = pdf["pair"].iloc[0]

@@ -37,6 +37,11 @@ def momentum_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return IND.momentum(hourly_candles(spark, base_dir))
 
 
+def strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A MACD trading strategy on each pair's price history, compared with holding the asset."""
+    return IND.macd_strategy(hourly_candles(spark, base_dir))
+
+
 def ar_price_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """AR(3) fit of log hourly closes per pair and the next hour's forecast.
 

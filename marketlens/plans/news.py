@@ -11,6 +11,7 @@ from marketlens.functions.text import (article_text, keyword_tags, lexicon_polar
                                        sentiment_label)
 from marketlens.functions.timeutil import bucket_start, duration_seconds, ts_lit, utc, utc_date
 from marketlens.operators import windows as W
+from marketlens.operators.mentions import asset_terms, named_assets
 from marketlens.operators.validation import ARTICLE_RULES, validate
 from marketlens.sources.tables import read_distinct, read_table
 
@@ -223,3 +224,23 @@ SELECT seq, round(score, 4) AS sentiment_score,
        CASE WHEN score > 0.6 THEN 'positive' WHEN score < 0.4 THEN 'negative' ELSE 'neutral' END AS sentiment_label
 FROM s
 """
+
+
+def tracked_asset_news(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The articles that name each tracked asset, by its code or one of its names."""
+    articles = read_table(spark, base_dir, "articles").select("seq", "timestamp", "article_id", article_text().alias("text"))
+    found = named_assets(articles, asset_terms(read_table(spark, base_dir, "tracked_symbols")))
+    return found.select("seq", "asset", "timestamp", "article_id")
+
+
+TRACKED_ASSET_NEWS_SQL = r"""
+WITH s AS (SELECT upper(trim(split_part(symbol, '/', 1))) AS code, name FROM tracked_symbols WHERE is_active),
+a AS (SELECT CASE code WHEN 'XBT' THEN 'BTC' ELSE code END AS asset, name FROM s),
+t AS (SELECT asset, trim(regexp_replace(lower(term), '[\s\pZ]+', ' ', 'g')) AS term
+      FROM (SELECT asset, asset AS term FROM a UNION SELECT asset, name FROM a)),
+n AS (SELECT seq, timestamp, article_id,
+             trim(regexp_replace(lower(coalesce(title, '') || ' ' || coalesce(summary, '')), '[\s\pZ]+', ' ', 'g')) AS text FROM articles)
+SELECT DISTINCT seq, asset, timestamp, article_id
+FROM n JOIN t ON contains(text, term) AND term <> ''
+     AND regexp_matches(text, '(^|[^\pL\p{Nd}])' || regexp_escape(term) || '($|[^\pL\p{Nd}])')
+"""
