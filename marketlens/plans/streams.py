@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.news import ENTRY_COLUMNS
 from marketlens.operators.prices import ALERT_THRESHOLD, canonical_pairs
+from marketlens.plans.market import EXCHANGE_PAIR_SQL
 from marketlens.session import run_dir
 from marketlens.sources import schemas
 from marketlens.sources.feeds import feed_entries
@@ -19,6 +20,7 @@ from marketlens.sources.messages import encode_alerts
 from marketlens.sources.tables import stream_source_path, table_path
 from marketlens.streaming import windows as SW
 from marketlens.streaming.changes import alert_rows, batch_changes
+from marketlens.streaming.corrections import corrected_candles, start_corrections
 from marketlens.streaming.ingest import INGESTS, run_ingest
 from marketlens.streaming.sinks import append_once, file_sink, read_table_dir, run_available
 from marketlens.streaming.state import first_entries_stream
@@ -360,3 +362,22 @@ def _stream_app_sql() -> str:
 
 
 STREAM_APP_RUN_SQL = _stream_app_sql()
+
+
+def candle_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly candles stored as a tick stream completes them; those that late ticks have corrected, before and after."""
+    work = run_dir(spark, "candle-corrections")
+    run_available(start_corrections(_stream_of(spark, table_path(base_dir, "ticks"), schemas.TICKS, FILES_PER_BATCH), work, available_now=True))
+    return corrected_candles(spark, work)
+
+
+CANDLE_CORRECTIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (seq) *, {EXCHANGE_PAIR_SQL} AS p, date_trunc('hour', timestamp) AS bucket FROM ticks),
+r AS (SELECT *, max(timestamp) OVER (PARTITION BY p ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM t),
+m AS (SELECT *, coalesce(reached >= bucket + INTERVAL 62 MINUTE, false) AS late FROM r)
+SELECT bucket, p AS pair, count(*) FILTER (WHERE late) AS late_ticks,
+       arg_min(last, (timestamp, seq)) FILTER (WHERE NOT late) AS old_open, max(last) FILTER (WHERE NOT late) AS old_high,
+       min(last) FILTER (WHERE NOT late) AS old_low, arg_max(last, (timestamp, seq)) FILTER (WHERE NOT late) AS old_close,
+       arg_min(last, (timestamp, seq)) AS open, max(last) AS high, min(last) AS low, arg_max(last, (timestamp, seq)) AS close
+FROM m GROUP BY 1, 2 HAVING count(*) FILTER (WHERE late) > 0
+"""
