@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import routing as R
 from marketlens.session import run_dir
+from marketlens.sources import schemas
 from marketlens.sources.messages import read_topic
-from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.tables import read_table, stream_source_path, table_path
 from marketlens.streaming.delivery import TOPICS, start_delivery
 from marketlens.streaming.sinks import run_available
+from marketlens.streaming.subscribers import close_messages, start_subscriber_delivery
 
 ROUTED_COLUMNS = ["topic", "partition", "offset", "pos", "channel", "symbol"]
 
@@ -90,3 +92,29 @@ SELECT * FROM ({MARKET_CHANNEL_ROUTING_SQL})
 UNION ALL SELECT * FROM ({SENTIMENT_CHANNEL_ROUTING_SQL})
 UNION ALL SELECT * FROM ({ALERT_CHANNEL_ROUTING_SQL})
 """
+
+
+def subscriber_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live messages delivered to the connections on their channel at that moment, as clients join and leave."""
+    work = run_dir(spark, "subscriber-delivery")
+    run_subscriber_delivery(spark, table_path(base_dir, "topic_records"), table_path(base_dir, "channel_connections"), work, last=True)
+    return spark.read.parquet(f"{work}/delivered").select("connection_id", "topic", "partition", "offset", "pos", "channel")
+
+
+def run_subscriber_delivery(spark: SparkSession, records_path: str, connections_path: str, work: str, last: bool = False) -> None:
+    """Deliver what both folders hold by now; ``last`` also sends the newest messages, as no more events will come."""
+    if last:
+        close_messages(spark, work)
+    connections = spark.readStream.schema(schemas.CHANNEL_CONNECTIONS).parquet(stream_source_path(connections_path))
+    run_available(start_subscriber_delivery(read_topic(spark, TOPICS, path=records_path), connections, work, available_now=True))
+
+
+SUBSCRIBER_DELIVERY_SQL = f"""
+WITH m AS ({LIVE_ROUTING_JOB_SQL}),
+s AS (SELECT m.*, k.kafka_ts FROM m JOIN (SELECT DISTINCT topic, "partition", "offset", kafka_ts FROM topic_records) k
+      USING (topic, "partition", "offset")),
+e AS (SELECT DISTINCT ON (seq) * FROM channel_connections)
+SELECT connection_id, topic, "partition", "offset", pos, s.channel
+FROM s JOIN e ON lower(s.channel) = lower(e.channel) AND e.timestamp <= s.kafka_ts
+GROUP BY ALL HAVING arg_max(event, (e.timestamp, e.seq)) = 'connect'
+"""

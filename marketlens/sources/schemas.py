@@ -29,3 +29,4 @@ TICKS = "seq BIGINT, timestamp TIMESTAMP, pair STRING, last DOUBLE, bid DOUBLE,
 TRADES = "seq BIGINT, timestamp TIMESTAMP, pair STRING, price DOUBLE, volume DOUBLE, side STRING"
 MARKET_FRAMES = "seq BIGINT, received_at TIMESTAMP, value STRING"
 FEED_FETCHES = "source STRING, feed_url STRING, fetched_at TIMESTAMP, xml STRING"
+CHANNEL_CONNECTIONS = "seq BIGINT, timestamp TIMESTAMP, connection_id BIGINT, channel STRING, event STRING"

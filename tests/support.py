@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["ticks", "trades", "alerts", "articles", "sentiment_points", "forecasts",
           "market_frames", "topic_records", "feed_fetches", "web_pages", "metric_samples", "host_metrics",
-          "tracked_symbols"]
+          "tracked_symbols", "channel_connections"]
 
 
 def data_dir(sf: str = "0.01") -> str:
