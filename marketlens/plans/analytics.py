@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import exchange_pair, strip_blanks
+from marketlens.functions.timeutil import ts_lit
 from marketlens.operators import candles as C
 from marketlens.operators import indicators as IND
 from marketlens.operators.asof import backtest
+from marketlens.operators.learned import fit_price_model, forecast_accuracy, forecast_closes, price_patterns
 from marketlens.plans.market import HOURLY_CANDLES_SQL, hourly_candles
 from marketlens.session import run_dir
 from marketlens.sources.tables import read_distinct, read_table
@@ -54,6 +57,23 @@ def ar_price_forecast(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(out).select("pair", "next_bucket", "predicted_close", "c", "a1", "a2", "a3")
 
 
+def learned_price_forecast(spark: SparkSession, base_dir: str, split: str = "2024-03-24 00:00", out_dir: str | None = None) -> DataFrame:
+    """Each pair's next hourly close from ``split`` on, by a model learned from all pairs before it.
+
+    The model is stored under ``out_dir`` (a new folder under the shared folder
+    by default) and forecasts are made with the stored one; their mean error
+    beside that of assuming no change goes to ``accuracy`` there.
+    """
+    out = out_dir or run_dir(spark, "price-model")
+    price_patterns(hourly_candles(spark, base_dir)).write.parquet(f"{out}/patterns")
+    patterns = spark.read.parquet(f"{out}/patterns")
+    fit_price_model(patterns, split).save(f"{out}/model")
+    later = patterns.where((F.col("bucket") >= ts_lit(split)) & F.col("actual_close").isNotNull())
+    forecasts = forecast_closes(later, LinearRegressionModel.load(f"{out}/model"))
+    forecast_accuracy(forecasts).write.parquet(f"{out}/accuracy")
+    return forecasts.select("pair", "bucket", "predicted_close", "actual_close")
+
+
 FORECAST_COLUMNS = ["seq", "timestamp", "crypto_symbol", "predicted_price", "confidence_interval_low",
                     "confidence_interval_high"]
 
