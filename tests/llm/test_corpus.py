@@ -62,14 +62,18 @@ def test_token_files_of_odd_rows(spark, tmp_path):
         found = sorted(rows(token_files.read_token_files(spark, str(tmp_path / name))), key=lambda r: r["start"])
         texts = sorted(data, key=lambda r: -1 if r[0] is None else r[0])
         assert [(r["doc_id"], bytes(r["ids"])) for r in found] == [(i, true_ids(t).tobytes()) for i, t in texts]
+        for wanted in ([5, 8, 404], [0], []):
+            own = rows(token_files.token_ids_of(spark, str(tmp_path / name), wanted))
+            assert sorted((r["doc_id"], bytes(r["ids"])) for r in own) == sorted((i, true_ids(t).tobytes()) for i, t in data if i in wanted)
 
 
 def test_elias_fano_select():
     rng = np.random.default_rng(1)
-    for ends in (np.cumsum(rng.integers(0, 5000, 300)), np.zeros(3, np.int64), np.array([7]), np.arange(1, 70), np.array([0, 1 << 40])):
+    for ends in (np.cumsum(rng.integers(0, 5000, 300)), np.cumsum(rng.pareto(0.5, 2000).astype(np.int64) % 10**9), np.zeros(3, np.int64), np.array([7]), np.arange(1, 70), np.array([0, 1 << 40])):
         low_bits, low, high = token_files.elias_fano(ends)
         assert token_files.select_all(low_bits, low, high, len(ends)).tolist() == ends.tolist()
-        assert [token_files.select(low_bits, low, high, i) for i in range(len(ends))] == ends.tolist()
+        directory = token_files.directory_of(high)
+        assert [token_files.select(low_bits, low, high, directory, i) for i in range(len(ends))] == ends.tolist()
 
 
 def check_packing(found, texts, capacity):
