@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +43,7 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus written as token files and read back: place, length and checksum of every document."""
     path = run_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, base_dir, "documents"), word_tokenizer_path(), path)
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = np.fromiter((zlib.crc32(x.as_buffer()) for x in batch.column(3)), np.int64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums)], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_token_files(spark, path).mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
