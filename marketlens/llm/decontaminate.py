@@ -27,6 +27,7 @@ PIECE_WORDS = 2 * STEP_WORDS
 # A block of pieces has a tenth as many dimensions, but at least these.
 DIMENSIONS = 256
 PIECES_PER_SEARCH = 5000
+TERMS_PER_BLOCK = 512
 # Share of a piece's weight that a passage must hold. With 2,000 random items of 5 to 1,000 words none was missed.
 LEAST_HELD = 0.5
 VERBATIM_SHARE = 0.85
@@ -92,19 +93,34 @@ def _passage_frequency(docs: DataFrame, items: _Items) -> np.ndarray:
 
 
 def _basis(spark, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, rank: int) -> np.ndarray:
-    """Leading right singular vectors of the sparse rows ``vectors``: a randomised SVD with power steps."""
-    rows = spark.sparkContext.parallelize(vectors, max(1, min(spark.sparkContext.defaultParallelism, len(vectors) // 50)))
+    """Leading right singular vectors of the sparse rows ``vectors``: a randomised SVD with power steps.
+
+    Products are summed in blocks of terms. They are data frame steps like all others, so that
+    executors need no second set of Python workers, which they keep for plain RDDs.
+    """
+    at, weight = zip(*vectors)
+    rows = spark.createDataFrame(pa.table({"at": pa.array(at, pa.list_(pa.int64())), "weight": pa.array(weight, pa.list_(pa.float64()))}))
+    rows = rows.coalesce(max(1, len(vectors) // 50))
 
     def multiply(right: np.ndarray) -> np.ndarray:
         shared = spark.sparkContext.broadcast(right)
 
-        def part(own):
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((terms, rank))
-            for at, weight in own:
-                total[at] += np.outer(weight, weight @ shared.value[at])
-            yield total
-
-        return rows.mapPartitions(part).treeReduce(np.add)
+            for batch in batches:
+                for own, held in zip(*batch.columns):
+                    own, held = own.values.to_numpy(), held.values.to_numpy()
+                    total[own] += np.outer(held, held @ shared.value[own])
+            for i in range(0, terms, TERMS_PER_BLOCK):
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([total[i:i + TERMS_PER_BLOCK].tobytes()])], ["first", "total"])
+
+        def add(parts: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(p.as_buffer()) for p in parts["total"])
+            return pa.table({"first": parts["first"][:1], "total": pa.array([total.tobytes()])})
+
+        kind = "first long, total binary"
+        sums = rows.mapInArrow(part, kind).groupBy("first").applyInArrow(add, kind).collect()  # one row a block of terms
+        return np.concatenate([np.frombuffer(r.total) for r in sorted(sums, key=lambda r: r.first)]).reshape(terms, rank)
 
     basis = np.random.default_rng(5).normal(size=(terms, rank))
     for _ in range(3):

@@ -1,5 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy."""
 
+import contextlib
+import glob
 import os
 import re
 import textwrap
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import (decontaminate, language, licenses, line_templates, near_duplicates, packing, quality, queries,
-                            token_files, transcripts)
+                            token_files, tokens, transcripts)
 from marketlens.llm.components import connected_components
 from marketlens.llm.fixity import archive_records, audit, merkle_tree
 from marketlens.llm.tokens import encoder, word_tokenizer_path
@@ -516,6 +518,43 @@ def test_encoder_matches_whole_texts():
     assert other.encode(" a  b") == np.asarray(other.tokenizer.encode(" a  b").ids, "<u4").tobytes()
 
 
+def test_encoder_keeps_frequent_words(monkeypatch):
+    class Counted:
+        def __init__(self, model):
+            self.model, self.seen = model, Counter()
+
+        def tokenize(self, word):
+            self.seen[word] += 1
+            return self.model.tokenize(word)
+
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 100)
+    found = tokens.Encoder(word_tokenizer_path())
+    found.words.model = Counted(found.words.model)
+    text = " ".join(f"often {a}{b}{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyz")
+    assert found.encode(text) == true_ids(text)[:-1].tobytes()
+    assert set(found.words.model.seen.values()) == {1} and len(found.words.model.seen) == 601
+    assert len(found.words) + len(found.words.earlier) <= 200
+
+
+def test_latent_space_needs_no_more_python_workers(spark):
+    def groups():
+        found = set()
+        for path in glob.glob("/proc/[0-9]*/cmdline"):
+            with contextlib.suppress(OSError), open(path, "rb") as command:
+                if b"pyspark.daemon" in command.read():
+                    found.add(os.getpgid(int(path.split("/")[2])))
+        return found
+
+    rng = np.random.default_rng(2)
+    dense = np.where(rng.random((300, 700)) < 0.02, rng.random((300, 700)), 0) + np.outer(rng.random(300), np.arange(700) % 7 == 0)
+    spark.range(1).mapInArrow(lambda batches: batches, "id long").collect()
+    before = groups()
+    basis = decontaminate._basis(spark, [(np.flatnonzero(v), v[v != 0]) for v in dense], 700, 20)
+    assert groups() <= before
+    assert np.allclose(basis.T @ basis, np.eye(20))
+    assert np.isclose(np.linalg.norm(np.linalg.svd(dense)[2][0] @ basis), 1)  # the first direction lies in the space
+
+
 def test_word_hashes_follow_words():
     from marketlens.llm.words import hash_words
 
